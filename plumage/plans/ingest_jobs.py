@@ -96,3 +96,127 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift.schema_merge(read_table(spark, data_dir, "landed_lines"))
+
+
+# ----- jobs that write -----
+
+def _read_if_present(spark: SparkSession, reader, path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return reader(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def landing_root(root: str, env: str) -> str:
+    return f"{root.rstrip('/')}/{env}/timeline"
+
+
+def read_landed(spark: SparkSession, root: str, env: str = "prod") -> DataFrame | None:
+    """Tweets landed so far under ``root`` (key=value run folders), or None if nothing yet."""
+    from plumage.schema import LANDED_TWEET
+
+    return _read_if_present(spark, lambda p: spark.read.schema(LANDED_TWEET).json(p), landing_root(root, env))
+
+
+def cursor_root(root: str, env: str) -> str:
+    return f"{root.rstrip('/')}/{env}/meta/cursors"
+
+
+def write_cursor_snapshot(cursors: DataFrame, root: str, env: str, run_id: str) -> str:
+    """Write cursors as a new snapshot folder; the snapshot being read is never touched."""
+    path = f"{cursor_root(root, env)}/snapshot={run_id}"
+    cursors.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_latest_cursors(spark: SparkSession, root: str, env: str = "prod") -> DataFrame | None:
+    """The newest complete cursor snapshot, or None when there is none."""
+    snaps = _read_if_present(spark, lambda p: spark.read.parquet(p), cursor_root(root, env))
+    if snaps is None:
+        return None
+    newest = snaps.agg(F.max("snapshot")).first()[0]
+    return snaps.filter(F.col("snapshot") == newest).drop("snapshot")
+
+
+def land_timelines_run(spark: SparkSession, api_pages: DataFrame, bookmarks: DataFrame, root: str,
+                       env: str = "prod", default_start: dt.datetime = DEFAULT_START,
+                       page_size: int = 100, run_id: str | None = None) -> DataFrame:
+    """Land the tweets of successful fetches once, quarantine bad pages, then advance cursors.
+
+    Order matters for recovery: tweets are landed first (one atomic write),
+    cursors are written afterwards as a new snapshot.  A crash in between
+    re-derives the same tweets on the next run, and the anti-join against
+    what is already landed keeps them from landing twice.
+    """
+    ingest.check_page_size(page_size)
+    if env is None or default_start is None:
+        raise ValueError("env and default start are required")
+    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    pages = parse_pages(api_pages).persist()
+    try:
+        landed_before = read_landed(spark, root, env)
+        todo = ingest.landed_tweets(pages, env, landed_before)
+        stamp = F.col("ingested_at_int")
+
+        def digits(scale: int, name: str):
+            return (F.floor(stamp / scale) % (10_000 if name == "year" else 100)).cast("int").alias(name)
+
+        # Run folders come from the landing stamp (UTC), never from the clock.
+        out = todo.select(
+            "line", digits(10**10, "year"), digits(10**8, "month"), digits(10**6, "day"),
+            digits(10**4, "hour"), digits(100, "minute"),
+        )
+        out.write.mode("append").partitionBy("year", "month", "day", "hour", "minute").text(
+            landing_root(root, env)
+        )
+        ingest.unusable_pages(pages).write.mode("errorifexists").parquet(
+            f"{root.rstrip('/')}/{env}/quarantine/pages/run_id={run_id}"
+        )
+        write_cursor_snapshot(ingest.advance_cursors(pages, bookmarks), root, env, run_id)
+    finally:
+        pages.unpersist()
+    landed = read_landed(spark, root, env)
+    folder = F.concat(F.lit(f"{env}/timeline/"), F.concat_ws(
+        "/", *[F.col(c).cast("string") for c in ("year", "month", "day", "hour", "minute")]))
+    return landed.select("id", "author_id", "text", "lang", "created_at", "ingested_at_int",
+                         folder.alias("folder"))
+
+
+def land_timelines(spark: SparkSession, data_dir: str, env: str = "prod",
+                   default_start: dt.datetime = DEFAULT_START, page_size: int = 100) -> DataFrame:
+    """Land the stored pages' tweets into a fresh landing area and return what was landed."""
+    from plumage.runtime import fresh_dir
+
+    root = fresh_dir(spark, "landing")
+    return land_timelines_run(spark, read_table(spark, data_dir, "api_pages"),
+                              read_table(spark, data_dir, "bookmarks"), root, env, default_start, page_size)
+
+
+def advance_cursors(spark: SparkSession, data_dir: str, env: str = "prod") -> DataFrame:
+    """Compute cursors after the logged runs, write them as a new snapshot, read it back."""
+    from plumage.runtime import fresh_dir
+
+    root = fresh_dir(spark, "cursors")
+    cursors = ingest.advance_cursors(_pages(spark, data_dir), read_table(spark, data_dir, "bookmarks"))
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    write_cursor_snapshot(cursors, root, env, run_id)
+    return read_latest_cursors(spark, root, env)
+
+
+def raw_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan raw lines with the declared schema; corrupt ones go to a quarantine folder."""
+    from plumage.runtime import fresh_dir
+    from plumage.sources.raw import scan_lines
+
+    scanned = scan_lines(read_table(spark, data_dir, "landed_lines")).persist()
+    work = fresh_dir(spark, "raw-scan")
+    scanned.filter("corrupt").select("line_id", "source_path", "line").write.mode(
+        "errorifexists").parquet(f"{work}/quarantine")
+    result = scanned.select("line_id", "source_path", "corrupt", "id", "author_id", "lang", "ingested_at_int")
+    result.write.mode("errorifexists").parquet(f"{work}/scanned")
+    scanned.unpersist()
+    return spark.read.parquet(f"{work}/scanned")

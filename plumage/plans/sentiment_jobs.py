@@ -57,3 +57,17 @@ def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["SQL_FUNCTION_NAME"]
+
+
+def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the hosted labels (held-out ids excluded), report accuracy, predict every tweet."""
+    import logging
+
+    from plumage.operators import sentiment_model as sm
+
+    tl = timeline(spark, data_dir)
+    trained = sm.train(tl, read_table(spark, data_dir, "service_scores"))
+    logging.getLogger("plumage.sentiment_model").warning(
+        "held-out accuracy %.4f over %d tweets", trained.held_out_accuracy or float("nan"), trained.held_out_rows
+    )
+    return sm.predict(trained, tl)
