@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 # yyyy-MM-ddTHH:mm:ss, optional fraction, then Z or a +/-hh:mm offset.
 ISO_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?"
-    r"(Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)$"
+    r"(Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)\z"
 )
 # Stored cursor values: yyyy-MM-ddTHH:mm:ss, optional fraction, trailing Z.
-CURSOR_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z)$"
+CURSOR_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z)\z"
 # Landing stamps: yyyyMMddHHmmss.
-STAMP_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
+STAMP_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\z"
 
 _WHITESPACE_EDGES = r"^\s+|\s+$"
 

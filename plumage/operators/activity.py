@@ -97,7 +97,7 @@ def annotation_entity_counts(timeline: DataFrame) -> DataFrame:
 
 def top_annotations_by_type(counts: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` entities of each type by tweets; ties by text."""
-    w = Window.partitionBy("type").orderBy(F.col("tweets").desc(), F.col("normalized_text"))
+    w = Window.partitionBy("type").orderBy(F.col("tweets").desc(), F.col("normalized_text").asc_nulls_last())
     return (
         counts.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= top)

@@ -109,7 +109,7 @@ def hashtag_first_seen(timeline: DataFrame) -> DataFrame:
     first = F.min(
         F.struct(
             F.col("created_ts").alias("ts"),
-            F.col("id").cast("decimal(38,0)").alias("num"),
+            F.col("id").try_cast("decimal(38,0)").alias("num"),
             F.col("id").alias("id"),
             F.col("author_id").alias("author"),
         )
@@ -130,7 +130,7 @@ def author_top_hashtags(timeline: DataFrame, top: int = 3) -> DataFrame:
         "author_id", F.explode(F.array_distinct(fold_tags("raw_tags"))).alias("tag")
     )
     counts = uses.groupBy("author_id", "tag").agg(F.count(F.lit(1)).alias("tweets"))
-    w = Window.partitionBy("author_id").orderBy(F.col("tweets").desc(), F.col("tag"))
+    w = Window.partitionBy("author_id").orderBy(F.col("tweets").desc(), F.col("tag").asc_nulls_last())
     return (
         counts.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= top)

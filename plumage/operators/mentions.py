@@ -20,7 +20,7 @@ BROADCAST_NODE_LIMIT = 2_000_000
 
 
 def _as_number(c):
-    return F.col(c).cast("decimal(38,0)")
+    return F.col(c).try_cast("decimal(38,0)")
 
 
 def mention_edges(timeline: DataFrame) -> DataFrame:

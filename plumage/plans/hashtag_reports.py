@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumage.operators import hashtags as ops
+from plumage.plans.sql_parts import LATEST, fold, iso_ts, label
 from plumage.sources.tables import timeline
 
 
@@ -43,3 +44,61 @@ def approx_distinct_authors_per_tag(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_hashtags(timeline(spark, data_dir), 20)
+
+
+# ----- reference SQL (DuckDB, over the tables registered as views) -----
+
+_DAILY = (
+    f"SELECT CAST({iso_ts('l.created_at')} AS DATE) AS day, {fold('h.tag')} AS tag, "
+    f"count(*) AS occurrences, count(DISTINCT l.id) AS tweets, count(DISTINCT l.author_id) AS authors "
+    f"FROM {LATEST} AS l, unnest(l.entities.hashtags) AS u(h) "
+    f"WHERE {iso_ts('l.created_at')} IS NOT NULL GROUP BY ALL"
+)
+
+HASHTAG_SENTIMENT_LEADERBOARD_SQL = (
+    f"SELECT h.tag AS hashtags, l.sentiment, count(*) AS occurrences, count(DISTINCT l.id) AS tweets, "
+    f"count(DISTINCT l.author_id) AS authors "
+    f"FROM (SELECT id, author_id, entities, {label()} AS sentiment FROM {LATEST}) AS l, "
+    f"unnest(l.entities.hashtags) AS u(h) GROUP BY ALL"
+)
+
+HASHTAG_DAILY_TRENDS_SQL = _DAILY
+
+TRENDING_HASHTAGS_SQL = (
+    f"WITH d AS ({_DAILY}), b AS (SELECT d1.day, d1.tag, d1.tweets, "
+    f"coalesce((SELECT sum(d2.tweets) FROM d AS d2 WHERE d2.tag IS NOT DISTINCT FROM d1.tag "
+    f"AND d2.day BETWEEN d1.day - 7 AND d1.day - 1), 0) / 7.0 AS baseline FROM d AS d1) "
+    f"SELECT day, tag, tweets, CAST(baseline AS DOUBLE) AS baseline, "
+    f"CASE WHEN baseline > 0 THEN tweets / baseline END AS ratio "
+    f"FROM b WHERE tweets >= 10 AND tweets >= 3 * baseline"
+)
+
+HASHTAG_COOCCURRENCE_SQL = (
+    f"WITH s AS (SELECT id, list_distinct(list_transform(entities.hashtags, lambda h: {fold('h.tag')})) AS tags "
+    f"FROM {LATEST}), p AS (SELECT DISTINCT s.id, a.x AS tag_a, b.y AS tag_b "
+    f"FROM s, unnest(s.tags) AS a(x), unnest(s.tags) AS b(y) WHERE a.x < b.y) "
+    f"SELECT tag_a, tag_b, count(*) AS tweets FROM p GROUP BY ALL"
+)
+
+HASHTAG_CASE_VARIANTS_SQL = (
+    f"SELECT {fold('h.tag')} AS tag, count(DISTINCT h.tag) AS spellings, "
+    f"list_sort(list_distinct(list(h.tag))) AS variants, count(*) AS occurrences "
+    f"FROM timeline AS t, unnest(t.entities.hashtags) AS u(h) GROUP BY 1 HAVING count(DISTINCT h.tag) >= 2"
+)
+
+HASHTAG_FIRST_SEEN_SQL = (
+    f"WITH u AS (SELECT l.id, l.author_id, {iso_ts('l.created_at')} AS ts, {fold('h.tag')} AS tag "
+    f"FROM {LATEST} AS l, unnest(l.entities.hashtags) AS x(h) WHERE {iso_ts('l.created_at')} IS NOT NULL), "
+    f"r AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY ts, CAST(id AS HUGEINT)) AS rn FROM u), "
+    f"c AS (SELECT tag, count(DISTINCT id) AS tweets FROM u GROUP BY tag) "
+    f"SELECT r.tag, r.ts AS first_seen, r.id AS first_tweet_id, r.author_id AS first_author_id, c.tweets "
+    f"FROM r JOIN c ON r.tag IS NOT DISTINCT FROM c.tag WHERE r.rn = 1"
+)
+
+AUTHOR_TOP_HASHTAGS_SQL = (
+    f"WITH u AS (SELECT DISTINCT l.author_id, l.id, {fold('h.tag')} AS tag "
+    f"FROM {LATEST} AS l, unnest(l.entities.hashtags) AS x(h)), "
+    f"c AS (SELECT author_id, tag, count(*) AS tweets FROM u GROUP BY ALL), "
+    f"r AS (SELECT *, row_number() OVER (PARTITION BY author_id ORDER BY tweets DESC, tag ASC NULLS LAST) AS rk FROM c) "
+    f"SELECT author_id, CAST(rk AS INTEGER) AS rank, tag, tweets FROM r WHERE rk <= 3"
+)

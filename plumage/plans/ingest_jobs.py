@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.operators import ingest, schema_drift
+from plumage.plans.sql_parts import (
+    CURRENT_CURSOR,
+    ELEMENTS,
+    FETCHES,
+    PAGES,
+    TRACKED,
+    body_string,
+    cursor_ts,
+    iso_ts,
+    trimmed,
+)
 from plumage.sources.pages import parse_pages
 from plumage.sources.raw import folder_of, path_parts
 from plumage.sources.tables import read_table, timeline
@@ -220,3 +231,114 @@ def raw_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     result.write.mode("errorifexists").parquet(f"{work}/scanned")
     scanned.unpersist()
     return spark.read.parquet(f"{work}/scanned")
+
+
+# ----- reference SQL (DuckDB, over the tables registered as views) -----
+
+TRACKED_ACCOUNTS_SQL = f"SELECT env, user_id FROM {TRACKED}"
+
+BOOKMARK_VALIDATION_SQL = (
+    f"SELECT user_id, written_at, bookmark, {cursor_ts('bookmark')} AS parsed, "
+    f"CASE WHEN {cursor_ts('bookmark', trim=False)} IS NOT NULL THEN 'ok' "
+    f"WHEN {cursor_ts('bookmark')} IS NOT NULL THEN 'trimmed' WHEN {trimmed('bookmark')} = '' THEN 'empty' "
+    f"ELSE 'invalid' END AS status, "
+    f"written_at = max(written_at) OVER (PARTITION BY user_id) AS is_current FROM bookmarks"
+)
+
+FETCH_STARTS_SQL = (
+    f"SELECT t.user_id, CASE WHEN c.user_id IS NULL THEN TIMESTAMP '2024-03-31 00:00:00' ELSE c.cts END "
+    f"AS start_time, CASE WHEN c.user_id IS NULL THEN 'missing' WHEN c.cts IS NOT NULL THEN 'ok' "
+    f"ELSE 'invalid' END AS bookmark_status FROM (SELECT user_id FROM {TRACKED} WHERE env = 'prod') AS t "
+    f"LEFT JOIN {CURRENT_CURSOR} AS c USING (user_id)"
+)
+
+LANDING_PATH_PARTITIONS_SQL = (
+    "SELECT line_id, split_part(source_path, '/', 1) AS env, split_part(source_path, '/', 3) AS partition_0, "
+    "split_part(source_path, '/', 4) AS partition_1, split_part(source_path, '/', 5) AS partition_2, "
+    "split_part(source_path, '/', 6) AS partition_3, split_part(source_path, '/', 7) AS partition_4, "
+    "regexp_extract(source_path, '[^/]*$') AS file_name FROM landed_lines"
+)
+
+NEW_LANDING_FOLDERS_SQL = (
+    "SELECT folder, count(DISTINCT source_path) AS files, count(*) AS lines FROM "
+    "(SELECT regexp_replace(source_path, '/[^/]*$', '') AS folder, source_path FROM landed_lines) "
+    "WHERE folder NOT IN (SELECT DISTINCT 'prod/timeline/' || concat_ws('/', partition_0, partition_1, "
+    "partition_2, partition_3, partition_4) FROM timeline) GROUP BY folder"
+)
+
+TWEETS_SINCE_CURSOR_SQL = (
+    f"SELECT DISTINCT t.id, t.author_id, {iso_ts('t.created_at')} AS created_ts, c.cts AS cursor_ts, "
+    f"t.ingested_at_int FROM timeline AS t JOIN {CURRENT_CURSOR} AS c ON t.author_id = c.user_id "
+    f"WHERE c.cts IS NOT NULL AND {iso_ts('t.created_at')} >= c.cts"
+)
+
+ACCOUNT_COVERAGE_SQL = (
+    f"SELECT t.user_id, coalesce(a.timeline_rows, 0) AS timeline_rows, coalesce(a.tweets, 0) AS tweets, "
+    f"a.last_created, c.cts AS cursor_ts, f.user_id IS NOT NULL AS fetched "
+    f"FROM (SELECT user_id FROM {TRACKED} WHERE env = 'prod') AS t "
+    f"LEFT JOIN (SELECT author_id AS user_id, count(*) AS timeline_rows, count(DISTINCT id) AS tweets, "
+    f"max({iso_ts('created_at')}) AS last_created FROM timeline GROUP BY 1) AS a USING (user_id) "
+    f"LEFT JOIN {CURRENT_CURSOR} AS c USING (user_id) "
+    f"LEFT JOIN (SELECT DISTINCT user_id FROM api_pages) AS f USING (user_id)"
+)
+
+UNNEST_PAGES_SQL = (
+    "SELECT page_id, user_id, page_no, CAST(position AS INTEGER) AS position, "
+    "json_extract_string(e, '$.id') AS id, json_extract_string(e, '$.author_id') AS author_id, "
+    "json_extract_string(e, '$.created_at') AS created_at, json_extract_string(e, '$.lang') AS lang, "
+    f"json_extract_string(e, '$.text') AS text FROM {ELEMENTS}"
+)
+
+PAGE_MANIFEST_SQL = (
+    f"SELECT page_id, user_id, page_no, 'timeline_' || user_id || '_' || {body_string('$.meta.oldest_id')} "
+    f"|| '_' || coalesce({body_string('$.meta.newest_id')}, '') || '.json' AS file_name, "
+    f"TRY_CAST({body_string('$.meta.result_count')} AS BIGINT) AS result_count FROM {PAGES} "
+    f"WHERE usable AND {body_string('$.meta.oldest_id')} IS NOT NULL"
+)
+
+_ERR = (
+    f"(CASE WHEN is_object AND {body_string('$.title')} IS NOT NULL THEN {body_string('$.title')} "
+    f"ELSE 'unparseable body' END)"
+)
+
+FETCH_FAILURES_SQL = (
+    f"WITH p AS {PAGES}, f AS {FETCHES}, "
+    f"bad AS (SELECT user_id, start_time, run_hour, min(page_no) AS failed_page_no FROM p WHERE NOT usable "
+    f"GROUP BY ALL), first_bad AS (SELECT b.user_id, b.start_time, b.run_hour, b.failed_page_no, "
+    f"p.http_status, {_ERR} AS error, row_number() OVER (PARTITION BY b.user_id, b.start_time, b.run_hour "
+    f"ORDER BY p.http_status, {_ERR}) AS rn FROM bad AS b JOIN p ON p.user_id = b.user_id "
+    f"AND p.start_time = b.start_time AND p.run_hour = b.run_hour AND p.page_no = b.failed_page_no) "
+    f"SELECT f.user_id, f.start_time, f.run_hour, CAST(fb.failed_page_no AS INTEGER) AS failed_page_no, "
+    f"CAST(fb.http_status AS INTEGER) AS http_status, coalesce(fb.error, 'incomplete') AS error "
+    f"FROM f LEFT JOIN (SELECT * FROM first_bad WHERE rn = 1) AS fb ON f.user_id = fb.user_id "
+    f"AND f.start_time = fb.start_time AND f.run_hour = fb.run_hour WHERE NOT (f.all_usable AND NOT f.more)"
+)
+
+FETCH_RUN_SUMMARY_SQL = (
+    f"WITH f AS {FETCHES}, s AS (SELECT run_hour, count(*) AS fetches, "
+    f"count(*) FILTER (WHERE NOT (all_usable AND NOT more)) AS failed_fetches, sum(pages) AS pages "
+    f"FROM f GROUP BY run_hour), t AS (SELECT run_hour, count(DISTINCT json_extract_string(e, '$.id')) "
+    f"AS tweets FROM {ELEMENTS} GROUP BY run_hour) "
+    f"SELECT s.run_hour, s.fetches, s.failed_fetches, CAST(s.pages AS BIGINT) AS pages, "
+    f"coalesce(t.tweets, 0) AS tweets FROM s LEFT JOIN t USING (run_hour)"
+)
+
+ADVANCE_CURSORS_SQL = (
+    f"WITH f AS {FETCHES}, m AS (SELECT user_id, max(run_time) AS t FROM f WHERE all_usable AND NOT more "
+    f"AND elements > 0 GROUP BY user_id), u AS (SELECT user_id FROM api_pages UNION SELECT user_id FROM bookmarks) "
+    f"SELECT u.user_id, coalesce(m.t, c.cts) AS cursor_ts, m.t IS NOT NULL AS advanced FROM u "
+    f"LEFT JOIN m USING (user_id) LEFT JOIN {CURRENT_CURSOR} AS c USING (user_id)"
+)
+
+LAND_TIMELINES_SQL = (
+    f"WITH f AS {FETCHES}, e AS (SELECT x.*, f.run_time FROM {ELEMENTS} AS x JOIN f "
+    f"ON x.user_id = f.user_id AND x.start_time = f.start_time AND x.run_hour = f.run_hour "
+    f"WHERE f.all_usable AND NOT f.more), r AS (SELECT json_extract_string(e, '$.id') AS id, "
+    f"json_extract_string(e, '$.author_id') AS author_id, json_extract_string(e, '$.text') AS text, "
+    f"json_extract_string(e, '$.lang') AS lang, json_extract_string(e, '$.created_at') AS created_at, run_time "
+    f"FROM e WHERE json_extract_string(e, '$.id') IS NOT NULL QUALIFY row_number() OVER "
+    f"(PARTITION BY json_extract_string(e, '$.id') ORDER BY run_time, page_id, position) = 1) "
+    f"SELECT id, author_id, text, lang, created_at, CAST(strftime(run_time, '%Y%m%d%H%M%S') AS BIGINT) "
+    f"AS ingested_at_int, 'prod/timeline/' || year(run_time) || '/' || month(run_time) || '/' || day(run_time) "
+    f"|| '/' || hour(run_time) || '/' || minute(run_time) AS folder FROM r"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumage.operators import activity, entities, latest, mentions, relationalize
+from plumage.plans.sql_parts import LATEST, iso_ts, label, stamp_ts
 from plumage.sources.tables import timeline, timeline_with_row_key
 
 
@@ -89,3 +90,113 @@ def relationalize_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     df = timeline_with_row_key(spark, data_dir)
     tables = relationalize.relationalize(df, "row_key", "root")
     return relationalize.table_summary(tables)
+
+
+# ----- reference SQL (DuckDB, over the tables registered as views) -----
+
+TWEETS_LATEST_SQL = (
+    f"SELECT l.id, l.author_id, l.text, l.lang, l.created_at, l.ingested_at_int, c.landings, "
+    f"c.first_ingested_at_int FROM {LATEST} AS l JOIN (SELECT id, count(*) AS landings, "
+    f"min(ingested_at_int) AS first_ingested_at_int FROM timeline GROUP BY id) AS c USING (id)"
+)
+
+DUPLICATE_LANDINGS_SQL = (
+    f"SELECT l.id, l.author_id, c.n AS rows, c.landings, c.n - c.landings AS exact_copies, "
+    f"c.f AS first_ingested_at_int, c.m AS last_ingested_at_int FROM {LATEST} AS l JOIN "
+    f"(SELECT id, count(*) AS n, count(DISTINCT ingested_at_int) AS landings, min(ingested_at_int) AS f, "
+    f"max(ingested_at_int) AS m FROM timeline GROUP BY id HAVING count(*) >= 2) AS c USING (id)"
+)
+
+LATE_ARRIVALS_SQL = (
+    f"SELECT DISTINCT id, author_id, created_ts, ingested_ts, "
+    f"(epoch_us(ingested_ts) - epoch_us(created_ts)) / 3600000000.0 AS lag_hours FROM "
+    f"(SELECT id, author_id, {iso_ts('created_at')} AS created_ts, {stamp_ts('ingested_at_int')} AS ingested_ts "
+    f"FROM timeline) WHERE created_ts IS NOT NULL "
+    f"AND (epoch_us(ingested_ts) - epoch_us(created_ts)) / 3600000000.0 >= 24"
+)
+
+TWEETS_BY_CREATED_DATE_SQL = (
+    f"SELECT CAST({iso_ts('created_at')} AS DATE) AS created_date, count(*) AS rows, "
+    f"count(DISTINCT id) AS tweets FROM timeline GROUP BY 1"
+)
+
+AUTHOR_ACTIVITY_SQL = (
+    f"SELECT author_id, count(*) AS rows, count(DISTINCT id) AS tweets, "
+    f"min({iso_ts('created_at')}) AS first_created, max({iso_ts('created_at')}) AS last_created, "
+    f"list_sort(list_distinct(list(lang))) AS languages, "
+    f"count(DISTINCT CASE WHEN entities IS NOT NULL THEN id END) AS with_entities, "
+    f"count(DISTINCT CASE WHEN starts_with(text, 'RT @') THEN id END) AS retweets "
+    f"FROM timeline GROUP BY author_id"
+)
+
+POSTING_HOUR_PROFILE_SQL = (
+    f"SELECT author_id, CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, "
+    f"count(*) AS tweets FROM (SELECT author_id, {iso_ts('created_at')} AS ts FROM {LATEST}) "
+    f"WHERE ts IS NOT NULL GROUP BY ALL"
+)
+
+
+def _domain(c: str) -> str:
+    rest = f"substr({c}, strpos({c}, '://') + 3)"
+    host = f"lower(regexp_extract({rest}, '^([^/:?#]*)', 1))"
+    return f"(CASE WHEN strpos({c}, '://') > 0 THEN regexp_replace({host}, '^www\\.', '') END)"
+
+
+URL_DOMAIN_COUNTS_SQL = (
+    f"SELECT domain, count(*) AS links, count(DISTINCT id) AS tweets, count(DISTINCT author_id) AS authors, "
+    f"count(*) FILTER (WHERE status = 200) AS ok_links FROM (SELECT l.id, l.author_id, "
+    f"{_domain('x.u.expanded_url')} AS domain, x.u.status AS status "
+    f"FROM {LATEST} AS l, unnest(l.entities.urls) AS x(u)) GROUP BY domain"
+)
+
+URL_STATUS_REPORT_SQL = (
+    f"SELECT x.u.status AS url_status, count(*) AS links, count(DISTINCT l.id) AS tweets, "
+    f"count(*) FILTER (WHERE x.u.unwound_url IS NOT NULL AND x.u.unwound_url IS DISTINCT FROM x.u.expanded_url) "
+    f"AS redirected FROM {LATEST} AS l, unnest(l.entities.urls) AS x(u) GROUP BY 1"
+)
+
+ANNOTATION_ENTITY_COUNTS_SQL = (
+    f"SELECT x.a.type AS type, x.a.normalized_text AS normalized_text, count(*) AS occurrences, "
+    f"count(DISTINCT l.id) AS tweets, avg(x.a.probability) AS avg_probability, "
+    f"min(x.a.probability) AS min_probability FROM {LATEST} AS l, unnest(l.entities.annotations) AS x(a) "
+    f"GROUP BY 1, 2"
+)
+
+TOP_ANNOTATIONS_BY_TYPE_SQL = (
+    f"SELECT type, CAST(rk AS INTEGER) AS rank, normalized_text, tweets FROM (SELECT *, row_number() OVER "
+    f"(PARTITION BY type ORDER BY tweets DESC, normalized_text ASC NULLS LAST) AS rk FROM "
+    f"({ANNOTATION_ENTITY_COUNTS_SQL})) WHERE rk <= 5"
+)
+
+ANNOTATION_SENTIMENT_SQL = (
+    f"SELECT x.a.type AS type, x.a.normalized_text AS normalized_text, l.sentiment, "
+    f"count(DISTINCT l.id) AS tweets FROM (SELECT id, entities, {label()} AS sentiment FROM {LATEST}) AS l, "
+    f"unnest(l.entities.annotations) AS x(a) GROUP BY 1, 2, 3"
+)
+
+MENTION_EDGES_SQL = (
+    f"SELECT l.author_id, x.m.id AS mentioned_userid, count(*) AS mentions, count(DISTINCT l.id) AS tweets "
+    f"FROM {LATEST} AS l, unnest(l.entities.mentions) AS x(m) WHERE x.m.id IS NOT NULL GROUP BY ALL"
+)
+
+RECIPROCAL_MENTIONS_SQL = (
+    f"WITH e AS ({MENTION_EDGES_SQL}) SELECT a.author_id AS user_a, a.mentioned_userid AS user_b, "
+    f"a.mentions AS a_to_b, b.mentions AS b_to_a FROM e AS a JOIN e AS b "
+    f"ON a.author_id = b.mentioned_userid AND a.mentioned_userid = b.author_id "
+    f"WHERE TRY_CAST(a.author_id AS HUGEINT) < TRY_CAST(a.mentioned_userid AS HUGEINT)"
+)
+
+MENTIONED_USER_NAMES_SQL = (
+    "SELECT x.m.id AS mentioned_userid, count(*) AS mentions, "
+    "list_sort(list_distinct(list(x.m.username))) AS usernames, count(DISTINCT x.m.username) AS spellings, "
+    "count(DISTINCT lower(x.m.username)) AS folded_names "
+    "FROM timeline AS t, unnest(t.entities.mentions) AS x(m) WHERE x.m.id IS NOT NULL GROUP BY 1"
+)
+
+URL_IMAGES_SQL = (
+    "WITH u AS (SELECT t.id AS tweet_id, t.ingested_at_int, a.i AS url_index, t.entities.urls[a.i + 1] AS link "
+    "FROM timeline AS t, unnest(range(coalesce(len(t.entities.urls), 0))) AS a(i)) "
+    "SELECT tweet_id, ingested_at_int, CAST(url_index AS INTEGER) AS url_index, CAST(b.j AS INTEGER) AS image_index, "
+    "link.images[b.j + 1].url AS image_url, link.images[b.j + 1].width AS width, "
+    "link.images[b.j + 1].height AS height FROM u, unnest(range(coalesce(len(u.link.images), 0))) AS b(j)"
+)
