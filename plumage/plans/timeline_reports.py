@@ -10,7 +10,13 @@ from plumage.sources.tables import timeline, timeline_with_row_key
 
 
 def tweets_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest.tweets_latest(timeline(spark, data_dir))
+    """Merge the stored timeline, as one increment, into an empty current table."""
+    from plumage.runtime import fresh_dir
+
+    work = fresh_dir(spark, "tweets-latest")
+    state = latest.merge_increment(None, timeline(spark, data_dir))
+    state.write.mode("errorifexists").parquet(f"{work}/state/version=1")
+    return latest.current_tweets(spark.read.parquet(f"{work}/state/version=1"))
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,14 +27,25 @@ def timeline_with_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     file and row position from the scan's metadata.  It is stable when a task
     is retried, unlike ``monotonically_increasing_id`` after a shuffle.
     """
-    df = timeline(spark, data_dir)
-    return df.withColumn("row_key", row_key_from_metadata())
+    return with_row_key(timeline(spark, data_dir))
 
 
-def row_key_from_metadata():
-    return F.concat_ws(
-        ":",
-        F.col("id"),
-        F.hex(F.xxhash64(F.col("_metadata.file_path"))),
-        F.col("_metadata.row_index").cast("string"),
-    )
+def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """Add a key unique per stored row: tweet id, file and row position.
+
+    Parquet scans expose the row position in ``_metadata.row_index``, which is
+    stable under retries.  Other file formats fall back to the position given
+    by ``monotonically_increasing_id`` right after the scan, which is fixed for
+    a given set of input files and split size.
+    """
+    try:
+        meta = df.select("_metadata").schema[0].dataType.names
+    except Exception:
+        meta = []
+    if "row_index" in meta:
+        position = F.col("_metadata.row_index").cast("string")
+        origin = F.hex(F.xxhash64(F.col("_metadata.file_path")))
+    else:
+        position = F.monotonically_increasing_id().cast("string")
+        origin = F.hex(F.xxhash64(F.col("_metadata.file_path"))) if "file_path" in meta else F.lit("0")
+    return df.withColumn(name, F.concat_ws(":", F.col("id"), origin, position))
