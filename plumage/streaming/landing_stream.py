@@ -77,6 +77,10 @@ def stream_dedupe_tweets(spark: SparkSession, input_path: str, out: str, checkpo
 
 # ----- signed contributions of each tweet's latest landing -----
 
+def _as_dict(group) -> dict:
+    return group.asDict() if hasattr(group, "asDict") else dict(group)
+
+
 def _contributions(group_cols: list[str]):
     """State function: keep the latest landing's groups; emit retractions and additions."""
     def fn(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -89,12 +93,11 @@ def _contributions(group_cols: list[str]):
             if stamp <= prev_stamp:
                 return
             old = prev_groups
-        groups = list(newest["groups"]) if newest["groups"] is not None else []
-        state.update((stamp, [dict(g) for g in groups]))
+        groups = [_as_dict(g) for g in newest["groups"]] if newest["groups"] is not None else []
+        state.update((stamp, groups))
         out = []
-        for sign, gs in ((-1, old or []), (1, groups)):
+        for sign, gs in ((-1, [_as_dict(g) for g in old or []]), (1, groups)):
             for g in gs:
-                g = dict(g)
                 out.append({**{c: g.get(c) for c in group_cols},
                             "occurrences": sign * int(g["n"]), "tweets": sign})
         if out:
