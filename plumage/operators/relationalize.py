@@ -49,9 +49,13 @@ def relationalize(df: DataFrame, key: str, name: str = "root") -> dict[str, Data
     return dict(sorted(tables.items()))
 
 
-def join_child(child: DataFrame, root: DataFrame, fk: str, keep=()) -> DataFrame:
-    """Attach root columns ``keep`` to child rows through ``root.<fk> = child.id``."""
-    parent = root.select(F.col(f"`{fk}`").alias("__fk"), *[F.col(f"`{c}`") for c in keep])
+def join_child(child: DataFrame, root: DataFrame, fk: str, keep: dict | None = None) -> DataFrame:
+    """Attach root columns to child rows through ``root.<fk> = child.id``.
+
+    ``keep`` maps root column names to the names they get on the child rows.
+    """
+    keep = keep or {}
+    parent = root.select(F.col(f"`{fk}`").alias("__fk"), *[F.col(f"`{c}`").alias(a) for c, a in keep.items()])
     return child.join(parent, child["id"] == parent["__fk"], "inner").drop("__fk")
 
 
