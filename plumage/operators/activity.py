@@ -48,8 +48,14 @@ def posting_hour_profile(timeline: DataFrame) -> DataFrame:
     )
 
 
+def _fields(array_col: str, *names: str):
+    """Only the named element fields of an array of structs, so scans and shuffles carry no more."""
+    return F.transform(array_col, lambda e: F.struct(*[e[n].alias(n) for n in names]))
+
+
 def _latest_links(timeline: DataFrame) -> DataFrame:
-    latest = latest_landing(timeline, "id", "author_id", F.col("entities.urls").alias("urls"))
+    urls = _fields("entities.urls", "expanded_url", "unwound_url", "status")
+    latest = latest_landing(timeline, "id", "author_id", urls.alias("urls"))
     return latest.select("id", "author_id", F.explode("urls").alias("u"))
 
 
@@ -80,7 +86,8 @@ def url_status_report(timeline: DataFrame) -> DataFrame:
 
 
 def _latest_annotations(timeline: DataFrame) -> DataFrame:
-    latest = latest_landing(timeline, "id", F.col("entities.annotations").alias("anns"))
+    anns = _fields("entities.annotations", "type", "normalized_text", "probability")
+    latest = latest_landing(timeline, "id", anns.alias("anns"))
     return latest.select("id", F.explode("anns").alias("a"))
 
 
@@ -109,7 +116,7 @@ def annotation_sentiment(timeline: DataFrame) -> DataFrame:
     """Distinct tweets per (type, normalized text, sentiment label of the tweet)."""
     latest = latest_landing(
         timeline, "id", sentiment_label("text", "lang").alias("sentiment"),
-        F.col("entities.annotations").alias("anns"),
+        _fields("entities.annotations", "type", "normalized_text").alias("anns"),
     )
     anns = latest.select("id", "sentiment", F.explode("anns").alias("a"))
     return anns.groupBy(

@@ -2,8 +2,8 @@
 
 Edges come from each tweet's latest landing.  Iterative algorithms
 (connected components, PageRank) run as DataFrame joins and aggregations;
-each step is written as a reliable checkpoint so lineage stays short and a
-lost executor only costs the current step.  The per-node table is broadcast
+each step is written as a reliable checkpoint, so plans and lineage stay
+short and a lost executor costs at most the current step.  The per-node table is broadcast
 only when its row count, measured once, is under a fixed bound.
 """
 
@@ -19,6 +19,15 @@ from plumage.runtime import ensure_checkpoint_dir
 BROADCAST_NODE_LIMIT = 2_000_000
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write one iteration's table as a reliable checkpoint.
+
+    Caching instead would keep the whole chain of steps in every plan, and
+    planning time would grow with the number of iterations.
+    """
+    return df.checkpoint()
+
+
 def _as_number(c):
     return F.col(c).try_cast("decimal(38,0)")
 
@@ -99,9 +108,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
         moved = links.join(current, links["src"] == current["user_id"]).select(
             F.col("dst").alias("user_id"), "label"
         )
-        updated = (
-            labels.union(moved).groupBy("user_id").agg(F.min("label").alias("label")).checkpoint()
-        )
+        updated = _materialize(labels.union(moved).groupBy("user_id").agg(F.min("label").alias("label")))
         changed = (
             updated.join(labels.withColumnRenamed("label", "old"), "user_id")
             .filter(F.col("label") != F.col("old"))
@@ -116,7 +123,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     return comp.join(sizes, "component").select("user_id", "component", "size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              max_iter: int = 500) -> DataFrame:
     """PageRank of the unweighted directed graph of distinct ``author -> mentioned`` pairs.
 
@@ -153,10 +160,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
             .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (
+        new = _materialize(
             flagged.join(contrib, flagged["user_id"] == contrib["dst"], "left")
             .select("user_id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"))
-            .checkpoint()
         )
         stats = new.join(ranks.select("user_id", F.col("rank").alias("old")), "user_id").agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("delta"),

@@ -3,7 +3,7 @@
 Every line that is one complete JSON object is parsed into a VARIANT and
 walked level by level with ``explode``: objects open into ``parent.key``,
 arrays into ``parent[]``, and scalars are kept as leaves.  The walk is a
-chain of narrow steps in one stage.  Leaf kinds are then aggregated per path
+chain of narrow steps in one stage, so the lines are read once.  Leaf kinds are then aggregated per path
 (and per load for drift), so the cost grows with the data, never with one
 task holding a whole load.
 """
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumage.schema import PARTITION_COLUMNS, TIMELINE, ddl
+from plumage.runtime import ensure_checkpoint_dir
 from plumage.sources.raw import folder_of
 
-MAX_LEVELS_PER_PASS = 8
+MAX_LEVELS = 8
 
 # Kind of a scalar JSON value, from the type the VARIANT records for it.
 _KIND = """CASE
@@ -46,24 +47,28 @@ def _step(nodes: DataFrame) -> DataFrame:
     )
 
 
-def json_leaves(lines: DataFrame, line_col: str = "line", keys=()) -> DataFrame:
+def json_leaves(lines: DataFrame, line_col: str = "line", keys=(), levels: int = MAX_LEVELS) -> DataFrame:
     """``keys..., path, kind`` for every scalar value of every JSON-object line.
 
     ``kind`` is ``int``, ``frac``, ``bool``, ``string``, or null for JSON null.
-    Lines that are blank or not one complete JSON object are skipped.
+    Lines that are blank or not one complete JSON object are skipped.  Values
+    nested deeper than ``levels`` come out with kind ``container``.
     """
     v = F.try_parse_json(F.col(line_col))
     top = lines.select(*keys, v.alias("v")).select(
         *keys, F.expr("try_variant_get(v, '$', 'map<string,variant>')").alias("obj")
     ).filter(F.col("obj").isNotNull())
     nodes = top.select(*keys, F.explode("obj").alias("path", "val")).withColumn("leaf", F.lit(False))
-    while True:
-        for _ in range(MAX_LEVELS_PER_PASS):
-            nodes = _step(nodes)
-        if nodes.filter(~F.col("leaf")).isEmpty():
-            break
+    for _ in range(levels):
+        nodes = _step(nodes)
+    nested = F.expr(
+        "NOT leaf AND (try_variant_get(val, '$', 'map<string,variant>') IS NOT NULL "
+        "OR try_variant_get(val, '$', 'array<variant>') IS NOT NULL)"
+    )
     t = F.expr("schema_of_variant(val)")
-    return nodes.select(*keys, "path", t.alias("t")).select(*keys, "path", F.expr(_KIND).alias("kind"))
+    return nodes.select(*keys, "path", nested.alias("nested"), t.alias("t")).select(
+        *keys, "path", F.when(F.col("nested"), F.lit("container")).otherwise(F.expr(_KIND)).alias("kind")
+    )
 
 
 def _type_of(kinds: str = "kinds"):
@@ -77,16 +82,26 @@ def _type_of(kinds: str = "kinds"):
     )
 
 
-def leaf_types(leaves: DataFrame, keys=()) -> DataFrame:
-    """One type per (keys, path): bigint, double, boolean or string (conflicts widen to string)."""
-    return leaves.groupBy(*keys, "path").agg(F.collect_set("kind").alias("kinds")).select(
-        *keys, "path", _type_of().alias("data_type")
-    )
+def leaf_types(lines: DataFrame, line_col: str = "line", keys=()) -> DataFrame:
+    """One type per (keys, path): bigint, double, boolean or string (conflicts widen to string).
+
+    The data is read once: the walk goes ``MAX_LEVELS`` deep, the aggregated
+    result (one row per path) is checkpointed, and only if it shows deeper
+    nesting is the walk repeated with twice the depth.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    levels = MAX_LEVELS
+    while True:
+        leaves = json_leaves(lines, line_col, keys, levels)
+        types = leaves.groupBy(*keys, "path").agg(F.collect_set("kind").alias("kinds")).checkpoint()
+        if types.filter(F.array_contains("kinds", "container")).isEmpty():
+            return types.select(*keys, "path", _type_of().alias("data_type"))
+        levels *= 2
 
 
 def landed_schema(landed_lines: DataFrame) -> DataFrame:
     """Every leaf field path across all landed lines, with one type."""
-    return leaf_types(json_leaves(landed_lines))
+    return leaf_types(landed_lines)
 
 
 # ----- expected schema and drift -----
@@ -127,7 +142,7 @@ def schema_drift(landed_lines: DataFrame, expected: list[tuple[str, str]] | None
     expected = expected if expected is not None else expected_timeline_paths()
     exp = spark.createDataFrame(expected, "path string, expected_type string")
     lines = landed_lines.select(folder_of(F.col("source_path")).alias("load"), "line")
-    found = leaf_types(json_leaves(lines, keys=["load"]), keys=["load"])
+    found = leaf_types(lines, keys=["load"])
     # The expected schema is a fixed handful of rows: broadcasting it is bounded.
     compared = found.join(F.broadcast(exp), "path", "left")
     changes = compared.select(

@@ -110,3 +110,10 @@ def test_flattening_and_labels_need_no_shuffle(spark, data_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan, name
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
+
+
+def test_deep_nesting_is_walked_to_the_end(spark):
+    deep = '{"a":' * 11 + "1" + "}" * 11
+    lines = _lines(spark, [(1, "prod/timeline/2024/1/1/0/10/x.json", deep)])
+    got = {r["path"]: r["data_type"] for r in schema_drift.landed_schema(lines).collect()}
+    assert got == {".".join(["a"] * 11): "bigint"}
