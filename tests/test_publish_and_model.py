@@ -29,3 +29,15 @@ def test_classifier_clears_held_out_bar(spark, data_dir):
     assert preds.count() == preds.select("id").distinct().count()
     assert {r["predicted"] for r in preds.select("predicted").distinct().collect()} <= {
         "POSITIVE", "NEGATIVE", "NEUTRAL", "MIXED"}
+
+
+def test_publish_moves_to_a_new_root(spark, tmp_path):
+    incs = increments()
+    counts = []
+    for n in range(2):
+        src, out, ck = str(tmp_path / f"in{n}"), str(tmp_path / f"out{n}"), str(tmp_path / f"ck{n}")
+        frame(spark, incs[n]).coalesce(1).write.parquet(f"{src}/part-0")
+        process_increment(spark, src + "/*", out, ck, env="moved")
+        counts.append({r["table_name"]: r["row_count"] for r in publish_tables(spark, out, "moved").collect()})
+    assert counts[0]["moved_tweets_sent"] == len(incs[0])
+    assert counts[1]["moved_tweets_sent"] == len(incs[1])
