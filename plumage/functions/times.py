@@ -18,8 +18,6 @@ ISO_PATTERN = (
 )
 # Stored cursor values: yyyy-MM-ddTHH:mm:ss, optional fraction, trailing Z.
 CURSOR_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z)\z"
-# Landing stamps: yyyyMMddHHmmss.
-STAMP_PATTERN = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\z"
 
 _WHITESPACE_EDGES = r"^\s+|\s+$"
 
@@ -29,23 +27,25 @@ def _col(c) -> Column:
 
 
 def _instant(text: Column, pattern: str, with_zone: bool) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
+    """Build the instant from a text already known to match ``pattern``.
+
+    One regular expression validates the text; after that every field sits at
+    a fixed position, so the parts are plain substrings.
+    """
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).cast("int")
 
-    fraction = F.rpad(F.substring(part(7), 2, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    zone = F.lit("UTC")
     if with_zone:
-        zone = F.when(part(8) == "Z", F.lit("UTC")).otherwise(part(8))
-    built = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        zone,
-    )
+        zone_len = F.when(text.endswith("Z"), F.lit(1)).otherwise(F.lit(6))
+        zone = F.when(text.endswith("Z"), F.lit("UTC")).otherwise(F.substring(text, -6, 6))
+    else:
+        zone_len, zone = F.lit(1), F.lit("UTC")
+    # Digits between the '.' at position 20 and the zone; empty when there is no fraction.
+    frac_len = F.length(text) - zone_len - 20
+    digits = F.substring(text, F.lit(21), F.least(frac_len, F.lit(6)))
+    fraction = F.rpad(F.when(frac_len > 0, digits).otherwise(F.lit("")), 6, "0")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), fraction).cast("decimal(8,6)")
+    built = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, zone)
     return F.when(text.rlike(pattern), built)
 
 
@@ -66,21 +66,17 @@ def cursor_instant(c, trim: bool = True) -> Column:
 
 
 def stamp_instant(c) -> Column:
-    """A ``yyyyMMddHHmmss`` landing stamp (number or text) read as a UTC instant."""
-    text = F.lpad(_col(c).cast("string"), 14, "0")
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, STAMP_PATTERN, i)
+    """A ``yyyyMMddHHmmss`` landing stamp read as a UTC instant; null when it is no valid time."""
+    n = _col(c).cast("long")
+
+    def digits(scale: int, width: int) -> Column:
+        return (F.floor(n / scale) % width).cast("int")
 
     built = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
-        F.lit("UTC"),
+        digits(10**10, 10_000), digits(10**8, 100), digits(10**6, 100),
+        digits(10**4, 100), digits(100, 100), (n % 100).cast("decimal(8,6)"), F.lit("UTC"),
     )
-    return F.when(text.rlike(STAMP_PATTERN), built)
+    return F.when((n >= 10**13) & (n < 10**14), built)
 
 
 def utc_date(ts) -> Column:
