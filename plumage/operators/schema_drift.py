@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from plumage.schema import PARTITION_COLUMNS, TIMELINE, ddl
 from plumage.runtime import ensure_checkpoint_dir
 from plumage.sources.raw import folder_of
+from plumage.sources.tables import spread
 
 MAX_LEVELS = 8
 
@@ -55,7 +56,7 @@ def json_leaves(lines: DataFrame, line_col: str = "line", keys=(), levels: int =
     nested deeper than ``levels`` come out with kind ``container``.
     """
     v = F.try_parse_json(F.col(line_col))
-    top = lines.select(*keys, v.alias("v")).select(
+    top = spread(lines).select(*keys, v.alias("v")).select(
         *keys, F.expr("try_variant_get(v, '$', 'map<string,variant>')").alias("obj")
     ).filter(F.col("obj").isNotNull())
     nodes = top.select(*keys, F.explode("obj").alias("path", "val")).withColumn("leaf", F.lit(False))

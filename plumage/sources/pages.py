@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumage.functions.times import truncate_to_second, utc_hour_start
+from plumage.sources.tables import spread
 
 TWEET_FIELDS = ("id", "author_id", "created_at", "lang", "text")
 
@@ -19,7 +20,7 @@ TWEET_FIELDS = ("id", "author_id", "created_at", "lang", "text")
 def parse_pages(api_pages: DataFrame) -> DataFrame:
     """Pages with the parsed body ``v`` and flags ``is_object`` and ``usable``."""
     v = F.expr("try_parse_json(body)")
-    parsed = api_pages.withColumn("v", v)
+    parsed = spread(api_pages).withColumn("v", v)
     is_object = F.expr("try_variant_get(v, '$', 'map<string,variant>') IS NOT NULL")
     return (
         parsed.withColumn("is_object", F.coalesce(is_object, F.lit(False)))

@@ -16,8 +16,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON parsing, regular expressions) every core.
+
+    A scan yields one task per file split, so a small or unsplittable input can
+    leave most cores idle.  When the scan has fewer partitions than the
+    cluster's default parallelism, rows are spread round-robin; on large
+    inputs, which already have many splits, this is a no-op.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "timeline")
+    return spread(read_table(spark, data_dir, "timeline"))
 
 
 def timeline_with_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +41,7 @@ def timeline_with_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     file and row position from the scan's metadata.  It is stable when a task
     is retried, unlike ``monotonically_increasing_id`` after a shuffle.
     """
-    return with_row_key(timeline(spark, data_dir))
+    return spread(with_row_key(read_table(spark, data_dir, "timeline")))
 
 
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
