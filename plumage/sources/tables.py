@@ -41,7 +41,7 @@ def timeline_with_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     file and row position from the scan's metadata.  It is stable when a task
     is retried, unlike ``monotonically_increasing_id`` after a shuffle.
     """
-    return spread(with_row_key(read_table(spark, data_dir, "timeline")))
+    return with_row_key(read_table(spark, data_dir, "timeline"))
 
 
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
