@@ -18,6 +18,7 @@ from plumage.functions.sentiment import (
     sentiment_scores,
 )
 from plumage.functions.times import iso_instant, utc_date
+from plumage.operators.columns import language_filter, length_filter, row_limit, text_length
 from plumage.operators.latest import latest_landing
 
 MAX_BATCH = 25
@@ -38,12 +39,8 @@ def score_rows(timeline: DataFrame) -> DataFrame:
 
 def eligible_for_scoring(timeline: DataFrame, langs=("en",), lo: int = 10, hi: int = 4500) -> DataFrame:
     """Rows in ``langs`` whose code-point length is strictly between ``lo`` and ``hi``."""
-    text_len = F.char_length("text").cast("int")
-    return (
-        timeline.select("id", "author_id", text_len.alias("text_len"), "lang")
-        .filter(F.col("lang").isin(*langs) & (F.col("text_len") > lo) & (F.col("text_len") < hi))
-        .drop("lang")
-    )
+    rows = length_filter(language_filter(timeline.select("id", "author_id", "text", "lang"), langs), lo, hi)
+    return text_length(rows).select("id", "author_id", "text_len")
 
 
 def eligibility_counts(timeline: DataFrame, langs=("en",), lo: int = 10, hi: int = 4500) -> DataFrame:
@@ -55,15 +52,10 @@ def eligibility_counts(timeline: DataFrame, langs=("en",), lo: int = 10, hi: int
     )
 
 
-def scoring_sample(timeline: DataFrame, n: int = 100) -> DataFrame:
+def scoring_sample(timeline: DataFrame, n: int = 100, order_by=None) -> DataFrame:
     """Up to ``n`` eligible English rows (id and text) for a trial scoring run."""
-    text_len = F.char_length("text")
-    return (
-        timeline.select("id", "text", "lang")
-        .filter((F.col("lang") == "en") & (text_len > 10) & (text_len < 4500))
-        .select("id", "text")
-        .limit(n)
-    )
+    rows = length_filter(language_filter(timeline.select("id", "text", "lang"), ("en",)))
+    return row_limit(rows.select("id", "text"), n, order_by)
 
 
 # ----- batched scoring through a plug-in -----

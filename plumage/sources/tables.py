@@ -63,3 +63,15 @@ def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
         position = F.monotonically_increasing_id().cast("string")
         origin = F.hex(F.xxhash64(F.col("_metadata.file_path"))) if "file_path" in meta else F.lit("0")
     return df.withColumn(name, F.concat_ws(":", F.col("id"), origin, position))
+
+
+def read_account_file(spark: SparkSession, path: str) -> DataFrame:
+    """Tracked account ids from text files of comma-separated ids: trimmed, blanks dropped, distinct."""
+    items = spark.read.text(path).select(F.explode(F.split("value", ",")).alias("item"))
+    ids = items.select(F.regexp_replace("item", r"^\s+|\s+$", "").alias("user_id"))
+    return ids.filter(F.col("user_id") != "").distinct()
+
+
+def catalog_timeline(spark: SparkSession, database: str, env: str) -> DataFrame:
+    """The catalogued timeline table ``<database>.<env>_timeline``."""
+    return spark.table(f"{database}.{env}_timeline")
