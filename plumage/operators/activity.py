@@ -122,3 +122,40 @@ def annotation_sentiment(timeline: DataFrame) -> DataFrame:
     return anns.groupBy(
         F.col("a.type").alias("type"), F.col("a.normalized_text").alias("normalized_text"), "sentiment"
     ).agg(F.count_distinct("id").alias("tweets"))
+
+
+def mention_sentiment(timeline: DataFrame) -> DataFrame:
+    """Tone toward each mentioned user: distinct tweets mentioning them, per lexicon label."""
+    latest = latest_landing(
+        timeline, "id", sentiment_label("text", "lang").alias("sentiment"),
+        F.transform("entities.mentions", lambda m: m["id"]).alias("mentioned"),
+    )
+    uses = latest.select("id", "sentiment", F.explode(F.array_distinct("mentioned")).alias("mentioned_userid"))
+    return uses.filter(F.col("mentioned_userid").isNotNull()).groupBy("mentioned_userid", "sentiment").agg(
+        F.count(F.lit(1)).alias("tweets")
+    )
+
+
+def account_daily_volume(timeline: DataFrame, window_days: int = 7) -> DataFrame:
+    """Tweets per account and UTC creation day, with the mean of the previous ``window_days`` days.
+
+    Days without tweets count as zero; the window runs over one account's days,
+    which are bounded by the calendar, not by its volume.
+    """
+    day = utc_date(iso_instant("created_at")).alias("day")
+    latest = latest_landing(timeline, "id", "author_id", day).filter(F.col("day").isNotNull())
+    daily = latest.groupBy("author_id", "day").agg(F.count(F.lit(1)).alias("tweets"))
+    w = Window.partitionBy("author_id").orderBy(F.unix_date("day")).rangeBetween(-window_days, -1)
+    return daily.withColumn(
+        "prev_avg", F.coalesce(F.sum("tweets").over(w), F.lit(0)).cast("double") / window_days
+    )
+
+
+def hashtag_language_mix(timeline: DataFrame) -> DataFrame:
+    """Distinct tweets per folded hashtag and language (null language is a group)."""
+    from plumage.functions.text import fold_tags
+
+    latest = latest_landing(timeline, "id", "lang",
+                            F.transform("entities.hashtags", lambda h: h["tag"]).alias("raw_tags"))
+    uses = latest.select("id", "lang", F.explode(F.array_distinct(fold_tags("raw_tags"))).alias("tag"))
+    return uses.groupBy("tag", "lang").agg(F.count(F.lit(1)).alias("tweets"))

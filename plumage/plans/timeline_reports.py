@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumage.operators import activity, entities, latest, mentions, relationalize
-from plumage.plans.sql_parts import LATEST, iso_ts, label, stamp_ts
+from plumage.plans.sql_parts import LATEST, fold, iso_ts, label, stamp_ts
 from plumage.sources.tables import timeline, timeline_with_row_key
 
 
@@ -83,6 +83,18 @@ def mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.pagerank(mentions.mention_edges(timeline(spark, data_dir)))
 
 
+def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.mention_sentiment(timeline(spark, data_dir))
+
+
+def account_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.account_daily_volume(timeline(spark, data_dir))
+
+
+def hashtag_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hashtag_language_mix(timeline(spark, data_dir))
+
+
 def url_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.url_images(timeline(spark, data_dir))
 
@@ -206,3 +218,23 @@ URL_IMAGES_SQL = (
     "link.images[b.j + 1].url AS image_url, link.images[b.j + 1].width AS width, "
     "link.images[b.j + 1].height AS height FROM u, unnest(range(coalesce(len(u.link.images), 0))) AS b(j)"
 )
+
+MENTION_SENTIMENT_SQL = (
+    f"SELECT x.m AS mentioned_userid, l.sentiment, count(*) AS tweets FROM (SELECT id, {label()} AS sentiment, "
+    f"list_distinct(list_transform(entities.mentions, lambda m: m.id)) AS ids FROM {LATEST}) AS l, "
+    f"unnest(l.ids) AS x(m) WHERE x.m IS NOT NULL GROUP BY ALL"
+)
+
+ACCOUNT_DAILY_VOLUME_SQL = (
+    f"WITH d AS (SELECT author_id, CAST({iso_ts('created_at')} AS DATE) AS day, count(*) AS tweets "
+    f"FROM {LATEST} WHERE {iso_ts('created_at')} IS NOT NULL GROUP BY ALL) "
+    f"SELECT d1.author_id, d1.day, d1.tweets, CAST(coalesce((SELECT sum(d2.tweets) FROM d AS d2 "
+    f"WHERE d2.author_id = d1.author_id AND d2.day BETWEEN d1.day - 7 AND d1.day - 1), 0) AS DOUBLE) / 7 "
+    f"AS prev_avg FROM d AS d1"
+)
+
+HASHTAG_LANGUAGE_MIX_SQL = (
+    f"SELECT x.t AS tag, l.lang, count(*) AS tweets FROM (SELECT id, lang, "
+    f"list_distinct(list_transform(entities.hashtags, lambda h: {fold('h.tag')})) AS tags FROM {LATEST}) AS l, "
+    f"unnest(l.tags) AS x(t) GROUP BY ALL"
+)
