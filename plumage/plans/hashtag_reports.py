@@ -15,34 +15,48 @@ def hashtag_sentiment_leaderboard(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def hashtag_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC creation day and folded tag: hashtag uses, distinct tweets and distinct authors
+    (each tweet at its latest landing; unreadable times left out).
+    """
     return ops.daily_tag_counts(timeline(spark, data_dir))
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a tag's tweets reach 10 and three times its mean of the previous seven days
+    (missing days count 0).
+    """
     return ops.trending_hashtags(ops.daily_tag_counts(timeline(spark, data_dir)))
 
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tweets per unordered pair of different folded tags used together (tag_a < tag_b)."""
     return ops.hashtag_cooccurrence(timeline(spark, data_dir))
 
 
 def hashtag_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folded tags seen in two or more raw spellings, with every spelling and the number of uses."""
     return ops.hashtag_case_variants(timeline(spark, data_dir))
 
 
 def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folded tag: first use time, its tweet (smallest numeric id on ties) and author, and
+    distinct tweets overall.
+    """
     return ops.hashtag_first_seen(timeline(spark, data_dir))
 
 
 def author_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's three folded tags with the most distinct tweets (ties by tag)."""
     return ops.author_top_hashtags(timeline(spark, data_dir))
 
 
 def approx_distinct_authors_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folded tag over every row: exact uses and a HyperLogLog estimate of distinct authors."""
     return ops.approx_distinct_authors_per_tag(timeline(spark, data_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most used folded tags over every row, with their use counts."""
     return ops.top_hashtags(timeline(spark, data_dir), 20)
 
 

@@ -31,15 +31,22 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tracked account ids per environment from the stored comma-separated lists."""
     return ingest.tracked_accounts(read_table(spark, data_dir, "account_lists"))
 
 
 def bookmark_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored cursor value: parsed UTC time, status (ok, trimmed, empty, invalid) and whether
+    current.
+    """
     return ingest.bookmark_validation(read_table(spark, data_dir, "bookmarks"))
 
 
 def fetch_starts(spark: SparkSession, data_dir: str, default_start: dt.datetime = DEFAULT_START,
                  env: str = "prod") -> DataFrame:
+    """Start time of each tracked prod account's next fetch: its cursor, the default, or null when
+    invalid.
+    """
     accounts = ingest.tracked_accounts(read_table(spark, data_dir, "account_lists"))
     return ingest.fetch_starts(accounts, read_table(spark, data_dir, "bookmarks"),
                                _utc(default_start), env)
@@ -51,22 +58,33 @@ def _utc(ts: dt.datetime) -> dt.datetime:
 
 
 def unnest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tweet returned in usable stored pages, with page id, account, page number and
+    position.
+    """
     return ingest.unnest_pages(_pages(spark, data_dir))
 
 
 def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable page with an oldest id, named as the landing file the loader gives it."""
     return ingest.page_manifest(_pages(spark, data_dir))
 
 
 def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed fetch with the page, status and error where it stopped ('incomplete' when paging
+    stopped early).
+    """
     return ingest.fetch_failures(_pages(spark, data_dir))
 
 
 def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loader run hour: fetches, failed fetches, stored pages and distinct tweets returned."""
     return ingest.fetch_run_summary(_pages(spark, data_dir))
 
 
 def account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked prod account: landed rows and tweets, newest tweet, current cursor and whether
+    fetched.
+    """
     return ingest.account_coverage(
         ingest.tracked_accounts(read_table(spark, data_dir, "account_lists")),
         timeline(spark, data_dir),
@@ -76,10 +94,12 @@ def account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweets_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows created at or after their account's current cursor."""
     return ingest.tweets_since_cursor(timeline(spark, data_dir), read_table(spark, data_dir, "bookmarks"))
 
 
 def landing_path_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Environment, the five landing folder levels and the file name of every raw line."""
     lines = read_table(spark, data_dir, "landed_lines")
     return lines.select("line_id", *path_parts(F.col("source_path")))
 
@@ -98,14 +118,19 @@ def new_landing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leaf field path across the raw landed lines with one type (conflicts read as string).
+
+    """
     return schema_drift.landed_schema(read_table(spark, data_dir, "landed_lines"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing folder: fields added, expected fields retyped, and core fields missing."""
     return schema_drift.schema_drift(read_table(spark, data_dir, "landed_lines"))
 
 
 def schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw lines under the merged schema of every load: new fields added, missing ones null."""
     return schema_drift.schema_merge(read_table(spark, data_dir, "landed_lines"))
 
 

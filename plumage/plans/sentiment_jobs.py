@@ -11,14 +11,17 @@ from plumage.sources.tables import read_table, timeline
 
 
 def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon label of every stored row (id, lang, sentiment), unsupported languages marked."""
     return ops.label_rows(timeline(spark, data_dir))
 
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four lexicon scores of every stored row; null for unsupported languages or null text."""
     return ops.score_rows(timeline(spark, data_dir))
 
 
 def batched_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row labelled through the plug-in scorer interface (built-in lexicon plugged in)."""
     rows = timeline(spark, data_dir).select("id", "text", "lang")
     return ops.batched_sentiment(rows).select("id", "sentiment")
 
@@ -30,30 +33,39 @@ def sentiment_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English rows with 10 < length < 4500 code points: id, author and length."""
     return ops.eligible_for_scoring(timeline(spark, data_dir))
 
 
 def eligibility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows and rows eligible for scoring, in one row."""
     return ops.eligibility_counts(timeline(spark, data_dir))
 
 
 def scoring_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 100 eligible English rows (id and text) for a trial scoring run."""
     return ops.scoring_sample(timeline(spark, data_dir), 100)
 
 
 def sentiment_by_language_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tweets per UTC creation day, language and lexicon label."""
     return ops.sentiment_by_language_day(timeline(spark, data_dir))
 
 
 def sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweet counts rolled up from (language, label, day) to (language, label), language and total.
+
+    """
     return ops.sentiment_cube(timeline(spark, data_dir))
 
 
 def author_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: tweets, scored tweets, tweets per label and the positive share."""
     return ops.author_sentiment_profile(timeline(spark, data_dir))
 
 
 def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweets per language, hosted-scorer label and lexicon label, over tweets with both."""
     return ops.sentiment_label_agreement(timeline(spark, data_dir), read_table(spark, data_dir, "service_scores"))
 
 

@@ -20,86 +20,125 @@ def tweets_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweets stored two or more times: rows, distinct landings, exact copies, first and last
+    landing stamp.
+    """
     return latest.duplicate_landings(timeline(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landings (distinct id and stamp) that arrived 24 hours or more after creation, with the
+    delay in hours.
+    """
     return latest.late_arrivals(timeline(spark, data_dir))
 
 
 def tweets_by_created_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct tweets per UTC creation date; unreadable times form the null date."""
     return latest.tweets_by_created_date(timeline(spark, data_dir))
 
 
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: rows used and approximate median, 90th and 99th percentile landing delay in
+    seconds.
+    """
     return latest.ingest_lag_quantiles(timeline(spark, data_dir))
 
 
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: rows, tweets, first and last creation time, languages, tweets with entities and
+    retweets.
+    """
     return activity.author_activity(timeline(spark, data_dir))
 
 
 def posting_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tweets per author, ISO weekday and UTC hour of creation."""
     return activity.posting_hour_profile(timeline(spark, data_dir))
 
 
 def url_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link domain: links, tweets, authors and links that resolved with status 200."""
     return activity.url_domain_counts(timeline(spark, data_dir))
 
 
 def url_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per HTTP status (null included): links, tweets and links redirected to another address."""
     return activity.url_status_report(timeline(spark, data_dir))
 
 
 def annotation_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per annotation type and normalized text: uses, tweets, mean and minimum detection
+    probability.
+    """
     return activity.annotation_entity_counts(timeline(spark, data_dir))
 
 
 def top_annotations_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five named entities with the most tweets in each annotation type."""
     return activity.top_annotations_by_type(activity.annotation_entity_counts(timeline(spark, data_dir)))
 
 
 def annotation_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tweets per named entity and the lexicon label of the tweets naming it."""
     return activity.annotation_sentiment(timeline(spark, data_dir))
 
 
 def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mention graph: one edge per author and mentioned user id, with mentions and distinct
+    tweets.
+    """
     return mentions.mention_edges(timeline(spark, data_dir))
 
 
 def reciprocal_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who mention each other, with the mention counts in each direction."""
     return mentions.reciprocal_mentions(mentions.mention_edges(timeline(spark, data_dir)))
 
 
 def mentioned_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mentioned user id: mentions, the usernames it was written as, their number and folded
+    number.
+    """
     return mentions.mentioned_user_names(timeline(spark, data_dir))
 
 
 def mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user of the undirected mention graph with its community (smallest id) and the community
+    size.
+    """
     return mentions.connected_components(mentions.mention_edges(timeline(spark, data_dir)))
 
 
 def mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every user in the mention graph (damping 0.85, dangling mass spread evenly)."""
     return mentions.pagerank(mentions.mention_edges(timeline(spark, data_dir)))
 
 
 def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tweets mentioning each user id, per lexicon label of the tweet."""
     return activity.mention_sentiment(timeline(spark, data_dir))
 
 
 def account_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweets per account and UTC creation day, with the mean of its previous seven days."""
     return activity.account_daily_volume(timeline(spark, data_dir))
 
 
 def hashtag_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tweets per folded hashtag and language."""
     return activity.hashtag_language_mix(timeline(spark, data_dir))
 
 
 def url_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per image inside each link, keyed by tweet, link position and image position."""
     return entities.url_images(timeline(spark, data_dir))
 
 
 def timeline_root(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened root table: one row per stored row, each entity array replaced by its child-
+    table key.
+    """
     return entities.timeline_root(timeline_with_row_key(spark, data_dir))
 
 

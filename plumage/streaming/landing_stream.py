@@ -70,6 +70,7 @@ def dedupe_stream(stream: DataFrame) -> DataFrame:
 
 def stream_dedupe_tweets(spark: SparkSession, input_path: str, out: str, checkpoint: str,
                          fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each tweet once, at its first landing, across restarts; returns the emitted rows."""
     stream = stream_input(spark, input_path, fmt, max_files_per_trigger)
     _run(dedupe_stream(stream).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.schema(DEDUPE_OUT).parquet(out)
