@@ -133,7 +133,7 @@ _LETTERS = regex.compile(r"\p{L}+")
 
 
 def python_label(text, lang, languages=SUPPORTED_LANGUAGES):
-    """Reference implementation in Python of :func:`sentiment_label`."""
+    """The same label computed in plain Python, for plug-in use and tests."""
     if lang is None or lang not in languages:
         return NOT_SUPPORTED
     if text is None:

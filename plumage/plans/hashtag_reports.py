@@ -60,7 +60,7 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_hashtags(timeline(spark, data_dir), 20)
 
 
-# ----- reference SQL (DuckDB, over the tables registered as views) -----
+# ----- the results stated in DuckDB SQL, over the tables registered as views -----
 
 _DAILY = (
     f"SELECT CAST({iso_ts('l.created_at')} AS DATE) AS day, {fold('h.tag')} AS tag, "

@@ -258,7 +258,7 @@ def raw_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/scanned")
 
 
-# ----- reference SQL (DuckDB, over the tables registered as views) -----
+# ----- the results stated in DuckDB SQL, over the tables registered as views -----
 
 TRACKED_ACCOUNTS_SQL = f"SELECT env, user_id FROM {TRACKED}"
 

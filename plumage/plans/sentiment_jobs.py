@@ -84,7 +84,7 @@ def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.predict(trained, tl)
 
 
-# ----- reference SQL (DuckDB, over the tables registered as views) -----
+# ----- the results stated in DuckDB SQL, over the tables registered as views -----
 
 _LANGS = "('en', 'de', 'fr', 'es', 'ar')"
 

@@ -1,6 +1,6 @@
-"""Fragments of the DuckDB reference SQL that states what several jobs return.
+"""Fragments of the DuckDB SQL that states what several jobs return.
 
-The reference queries are independent restatements of the jobs, used to test
+These statements are independent restatements of the jobs, used to test
 them over the same tables registered as views.  They compute the flat answer
 directly (no Spark helpers), so a shared mistake is unlikely.
 """

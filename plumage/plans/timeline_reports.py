@@ -149,7 +149,7 @@ def relationalize_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationalize.table_summary(tables)
 
 
-# ----- reference SQL (DuckDB, over the tables registered as views) -----
+# ----- the results stated in DuckDB SQL, over the tables registered as views -----
 
 TWEETS_LATEST_SQL = (
     f"SELECT l.id, l.author_id, l.text, l.lang, l.created_at, l.ingested_at_int, c.landings, "

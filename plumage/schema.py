@@ -83,7 +83,7 @@ PAGE_BODY = _fields(
 )
 
 # Output tables.  Names, including the misspelt ``url_desciption``, are the
-# published contract of the entity tables.
+# published layout of the entity tables.
 HASHTAGS_OUT = T.StructType(
     [
         T.StructField("tweet_id", _S),

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions over the stored lines."""
+"""Jobs without a SQL statement, checked against plain-Python versions over the stored lines."""
 
 import json
 
