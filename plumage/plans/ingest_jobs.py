@@ -263,7 +263,7 @@ def raw_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 TRACKED_ACCOUNTS_SQL = f"SELECT env, user_id FROM {TRACKED}"
 
 BOOKMARK_VALIDATION_SQL = (
-    f"SELECT user_id, written_at, bookmark, {cursor_ts('bookmark')} AS parsed, "
+    f"SELECT user_id, written_at AT TIME ZONE 'UTC' AS written_at, bookmark, {cursor_ts('bookmark')} AS parsed, "
     f"CASE WHEN {cursor_ts('bookmark', trim=False)} IS NOT NULL THEN 'ok' "
     f"WHEN {cursor_ts('bookmark')} IS NOT NULL THEN 'trimmed' WHEN {trimmed('bookmark')} = '' THEN 'empty' "
     f"ELSE 'invalid' END AS status, "

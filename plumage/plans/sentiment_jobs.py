@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumage.functions.sentiment import SQL_FUNCTION_NAME, register_sql_function
+from plumage.functions.sentiment import register_sql_function
 from plumage.operators import sentiment as ops
 from plumage.plans.sql_parts import LATEST, hits, iso_ts, label
 from plumage.sources.tables import read_table, timeline

@@ -28,7 +28,6 @@ from plumage.functions.text import fold_tags
 from plumage.functions.times import iso_instant, utc_hour_start
 from plumage.plans.processing import read_outputs, process_increment, stream_input, timeline_input_path
 from plumage.runtime import fresh_dir
-from plumage.schema import TIMELINE
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -210,5 +209,3 @@ def stream_process_timeline_job(spark: SparkSession, data_dir: str, env: str = "
     process_increment(spark, src, out, ck, env)
     return rows_per_tweet(read_outputs(spark, out, env))
 
-
-__all__ = ["TIMELINE"]

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from plumage.operators import ingest
 from plumage.plans.ingest_jobs import land_timelines_run, read_latest_cursors
@@ -131,4 +130,3 @@ def test_fetch_starts_default_and_invalid(spark):
     assert got["3"] == (dt.datetime(2024, 3, 31), "missing")
     status = {r["bookmark"]: r["status"] for r in ingest.bookmark_validation(bookmarks).collect()}
     assert status == {"2024-03-14T2Z": "invalid", "2024-03-01T00:00:00Z": "ok", " 2024-03-05T06:07:08.5Z\n": "trimmed"}
-    assert F is not None

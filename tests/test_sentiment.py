@@ -2,7 +2,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from plumage.functions.sentiment import (
     NOT_SUPPORTED,
@@ -124,4 +123,3 @@ def test_length_bounds_are_strict(spark):
     assert sorted(r["id"] for r in eligible_for_scoring(df).collect()) == ["b", "c", "g"]
     counts = eligibility_counts(df).first()
     assert (counts["n_input"], counts["n_eligible"]) == (7, 3)
-    assert F is not None
