@@ -47,11 +47,30 @@ DEDUPE_OUT = T.StructType([
 SEEN_STATE = T.StructType([T.StructField("first", T.LongType())])
 
 
+def _extreme_row(frames: Iterator[pd.DataFrame], pick_max: bool):
+    """The row with the smallest (or largest) stamp, folding chunk by chunk in bounded memory."""
+    best = None
+    for pdf in frames:
+        if pdf.empty:
+            continue
+        row = pdf.loc[pdf["ingested_at_int"].idxmax() if pick_max else pdf["ingested_at_int"].idxmin()]
+        if best is None:
+            best = row
+        elif pick_max and row["ingested_at_int"] > best["ingested_at_int"]:
+            best = row
+        elif not pick_max and row["ingested_at_int"] < best["ingested_at_int"]:
+            best = row
+    return best
+
+
 def _first_landing(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     if state.exists:
+        for _ in frames:
+            pass
+        return
+    row = _extreme_row(frames, pick_max=False)
+    if row is None:
         return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    row = pdf.loc[pdf["ingested_at_int"].idxmin()]
     state.update((int(row["ingested_at_int"]),))
     yield pd.DataFrame([{
         "id": row["id"], "author_id": row["author_id"], "created_at": row["created_at"],
@@ -84,8 +103,9 @@ def _as_dict(group) -> dict:
 def _contributions(group_cols: list[str]):
     """State function: keep the latest landing's groups; emit retractions and additions."""
     def fn(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True)
-        newest = pdf.loc[pdf["ingested_at_int"].idxmax()]
+        newest = _extreme_row(frames, pick_max=True)
+        if newest is None:
+            return
         stamp = int(newest["ingested_at_int"])
         old = None
         if state.exists:
