@@ -81,10 +81,11 @@ def hashtag_cooccurrence(timeline: DataFrame) -> DataFrame:
 
 def hashtag_case_variants(timeline: DataFrame) -> DataFrame:
     """Folded tags written in two or more raw spellings, with every spelling."""
-    uses = timeline.select(F.explode(_tags_of()).alias("raw")).select(
-        "raw", fold_tag("raw").alias("tag")
+    # Count each raw spelling in the JVM first; only distinct spellings are folded in Python.
+    spellings = timeline.select(F.explode(_tags_of()).alias("raw")).groupBy("raw").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    per_spelling = uses.groupBy("tag", "raw").agg(F.count(F.lit(1)).alias("n"))
+    per_spelling = spellings.select("raw", "n", fold_tag("raw").alias("tag"))
     return (
         per_spelling.groupBy("tag")
         .agg(
@@ -154,9 +155,12 @@ def hashtag_sentiment_leaderboard(timeline: DataFrame) -> DataFrame:
 
 def approx_distinct_authors_per_tag(timeline: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact occurrences and HyperLogLog++ distinct authors per folded tag, all rows."""
-    uses = timeline.select("author_id", F.explode(fold_tags(_tags_of())).alias("tag"))
-    return uses.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("occurrences"),
+    pairs = timeline.select("author_id", F.explode(_tags_of()).alias("raw")).groupBy("raw", "author_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    folded = pairs.select("author_id", "n", fold_tag("raw").alias("tag"))
+    return folded.groupBy("tag").agg(
+        F.sum("n").cast("long").alias("occurrences"),
         F.approx_count_distinct("author_id", rsd).alias("authors"),
     )
 
@@ -164,10 +168,13 @@ def approx_distinct_authors_per_tag(timeline: DataFrame, rsd: float = 0.01) -> D
 def top_hashtags(timeline: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most used folded tags over every row.
 
-    A partial aggregation per task (bounded by the distinct tags it sees, and
-    spilled when large) feeds one shuffle; the top ``n`` are then taken per
-    partition and merged, so no task holds more than ``n`` finished rows.
+    Uses are counted per raw spelling with a partial aggregation (bounded by
+    the distinct tags a task sees, spilled when large), folded, summed per
+    folded tag, and the top ``n`` are taken per partition and merged, so no
+    task holds more than ``n`` finished rows.
     """
-    uses = timeline.select(F.explode(fold_tags(_tags_of())).alias("tag"))
-    counts = uses.groupBy("tag").agg(F.count(F.lit(1)).alias("occurrences"))
+    raw = timeline.select(F.explode(_tags_of()).alias("raw")).groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
+    counts = raw.select("n", fold_tag("raw").alias("tag")).groupBy("tag").agg(
+        F.sum("n").cast("long").alias("occurrences")
+    )
     return counts.orderBy(F.col("occurrences").desc(), F.col("tag")).limit(n)
