@@ -6,11 +6,13 @@ checkpoint and a re-landed tweet is counted once:
 
 * ``dedupe``: emit each tweet once, at its first landing.
 * counts: when a later landing of a tweet arrives, emit ``-1`` for what its
-  previous landing contributed and ``+1`` for the new one.  The signed rows
-  go to an exactly-once file sink; the running counts are their sums.
+  previous landing contributed and ``+1`` for the new one.  Each micro-batch
+  writes its signed rows into its own folder (a replay overwrites it), and
+  every few batches they are folded into a totals snapshot; the running
+  counts are the newest snapshot plus the changes written after it.
 
-Per-key state is a few small values, and the file sink's log makes a
-replayed batch invisible, so the jobs survive lost executors and restarts.
+Per-key state is a few small values and every write is idempotent per batch,
+so the jobs survive lost executors, restarts and replays.
 """
 
 from __future__ import annotations
@@ -135,6 +137,61 @@ def _signed(stream: DataFrame, groups: DataFrame, group_fields: list[T.StructFie
     return groups.groupBy("id").applyInPandasWithState(fn, out, state, "append", GroupStateTimeout.NoTimeout)
 
 
+SNAPSHOT_EVERY = 10
+
+
+def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
+    """Partition folders ``column=N`` under ``path``; an empty table when nothing is written yet."""
+    full = T.StructType(schema.fields + [T.StructField(column, T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], full)
+
+
+def _totals(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    return changes.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+
+
+def _snapshot(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+              values: list[str], upto: int) -> None:
+    """Fold the changes of batches up to ``upto`` into a totals snapshot (idempotent)."""
+    snaps = _read_partitioned(spark, f"{root}/totals", schema, "upto").filter(F.col("upto") < upto)
+    last = snaps.agg(F.max("upto")).first()[0]
+    base = snaps.filter(F.col("upto") == last).drop("upto") if last is not None else None
+    start = last if last is not None else -1
+    changes = _read_partitioned(spark, f"{root}/changes", schema, "batch_id")
+    tail = changes.filter((F.col("batch_id") > start) & (F.col("batch_id") <= upto)).drop("batch_id")
+    merged = _totals(tail if base is None else base.unionByName(tail), keys, values)
+    merged.write.mode("overwrite").parquet(f"{root}/totals/upto={upto}")
+
+
+def running_totals(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+                   values: list[str]) -> DataFrame:
+    """Current totals: the newest snapshot plus the changes written after it."""
+    snaps = _read_partitioned(spark, f"{root}/totals", schema, "upto")
+    last = snaps.agg(F.max("upto")).first()[0]
+    changes = _read_partitioned(spark, f"{root}/changes", schema, "batch_id")
+    if last is None:
+        return _totals(changes.drop("batch_id"), keys, values)
+    base = snaps.filter(F.col("upto") == last).drop("upto")
+    tail = changes.filter(F.col("batch_id") > last).drop("batch_id")
+    return _totals(base.unionByName(tail), keys, values)
+
+
+def _change_log(root: str, schema: T.StructType, keys: list[str], values: list[str], every: int):
+    """foreachBatch sink: each batch's signed changes in their own folder, snapshots every ``every``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(
+            f"{root}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % every == 0:
+            _snapshot(spark, root, schema, keys, values, batch_id)
+    return write
+
+
 def _hour_tag_groups(stream: DataFrame) -> DataFrame:
     """Per landed row: its (window_start, tag) groups with occurrence counts."""
     window = utc_hour_start(iso_instant("created_at"))
@@ -153,19 +210,16 @@ def _hour_tag_groups(stream: DataFrame) -> DataFrame:
 
 
 def stream_hourly_hashtag_counts(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                                 fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                                 fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                                 snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Hashtag uses and tweets per creation hour; late landings included, re-landings once."""
     stream = stream_input(spark, input_path, fmt, max_files_per_trigger)
     fields = [T.StructField("window_start", T.TimestampType()), T.StructField("tag", T.StringType())]
     signed = _signed(stream, _hour_tag_groups(stream), fields)
-    _run(signed.writeStream.format("parquet").option("path", out), checkpoint)
-    return hourly_counts(spark.read.schema(signed.schema).parquet(out))
-
-
-def hourly_counts(signed: DataFrame) -> DataFrame:
-    totals = signed.groupBy("window_start", "tag").agg(
-        F.sum("occurrences").cast("long").alias("occurrences"), F.sum("tweets").cast("long").alias("tweets")
-    )
+    keys, values = ["window_start", "tag"], ["occurrences", "tweets"]
+    sink = _change_log(out, signed.schema, keys, values, snapshot_every)
+    _run(signed.writeStream.foreachBatch(sink), checkpoint)
+    totals = running_totals(spark, out, signed.schema, keys, values)
     return totals.filter(F.col("tweets") > 0)
 
 
@@ -176,17 +230,16 @@ def _lang_label_groups(stream: DataFrame) -> DataFrame:
 
 
 def stream_sentiment_counts(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                            fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                            fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                            snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Tweets per (language, lexicon label), each tweet at its latest landing."""
     stream = stream_input(spark, input_path, fmt, max_files_per_trigger)
     fields = [T.StructField("lang", T.StringType()), T.StructField("sentiment", T.StringType())]
-    signed = _signed(stream, _lang_label_groups(stream), fields)
-    _run(signed.writeStream.format("parquet").option("path", out), checkpoint)
-    return sentiment_counts(spark.read.schema(signed.schema).parquet(out))
-
-
-def sentiment_counts(signed: DataFrame) -> DataFrame:
-    totals = signed.groupBy("lang", "sentiment").agg(F.sum("tweets").cast("long").alias("tweets"))
+    signed = _signed(stream, _lang_label_groups(stream), fields).drop("occurrences")
+    keys, values = ["lang", "sentiment"], ["tweets"]
+    sink = _change_log(out, signed.schema, keys, values, snapshot_every)
+    _run(signed.writeStream.foreachBatch(sink), checkpoint)
+    totals = running_totals(spark, out, signed.schema, keys, values)
     return totals.filter(F.col("tweets") > 0)
 
 

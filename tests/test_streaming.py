@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plumage.functions.text import fold_tags
 from plumage.functions.times import iso_instant, utc_hour_start
 from plumage.operators.latest import latest_landing
-from plumage.operators.sentiment import label_rows
+from plumage.functions.sentiment import sentiment_label
 from plumage.plans.processing import OUTPUT_TABLES, build_outputs, process_increment, read_outputs
 from plumage.sources.tables import with_row_key
 from plumage.streaming import landing_stream
@@ -77,9 +77,7 @@ def test_stream_counts_and_dedupe(spark, tmp_path):
 
     counts = landing_stream.stream_sentiment_counts(
         spark, pattern, str(tmp_path / "s"), str(tmp_path / "sck"), max_files_per_trigger=1)
-    labels = latest_landing(label_rows(every.select("id", "text", "lang", "ingested_at_int"))
-                            .join(every.select("id", "ingested_at_int").distinct(), "id")
-                            .select("id", "lang", "sentiment", "ingested_at_int"), "lang", "sentiment")
+    labels = latest_landing(every, "lang", sentiment_label("text", "lang").alias("sentiment"))
     want_counts = labels.groupBy("lang", "sentiment").agg(F.count(F.lit(1)).alias("tweets"))
     assert sorted(counts.collect(), key=_order) == sorted(want_counts.collect(), key=_order)
 
@@ -93,3 +91,22 @@ def test_stream_counts_and_dedupe(spark, tmp_path):
     again = landing_stream.stream_dedupe_tweets(
         spark, pattern, str(tmp_path / "d"), str(tmp_path / "dck"), max_files_per_trigger=1)
     assert again.count() == len(rows)
+
+
+def test_counts_with_snapshots_between_batches(spark, tmp_path):
+    src = str(tmp_path / "in")
+    incs = increments()
+    for n, rows in enumerate(incs):
+        _write_increment(spark, rows, src, n)
+    pattern = src + "/*"
+    one = landing_stream.stream_sentiment_counts(
+        spark, pattern, str(tmp_path / "a"), str(tmp_path / "ack"), max_files_per_trigger=3)
+    every_batch = landing_stream.stream_sentiment_counts(
+        spark, pattern, str(tmp_path / "b"), str(tmp_path / "bck"), max_files_per_trigger=1, snapshot_every=2)
+    assert sorted(one.collect(), key=_order) == sorted(every_batch.collect(), key=_order)
+    assert (tmp_path / "b" / "totals" / "upto=1").exists()
+    hourly_one = landing_stream.stream_hourly_hashtag_counts(
+        spark, pattern, str(tmp_path / "c"), str(tmp_path / "cck"), max_files_per_trigger=3)
+    hourly_many = landing_stream.stream_hourly_hashtag_counts(
+        spark, pattern, str(tmp_path / "d"), str(tmp_path / "dck"), max_files_per_trigger=1, snapshot_every=1)
+    assert sorted(hourly_one.collect(), key=_order) == sorted(hourly_many.collect(), key=_order)
