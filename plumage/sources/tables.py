@@ -44,13 +44,17 @@ def timeline_with_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_key(read_table(spark, data_dir, "timeline"))
 
 
+SOURCE_FILE = "__source_file"
+
+
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     """Add a key unique per stored row: tweet id, file and row position.
 
     Parquet scans expose the row position in ``_metadata.row_index``, which is
     stable under retries.  Other file formats fall back to the position given
     by ``monotonically_increasing_id`` right after the scan, which is fixed for
-    a given set of input files and split size.
+    a given set of input files and split size.  A stream of such a format
+    keeps its file path, and each micro-batch is keyed when it is processed.
     """
     try:
         meta = df.select("_metadata").schema[0].dataType.names
@@ -59,9 +63,19 @@ def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     if "row_index" in meta:
         position = F.col("_metadata.row_index").cast("string")
         origin = F.hex(F.xxhash64(F.col("_metadata.file_path")))
+    elif df.isStreaming:
+        # Streams allow no positional ids; keep the file and key each micro-batch later.
+        return df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     else:
         position = F.monotonically_increasing_id().cast("string")
-        origin = F.hex(F.xxhash64(F.col("_metadata.file_path"))) if "file_path" in meta else F.lit("0")
+        if SOURCE_FILE in df.columns:
+            origin = F.hex(F.xxhash64(F.col(SOURCE_FILE)))
+        elif "file_path" in meta:
+            origin = F.hex(F.xxhash64(F.col("_metadata.file_path")))
+        else:
+            origin = F.lit("0")
+        keyed = df.withColumn(name, F.concat_ws(":", F.col("id"), origin, position))
+        return keyed.drop(SOURCE_FILE) if SOURCE_FILE in df.columns else keyed
     return df.withColumn(name, F.concat_ws(":", F.col("id"), origin, position))
 
 
@@ -75,3 +89,8 @@ def read_account_file(spark: SparkSession, path: str) -> DataFrame:
 def catalog_timeline(spark: SparkSession, database: str, env: str) -> DataFrame:
     """The catalogued timeline table ``<database>.<env>_timeline``."""
     return spark.table(f"{database}.{env}_timeline")
+
+
+def read_merged_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files written by loads with different columns, read under their merged schema."""
+    return spark.read.option("mergeSchema", "true").parquet(path)

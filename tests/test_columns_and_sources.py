@@ -35,3 +35,13 @@ def test_account_file_and_folder_listing(spark, tmp_path):
     known = spark.createDataFrame([(f"file:{root}/prod/timeline/2024/4/1/3/10",)], "folder string")
     got = [r["folder"] for r in new_folders(listing, known).collect()]
     assert len(got) == 1 and got[0].endswith("prod/timeline/2024/4/1/6/10")
+
+
+def test_parquet_loads_merge(spark, tmp_path):
+    from plumage.sources.tables import read_merged_parquet
+
+    spark.createDataFrame([("1", "a")], "id string, text string").write.parquet(str(tmp_path / "m/load=1"))
+    spark.createDataFrame([("2", True)], "id string, possibly_sensitive boolean").write.parquet(
+        str(tmp_path / "m/load=2"))
+    rows = {r["id"]: r for r in read_merged_parquet(spark, str(tmp_path / "m")).collect()}
+    assert rows["1"]["possibly_sensitive"] is None and rows["2"]["text"] is None
