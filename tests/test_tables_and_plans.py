@@ -117,3 +117,20 @@ def test_deep_nesting_is_walked_to_the_end(spark):
     lines = _lines(spark, [(1, "prod/timeline/2024/1/1/0/10/x.json", deep)])
     got = {r["path"]: r["data_type"] for r in schema_drift.landed_schema(lines).collect()}
     assert got == {".".join(["a"] * 11): "bigint"}
+
+
+def test_write_modes_read_back_whole(spark, odd_dir, tmp_path):
+    from collections import Counter
+
+    from plumage.operators.columns import tweet_projection
+    from plumage.sources.tables import read_table
+
+    proj = tweet_projection(read_table(spark, odd_dir, "timeline"))
+    n = proj.count()
+    report = {r["mode"]: (r["outcome"], r["rows_after"])
+              for r in processing.write_modes_report(spark, proj, str(tmp_path)).collect()}
+    assert report == {"errorifexists": ("error", n), "ignore": ("skipped", n), "append": ("appended", 2 * n)}
+    want = Counter(tuple(r) for r in proj.collect())
+    for mode, fmt, times in (("errorifexists", "json", 1), ("ignore", "json", 1), ("append", "parquet", 2)):
+        back = Counter(tuple(r) for r in read_output(spark, f"{tmp_path}/{mode}", proj.schema, fmt).collect())
+        assert back == Counter({k: v * times for k, v in want.items()})
