@@ -90,6 +90,14 @@ def test_relationalize_equals_direct_flattening(spark, data_dir):
     direct = entities.extract("hashtags", tl).select("tweet_id", "index", "hashtags")
     assert got.count() == direct.count() == child.count()
     assert sorted(got.collect(), key=str) == sorted(direct.collect(), key=str)
+    fields = {"annotations": ("type", "annotation_type"), "mentions": ("username", "mentioned_username"),
+              "urls": ("expanded_url", "expanded_url")}
+    for kind, (field, column) in fields.items():
+        linked = relationalize.join_child(tables[f"root_entities.{kind}"], root, f"entities.{kind}",
+                                          keep={"id": "tweet_id"})
+        got = linked.select("tweet_id", "index", F.col(f"`entities.{kind}.val.{field}`").alias("v"))
+        direct = entities.extract(kind, tl).select("tweet_id", "index", column)
+        assert sorted(got.collect(), key=str) == sorted(direct.collect(), key=str), kind
     images = tables["root_entities.urls.val.images"]
     assert images.count() == entities.url_images(tl).count()
 
