@@ -44,3 +44,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Shuffled data is usually larger than the compressed input it comes from.
+SHUFFLE_EXPANSION = 3
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from a listing (file contents are not read)."""
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return int(files.agg(F.sum("length")).first()[0] or 0)
+
+
+def tune_for_input(spark: SparkSession, total_bytes: int,
+                   target_partition_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Size shuffles and scan splits for an input of ``total_bytes``; returns the partition count.
+
+    Scans split files at the target size; shuffles start with enough partitions
+    for the expanded data to land near the target each, and adaptive execution
+    coalesces small ones and splits skewed ones at run time.
+    """
+    parallelism = spark.sparkContext.defaultParallelism
+    partitions = max(parallelism, -(-total_bytes * SHUFFLE_EXPANSION // target_partition_bytes))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return partitions

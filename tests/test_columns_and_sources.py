@@ -45,3 +45,17 @@ def test_parquet_loads_merge(spark, tmp_path):
         str(tmp_path / "m/load=2"))
     rows = {r["id"]: r for r in read_merged_parquet(spark, str(tmp_path / "m")).collect()}
     assert rows["1"]["possibly_sensitive"] is None and rows["2"]["text"] is None
+
+
+def test_session_sizing(spark, data_dir):
+    from plumage.runtime import input_bytes, tune_for_input
+
+    size = input_bytes(spark, data_dir)
+    assert size > 0
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert tune_for_input(spark, 10 * 1024**4) == 10 * 1024**4 * 3 // (128 * 1024**2)
+        assert tune_for_input(spark, size) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", before)
