@@ -61,3 +61,26 @@ def test_days_hours_and_stamps(spark):
     assert (rows[1]["d"], rows[1]["h"]) == (dt.date(2023, 12, 31), 23)
     assert rows[0]["t"] == dt.datetime(2024, 1, 1, 23, 59, 59) and rows[1]["t"] is None
     assert rows[0]["k"] is None and rows[1]["k"] == dt.datetime(2023, 12, 31, 23, 59, 59, 999999)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from plumage.plans import hashtag_reports, timeline_reports
+
+    def rows(job):
+        df = job(spark, data_dir)
+        ts = [c for c, t in df.dtypes if t.startswith("timestamp")]
+        out = df.select(*[F.unix_micros(c).alias(c) if c in ts else F.col(c) for c in df.columns])
+        return sorted(map(str, out.collect()))
+
+    jobs = [hashtag_reports.hashtag_daily_trends, timeline_reports.posting_hour_profile,
+            timeline_reports.late_arrivals]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [rows(j) for j in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert [rows(j) for j in jobs] == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
