@@ -1,7 +1,8 @@
 """The who-mentions-whom graph and its analyses.
 
 Edges come from each tweet's latest landing.  Iterative algorithms
-(connected components, PageRank) run as DataFrame joins and aggregations;
+(connected components by large-star/small-star rounds, PageRank by power
+iteration) run as DataFrame joins and aggregations;
 each step is written as a reliable checkpoint, so plans and lineage stay
 short and a lost executor costs at most the current step.  The per-node table is broadcast
 only when its row count, measured once, is under a fixed bound.
@@ -85,40 +86,67 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_NODE_LIMIT else df
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Undirected components by minimum-label propagation.
+def _star_step(edges: DataFrame, large: bool) -> DataFrame:
+    """One large-star or small-star step over symmetric edges ``(u, v)`` of node keys.
 
-    The label of a node is the smallest user id (as a number) it can reach.
-    Each round moves labels one hop along both directions of every link and
-    stops when no label changes.  Self-links are dropped; their user stays a
-    node of its own.
+    Large star links every larger neighbour of u to the smallest key around u;
+    small star links u and its smaller neighbours to the smallest of them.  The
+    per-node minimum is a partial aggregation joined back, so a node with a
+    huge neighbourhood is never gathered into one task.
+    """
+    near = edges if large else edges.filter(F.col("v") < F.col("u"))
+    mins = near.groupBy("u").agg(F.min("v").alias("m"))
+    if large:
+        linked = edges.filter(F.col("v") > F.col("u")).join(mins, "u").select(
+            F.col("v").alias("a"), F.least("u", "m").alias("b"))
+    else:
+        picked = near.join(mins, "u").select("u", "v", F.least("u", "m").alias("m"))
+        linked = picked.select(F.col("v").alias("a"), F.col("m").alias("b")).union(
+            picked.select(F.col("u").alias("a"), F.col("m").alias("b")))
+    both = linked.union(linked.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return both.filter(F.col("a") != F.col("b")).select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
+
+
+def _edge_stats(edges: DataFrame) -> tuple:
+    """Size and order-free checksum of an edge set, in one pass."""
+    h = F.xxhash64("u.num", "u.id", "v.num", "v.id").cast("decimal(38,0)")
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
+    return row["n"], row["h"]
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Undirected components by alternating large-star and small-star steps.
+
+    Each node is keyed by (id as a number, id), so the component label is the
+    smallest user id compared as a number.  The edge set shrinks to one star
+    per component in O(log^2 n) rounds, independent of the graph's diameter;
+    every round is checkpointed.  Self-mentions add no link, but their user is
+    a node (a component of one when it has no other link).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    nodes = _nodes(edges).checkpoint()
-    n_nodes = nodes.count()
-    pairs = edges.select(F.col("author_id").alias("src"), F.col("mentioned_userid").alias("dst")).filter(
-        F.col("src") != F.col("dst")
-    )
-    links = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    label = F.struct(_as_number("user_id").alias("num"), F.col("user_id").alias("id"))
-    labels = nodes.select("user_id", label.alias("label")).checkpoint()
-    for _ in range(max_iter):
-        current = _maybe_broadcast(labels, n_nodes)
-        moved = links.join(current, links["src"] == current["user_id"]).select(
-            F.col("dst").alias("user_id"), "label"
-        )
-        updated = _materialize(labels.union(moved).groupBy("user_id").agg(F.min("label").alias("label")))
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "user_id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+
+    def key(c):
+        return F.struct(_as_number(c).alias("num"), F.col(c).alias("id"))
+
+    nodes = _nodes(edges).select(key("user_id").alias("n")).checkpoint()
+    pairs = edges.select(key("author_id").alias("u"), key("mentioned_userid").alias("v")).filter(
+        F.col("u") != F.col("v"))
+    current = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    seen = _edge_stats(current)
+    for _ in range(max_rounds):
+        nxt = _star_step(_star_step(current, large=True), large=False).checkpoint()
+        stats = _edge_stats(nxt)
+        # Equal size and hash sum almost surely mean an unchanged edge set; confirm exactly.
+        same = stats == seen and nxt.exceptAll(current).limit(1).count() == 0
+        current, seen = nxt, stats
+        if same:
             break
-    comp = labels.select("user_id", F.col("label.id").alias("component"))
+    roots = current.groupBy("u").agg(F.min("v").alias("m")).select(
+        "u", F.least("u", "m").alias("root"))
+    labelled = nodes.join(roots, nodes["n"] == roots["u"], "left").select(
+        F.col("n.id").alias("user_id"), F.coalesce(F.col("root"), F.col("n")).alias("root"))
+    comp = labelled.select("user_id", F.col("root.id").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("user_id", "component", "size")
 

@@ -107,3 +107,28 @@ def test_lag_quantiles_within_rank_bound(spark, data_dir):
             ranks = [i + 1 for i, v in enumerate(values) if v == row[col]]
             assert ranks, (lang, col)
             assert min(abs(rk - q * len(values)) for rk in ranks) <= max(0.01 * len(values), 1)
+
+
+def test_components_on_long_chains_and_random_graphs(spark):
+    import random
+
+    rng = random.Random(3)
+    chain = [(str(i), str(i + 1)) for i in range(1, 60)]
+    noise = [(str(rng.randint(100, 160)), str(rng.randint(100, 160))) for _ in range(80)]
+    pairs = chain + noise + [("999", "999")]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        parent[find(a)] = find(b)
+    groups = {}
+    for x in {x for p in pairs for x in p}:
+        groups.setdefault(find(x), []).append(x)
+    want = {x: (min(g, key=int), len(g)) for g in groups.values() for x in g}
+    got = {r["user_id"]: (r["component"], r["size"])
+           for r in mentions.connected_components(_edges(spark, pairs)).collect()}
+    assert got == want
