@@ -66,13 +66,12 @@ def hashtag_cooccurrence(timeline: DataFrame) -> DataFrame:
     """
     latest = latest_landing(timeline, "id", _tags_of().alias("raw_tags"))
     tag_sets = latest.select(F.array_sort(F.array_distinct(fold_tags("raw_tags"))).alias("tags"))
+    def with_each(a):
+        return F.transform("tags", lambda b: F.struct(a.alias("a"), b.alias("b")))
+
+    all_pairs = F.flatten(F.transform("tags", with_each))
     pairs = tag_sets.filter(F.size("tags") >= 2).select(
-        F.explode(
-            F.filter(
-                F.flatten(F.transform("tags", lambda a: F.transform("tags", lambda b: F.struct(a.alias("a"), b.alias("b"))))),
-                lambda p: p["a"] < p["b"],
-            )
-        ).alias("pair")
+        F.explode(F.filter(all_pairs, lambda p: p["a"] < p["b"])).alias("pair")
     )
     return pairs.groupBy(F.col("pair.a").alias("tag_a"), F.col("pair.b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("tweets")

@@ -113,6 +113,7 @@ AUTHOR_TOP_HASHTAGS_SQL = (
     f"WITH u AS (SELECT DISTINCT l.author_id, l.id, {fold('h.tag')} AS tag "
     f"FROM {LATEST} AS l, unnest(l.entities.hashtags) AS x(h)), "
     f"c AS (SELECT author_id, tag, count(*) AS tweets FROM u GROUP BY ALL), "
-    f"r AS (SELECT *, row_number() OVER (PARTITION BY author_id ORDER BY tweets DESC, tag ASC NULLS LAST) AS rk FROM c) "
+    f"r AS (SELECT *, row_number() OVER (PARTITION BY author_id "
+    f"ORDER BY tweets DESC, tag ASC NULLS LAST) AS rk FROM c) "
     f"SELECT author_id, CAST(rk AS INTEGER) AS rank, tag, tweets FROM r WHERE rk <= 3"
 )
