@@ -9,14 +9,34 @@ from plumage.plans.sql_parts import LATEST, fold, iso_ts, label, stamp_ts
 from plumage.sources.tables import timeline, timeline_with_row_key
 
 
+def merge_into_current(spark: SparkSession, state_root: str, increment: DataFrame) -> DataFrame:
+    """Merge one increment into the stored current-tweets state and return the current table.
+
+    The state is kept as versions ``version=N``; the newest is read and the
+    merge is written as the next version, so the version being read is never
+    overwritten and a crash leaves the previous version intact.
+    """
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+
+    try:
+        versions = spark.read.parquet(state_root)
+        newest = versions.agg(F.max("version")).first()[0]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        versions, newest = None, None
+    state = versions.filter(F.col("version") == newest).drop("version") if newest is not None else None
+    nxt = (newest or 0) + 1
+    latest.merge_increment(state, increment).write.mode("errorifexists").parquet(f"{state_root}/version={nxt}")
+    return latest.current_tweets(spark.read.parquet(f"{state_root}/version={nxt}"))
+
+
 def tweets_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored timeline, as one increment, into an empty current table."""
     from plumage.runtime import fresh_dir
 
-    work = fresh_dir(spark, "tweets-latest")
-    state = latest.merge_increment(None, timeline(spark, data_dir))
-    state.write.mode("errorifexists").parquet(f"{work}/state/version=1")
-    return latest.current_tweets(spark.read.parquet(f"{work}/state/version=1"))
+    return merge_into_current(spark, f"{fresh_dir(spark, 'tweets-latest')}/state", timeline(spark, data_dir))
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:

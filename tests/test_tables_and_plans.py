@@ -142,3 +142,15 @@ def test_write_modes_read_back_whole(spark, odd_dir, tmp_path):
     for mode, fmt, times in (("errorifexists", "json", 1), ("ignore", "json", 1), ("append", "parquet", 2)):
         back = Counter(tuple(r) for r in read_output(spark, f"{tmp_path}/{mode}", proj.schema, fmt).collect())
         assert back == Counter({k: v * times for k, v in want.items()})
+
+
+def test_stored_merges_with_replay(spark, tmp_path):
+    from plumage.plans.timeline_reports import merge_into_current
+
+    incs = [frame(spark, rows) for rows in increments()]
+    root = str(tmp_path / "state")
+    for inc in [incs[0], incs[1], incs[1], incs[2]]:
+        current = merge_into_current(spark, root, inc)
+    every = incs[0].unionByName(incs[1]).unionByName(incs[2])
+    assert sorted(current.collect(), key=str) == sorted(latest.tweets_latest(every).collect(), key=str)
+    assert (tmp_path / "state" / "version=4").exists() and (tmp_path / "state" / "version=1").exists()
