@@ -17,9 +17,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     that setting gets a fresh temporary folder; a cluster session must name
     a shared folder, since executors on other hosts write into it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
@@ -27,10 +25,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for its state"
         )
-    root = tempfile.mkdtemp(prefix="plumage-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # The setting cannot change in a running session; the context's folder can.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="plumage-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
