@@ -25,6 +25,7 @@ def test_projection_filters_and_stamps(spark):
 def test_account_file_and_folder_listing(spark, tmp_path):
     accounts = tmp_path / "accounts"
     accounts.mkdir()
+    # Made-up account ids, with the spacing and empty items stored lists can have.
     (accounts / "ids.txt").write_text("1, 2,,3 \n2,4,\n")
     assert sorted(r["user_id"] for r in read_account_file(spark, str(accounts)).collect()) == ["1", "2", "3", "4"]
     root = tmp_path / "landing"

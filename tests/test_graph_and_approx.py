@@ -12,6 +12,7 @@ def _edges(spark, pairs):
                                  "author_id string, mentioned_userid string, mentions long, tweets long")
 
 
+# Mention pairs made up for the test: a cycle, a tail, self-mentions and a reciprocal pair.
 PAIRS = [("1", "2"), ("2", "3"), ("3", "1"), ("4", "1"), ("5", "5"), ("6", "7"), ("7", "6"), ("8", "2"),
          ("2", "9"), ("10", "10"), ("11", "12")]
 

@@ -15,6 +15,7 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, "line_id bigint, source_path string, line string")
 
 
+# Raw lines of two loads, made up for the test: drifting fields, a truncated and a blank line.
 LOADS = [
     (1, "prod/timeline/2024/3/1/0/10/a.json", '{"id":"1","text":"a","lang":"en","author_id":"9","created_at":"x","ingested_at_int":1,"entities":{"urls":[{"status":200}]}}'),
     (2, "prod/timeline/2024/3/2/0/10/b.json", '{"id":"2","text":"b","author_id":"9","created_at":"x","ingested_at_int":2,"edit_history_tweet_ids":["2"],"possibly_sensitive":false,"entities":{"urls":[{"status":"200","images":[{"width":1.5}]}]}}'),

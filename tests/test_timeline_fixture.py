@@ -1,4 +1,4 @@
-"""A small hand-written landing: six tweets and one broken line."""
+"""A small hand-written landing: six tweets and one broken line, all made up for the test."""
 
 import json
 
