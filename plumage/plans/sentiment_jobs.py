@@ -71,7 +71,11 @@ def sentiment_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the hosted labels (held-out ids excluded), report accuracy, predict every tweet."""
+    """Train on the hosted labels (held-out ids excluded), report accuracy, predict every tweet.
+
+    The held-out accuracy is logged and kept in the session view
+    ``sentiment_model_evaluation``.
+    """
     import logging
 
     from plumage.operators import sentiment_model as sm
@@ -81,6 +85,10 @@ def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     logging.getLogger("plumage.sentiment_model").warning(
         "held-out accuracy %.4f over %d tweets", trained.held_out_accuracy or float("nan"), trained.held_out_rows
     )
+    # The evaluation is also kept as a session view for SQL users.
+    spark.createDataFrame(
+        [(trained.held_out_accuracy, trained.held_out_rows)], "held_out_accuracy double, held_out_tweets bigint"
+    ).createOrReplaceTempView("sentiment_model_evaluation")
     return sm.predict(trained, tl)
 
 

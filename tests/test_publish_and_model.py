@@ -41,3 +41,12 @@ def test_publish_moves_to_a_new_root(spark, tmp_path):
         counts.append({r["table_name"]: r["row_count"] for r in publish_tables(spark, out, "moved").collect()})
     assert counts[0]["moved_tweets_sent"] == len(incs[0])
     assert counts[1]["moved_tweets_sent"] == len(incs[1])
+
+
+def test_model_job_reports_evaluation(spark, data_dir):
+    from plumage.plans.sentiment_jobs import sentiment_model
+
+    preds = sentiment_model(spark, data_dir)
+    row = spark.table("sentiment_model_evaluation").first()
+    assert row["held_out_tweets"] > 0 and row["held_out_accuracy"] >= 0.7
+    assert preds.count() > 0
