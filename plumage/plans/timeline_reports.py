@@ -297,3 +297,14 @@ HASHTAG_LANGUAGE_MIX_SQL = (
     f"list_distinct(list_transform(entities.hashtags, lambda h: {fold('h.tag')})) AS tags FROM {LATEST}) AS l, "
     f"unnest(l.tags) AS x(t) GROUP BY ALL"
 )
+
+MENTION_COMPONENTS_SQL = (
+    f"WITH RECURSIVE edges AS ({MENTION_EDGES_SQL}), "
+    "links AS (SELECT author_id AS s, mentioned_userid AS d FROM edges WHERE author_id <> mentioned_userid "
+    "UNION SELECT mentioned_userid, author_id FROM edges WHERE author_id <> mentioned_userid), "
+    "nodes AS (SELECT author_id AS node FROM edges UNION SELECT mentioned_userid FROM edges), "
+    "reach(node, label) AS (SELECT node, node FROM nodes UNION "
+    "SELECT links.d, reach.label FROM reach JOIN links ON reach.node = links.s), "
+    "comp AS (SELECT node, arg_min(label, TRY_CAST(label AS HUGEINT)) AS component FROM reach GROUP BY node) "
+    "SELECT node AS user_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp"
+)
