@@ -117,3 +117,8 @@ AUTHOR_TOP_HASHTAGS_SQL = (
     f"ORDER BY tweets DESC, tag ASC NULLS LAST) AS rk FROM c) "
     f"SELECT author_id, CAST(rk AS INTEGER) AS rank, tag, tweets FROM r WHERE rk <= 3"
 )
+
+APPROX_TOP_HASHTAGS_SQL = (
+    f"SELECT {fold('h.tag')} AS tag, count(*) AS occurrences FROM timeline AS t, unnest(t.entities.hashtags) AS u(h) "
+    "GROUP BY 1 ORDER BY occurrences DESC, tag ASC LIMIT 20"
+)

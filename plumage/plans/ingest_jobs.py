@@ -367,3 +367,15 @@ LAND_TIMELINES_SQL = (
     f"AS ingested_at_int, 'prod/timeline/' || year(run_time) || '/' || month(run_time) || '/' || day(run_time) "
     f"|| '/' || hour(run_time) || '/' || minute(run_time) AS folder FROM r"
 )
+
+_OBJECT_LINE = "(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)"
+
+RAW_SCAN_QUARANTINE_SQL = (
+    f"SELECT line_id, source_path, NOT {_OBJECT_LINE} AS corrupt, "
+    f"CASE WHEN {_OBJECT_LINE} THEN json_extract_string(line, '$.id') END AS id, "
+    f"CASE WHEN {_OBJECT_LINE} THEN json_extract_string(line, '$.author_id') END AS author_id, "
+    f"CASE WHEN {_OBJECT_LINE} THEN json_extract_string(line, '$.lang') END AS lang, "
+    f"CASE WHEN {_OBJECT_LINE} AND json_type(line, '$.ingested_at_int') IN ('BIGINT', 'UBIGINT') "
+    "THEN CAST(json_extract(line, '$.ingested_at_int') AS BIGINT) END AS ingested_at_int "
+    "FROM landed_lines WHERE line IS NOT NULL AND regexp_replace(line, '^\\s+|\\s+$', '', 'g') <> ''"
+)

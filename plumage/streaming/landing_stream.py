@@ -203,7 +203,7 @@ def _hour_tag_groups(stream: DataFrame) -> DataFrame:
         F.col("window_start").isNotNull() & F.col("tags").isNotNull(),
         F.transform(uniq, lambda t: F.struct(
             F.col("window_start").alias("window_start"), t.alias("tag"),
-            F.size(F.filter("tags", lambda x: x == t)).cast("long").alias("n"),
+            F.size(F.filter("tags", lambda x: x.eqNullSafe(t))).cast("long").alias("n"),
         )),
     ).otherwise(F.array().cast("array<struct<window_start:timestamp,tag:string,n:bigint>>"))
     return rows.select("id", "ingested_at_int", groups.alias("groups"))
