@@ -155,3 +155,13 @@ def test_stored_merges_with_replay(spark, tmp_path):
     every = incs[0].unionByName(incs[1]).unionByName(incs[2])
     assert sorted(current.collect(), key=str) == sorted(latest.tweets_latest(every).collect(), key=str)
     assert (tmp_path / "state" / "version=4").exists() and (tmp_path / "state" / "version=1").exists()
+
+
+def test_run_folder_is_never_overwritten(spark, tmp_path, data_dir):
+    tl = timeline_with_row_key(spark, data_dir)
+    tags = entities.extract("hashtags", tl)
+    path = processing.write_table_for_run(tags, str(tmp_path), "prod", "hashtags", "20240401031000")
+    assert path.endswith("prod/tweet_entities/hashtags/run_id=20240401031000")
+    with pytest.raises(Exception):
+        processing.write_table_for_run(tags, str(tmp_path), "prod", "hashtags", "20240401031000")
+    assert read_output(spark, path, processing.OUTPUT_SCHEMAS["hashtags"]).count() == tags.count()
