@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,12 +208,21 @@ def land_timelines_run(spark: SparkSession, api_pages: DataFrame, bookmarks: Dat
             "line", digits(10**10, "year"), digits(10**8, "month"), digits(10**6, "day"),
             digits(10**4, "hour"), digits(100, "minute"),
         )
-        out.write.mode("append").partitionBy("year", "month", "day", "hour", "minute").text(
-            landing_root(root, env)
-        )
-        ingest.unusable_pages(pages).write.mode("errorifexists").parquet(
-            f"{root.rstrip('/')}/{env}/quarantine/pages/run_id={run_id}"
-        )
+        def land():
+            out.write.mode("append").partitionBy("year", "month", "day", "hour", "minute").text(
+                landing_root(root, env)
+            )
+
+        def quarantine():
+            ingest.unusable_pages(pages).write.mode("errorifexists").parquet(
+                f"{root.rstrip('/')}/{env}/quarantine/pages/run_id={run_id}"
+            )
+
+        # Landing and quarantine are independent; cursors move only after both succeeded.
+        run = inheritable_thread_target(spark)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for fut in [pool.submit(run(land)), pool.submit(run(quarantine))]:
+                fut.result()
         write_cursor_snapshot(ingest.advance_cursors(pages, bookmarks), root, env, run_id)
     finally:
         pages.unpersist()
