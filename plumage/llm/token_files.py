@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from plumage.llm.elias_fano import EliasFano, encode
 from plumage.llm.files import file_system, new_folder
+from plumage.llm.workers import kept
 from plumage.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -111,7 +112,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        words = kept(("word ids", tokenizer_path), lambda: WordIds(tokenizer_path))
         end = np.array([end_id], f"<u{words.width}").tobytes()
         shard, out, sizes, names, nameless = TaskContext.get().partitionId(), None, [], [], 0
         for batch in batches:
