@@ -70,10 +70,10 @@ def term_weights(documents: DataFrame) -> np.ndarray:
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(found[used])], ["term", "n"])
 
-    counts = np.zeros(TERMS + 1)
     texts = documents.select(F.col("text").cast("binary"))
-    for row in texts.mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        counts[row.term] = row.n
+    sums = texts.mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(TERMS + 1)
+    counts[sums["term"].to_numpy(np.int64)] = sums["n"]
     return np.log((counts[TERMS] + 1) / (counts[:TERMS] + 1)).astype(np.float32)
 
 
@@ -89,38 +89,53 @@ def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIM
 
     Starts from random directions; each round multiplies them by the passages'
     matrix and its transpose.  Tasks sum over their passages and Spark over
-    the tasks, so only a table of terms by directions reaches the driver.
+    the tasks, so only rows for the passages' own terms reach the driver.
     """
     context = passages.sparkSession.sparkContext
     width = dimensions + OVERSAMPLED
+    columns = [f"d{i}" for i in range(width)]
 
-    def product(basis: np.ndarray) -> np.ndarray:
-        sent = context.broadcast((basis, weights))
+    def product(terms: np.ndarray | None, basis: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        sent = context.broadcast((terms, basis, weights))
 
         def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (directions, idf), total = sent.value, np.zeros((TERMS, width), np.float32)
+            known, rows, idf = sent.value
+            if known is None:
+                directions = np.random.default_rng(SEED).standard_normal((TERMS, width), np.float32)
+            else:
+                directions = np.zeros((TERMS, width), np.float32)
+                directions[known] = rows
+            total = np.zeros((TERMS, width), np.float32)
             for batch in batches:
                 for text in batch.column("text").to_pylist():
-                    terms, values = _vector(text, idf)
-                    total[terms] += np.outer(values, values @ directions[terms])
+                    found, values = _vector(text, idf)
+                    total[found] += np.outer(values, values @ directions[found])
             used = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), *map(pa.array, total[used].T.copy())],
-                ["term", *(f"d{i}" for i in range(width))])
+                [pa.array(used, pa.int32()), *map(pa.array, total[used].T.copy())], ["term", *columns])
 
-        columns = [f"d{i}" for i in range(width)]
         parts = passages.select(F.col("text").cast("binary")).mapInArrow(
             multiply, "term int, " + ", ".join(f"{c} float" for c in columns))
-        found = parts.groupBy("term").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-        result = np.zeros((TERMS, width))
-        result[found["term"].to_numpy()] = found[columns].to_numpy()
-        return result
-
-    basis = np.random.default_rng(SEED).standard_normal((TERMS, width))
+        sums = parts.groupBy("term").agg(*(F.sum(c).alias(c) for c in columns)).orderBy("term").toPandas()
+        sent.destroy()
+        return sums["term"].to_numpy(np.int64), sums[columns].to_numpy(np.float64)
+
+    space = np.zeros((TERMS, dimensions), np.float32)
+    terms, image = product(None, None)
+    if not len(terms):
+        return space
     for _ in range(ROUNDS):
-        basis = np.linalg.qr(product(basis.astype(np.float32)))[0]
-    values, turns = np.linalg.eigh(basis.T @ product(basis.astype(np.float32)))
-    return (basis @ turns[:, np.argsort(-values)[:dimensions]]).astype(np.float32)
+        basis = np.zeros((len(terms), width))
+        directions = np.linalg.qr(image)[0]  # fewer than asked for if the passages have fewer terms
+        basis[:, :directions.shape[1]] = directions
+        # Terms whose sums cancel out leave the image; their part of the basis is nought from then on.
+        found, part = product(terms, basis.astype(np.float32))
+        image = np.zeros((len(terms), width))
+        image[np.searchsorted(terms, found)] = part
+    values, turns = np.linalg.eigh(basis.T @ image)
+    leading = basis @ turns[:, np.argsort(-values)[:dimensions]]
+    space[terms, :leading.shape[1]] = leading
+    return space
 
 
 def _matches(documents: DataFrame, items: list, weights: np.ndarray, space: np.ndarray) -> DataFrame:

@@ -129,10 +129,11 @@ def links(nodes: DataFrame, radius: int = RADIUS) -> DataFrame:
             return column.offsets.to_numpy(), column.values.to_numpy()
 
         for batch in batches:
-            (at, pa_), (_, na), (bt, pb), (_, nb) = map(lists, batch.columns)
+            (at, prints_a), (_, na), (bt, prints_b), (_, nb) = map(lists, batch.columns)
+            prints_a, prints_b = prints_a.view(np.uint64), prints_b.view(np.uint64)  # numpy counts bits of absolute values
             found: list[tuple[int, int]] = []
             for i in range(batch.num_rows):
-                a, b = pa_[at[i]:at[i + 1]], pb[bt[i]:bt[i + 1]]
+                a, b = prints_a[at[i]:at[i + 1]], prints_b[bt[i]:bt[i + 1]]
                 for low in range(0, len(a), 256):  # keeps the matrix of differences near 8 MB
                     x, y = np.nonzero(np.bitwise_count(a[low:low + 256, None] ^ b) <= radius)
                     if len(x):
