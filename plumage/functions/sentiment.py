@@ -15,7 +15,6 @@ function ``get_sentiment`` and the batched Python scorer agree by design.
 
 from __future__ import annotations
 
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,16 +98,20 @@ def hit_counts(text="text", lang="lang", languages=SUPPORTED_LANGUAGES) -> Colum
 def sentiment_scores(text="text", lang="lang", languages=SUPPORTED_LANGUAGES) -> Column:
     """Struct of the four scores; null for unsupported languages or null text."""
     languages = _check_languages(languages)
-    hits = hit_counts(text, lang, languages)
-    p, n = hits["p"], hits["n"]
-    m = F.least(p, n)
-    d = F.greatest(p + n, F.lit(1)).cast("double")
-    scores = F.struct(
-        ((p - m) / d).alias("positive"),
-        ((n - m) / d).alias("negative"),
-        F.when(p + n == 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("neutral"),
-        ((2 * m) / d).alias("mixed"),
-    )
+
+    def of(hits: Column) -> Column:
+        p, n = hits["p"], hits["n"]
+        m = F.least(p, n)
+        d = F.greatest(p + n, F.lit(1)).cast("double")
+        return F.struct(
+            ((p - m) / d).alias("positive"),
+            ((n - m) / d).alias("negative"),
+            F.when(p + n == 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("neutral"),
+            ((2 * m) / d).alias("mixed"),
+        )
+
+    # Through a one-element array the words are counted once, not once for each score.
+    scores = F.transform(F.array(hit_counts(text, lang, languages)), of)[0]
     lg, t = F.col(lang), F.col(text)
     return F.when(lg.isin(*languages) & t.isNotNull(), scores)
 
@@ -129,9 +132,6 @@ def register_sql_function(spark: SparkSession, name: str = SQL_FUNCTION_NAME,
 
 # ----- the same scorer for Python callers (plug-in interface) -----
 
-_LETTERS = regex.compile(r"\p{L}+")
-
-
 def python_label(text, lang, languages=SUPPORTED_LANGUAGES):
     """The same label computed in plain Python, for plug-in use and tests."""
     if lang is None or lang not in languages:
@@ -139,7 +139,7 @@ def python_label(text, lang, languages=SUPPORTED_LANGUAGES):
     if text is None:
         return None
     pos, neg = LEXICON[lang]
-    tokens = _LETTERS.findall(text.lower())
+    tokens = "".join(c if c.isalpha() else " " for c in text.lower()).split(" ")
     p = sum(1 for t in tokens if t == pos)
     n = sum(1 for t in tokens if t == neg)
     return label_from_hits(p, n)

@@ -152,28 +152,27 @@ def hashtag_sentiment_leaderboard(timeline: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_authors_per_tag(timeline: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact occurrences and HyperLogLog++ distinct authors per folded tag, all rows."""
-    pairs = timeline.select("author_id", F.explode(_tags_of()).alias("raw")).groupBy("raw", "author_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    folded = pairs.select("author_id", "n", fold_tag("raw").alias("tag"))
-    return folded.groupBy("tag").agg(
+def approx_distinct_authors_per_tag(timeline: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Exact occurrences and a HyperLogLog estimate of distinct authors per folded tag, all rows.
+
+    A sketch is built per raw spelling, which starts small and grows with its
+    authors; sketches of one folded tag are then united.
+    """
+    raw = timeline.select("author_id", F.explode(_tags_of()).alias("raw")).groupBy("raw").agg(
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("author_id", log_registers).alias("sketch"))
+    return raw.select("n", "sketch", fold_tag("raw").alias("tag")).groupBy("tag").agg(
         F.sum("n").cast("long").alias("occurrences"),
-        F.approx_count_distinct("author_id", rsd).alias("authors"),
-    )
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"))
 
 
-def top_hashtags(timeline: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` most used folded tags over every row.
+def top_hashtags(timeline: DataFrame, n: int = 20, spellings: int = 10_000, tracked: int = 100_000) -> DataFrame:
+    """The ``n`` most used folded tags over every row, with estimated uses.
 
-    Uses are counted per raw spelling with a partial aggregation (bounded by
-    the distinct tags a task sees, spilled when large), folded, summed per
-    folded tag, and the top ``n`` are taken per partition and merged, so no
-    task holds more than ``n`` finished rows.
+    One pass keeps a sketch of the most used raw spellings; ``tracked`` bounds
+    its memory and so its error.  Only the spellings it names are folded and summed.
     """
-    raw = timeline.select(F.explode(_tags_of()).alias("raw")).groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
-    counts = raw.select("n", fold_tag("raw").alias("tag")).groupBy("tag").agg(
-        F.sum("n").cast("long").alias("occurrences")
-    )
-    return counts.orderBy(F.col("occurrences").desc(), F.col("tag")).limit(n)
+    top = timeline.select(F.explode(_tags_of()).alias("raw")).filter(F.col("raw").isNotNull()).agg(
+        F.expr(f"approx_top_k(raw, {spellings}, {tracked})").alias("top"))
+    uses = top.select(F.explode("top").alias("t")).select(F.col("t.count").alias("n"), fold_tag("t.item").alias("tag"))
+    return uses.groupBy("tag").agg(F.sum("n").cast("long").alias("occurrences")).orderBy(
+        F.col("occurrences").desc(), F.col("tag")).limit(n)

@@ -63,8 +63,7 @@ LANDING_STATE_COLUMNS = ("id", "ingested_at_int", "rows", "author_id", "text", "
 def landing_state(increment: DataFrame) -> DataFrame:
     """An increment reduced to one row per (id, landing stamp) with its row count.
 
-    Rows equal in id and stamp are copies of one landed line, and one stamp
-    belongs to one landing run, so this grain makes merges idempotent.
+    Rows equal in id and stamp are copies of one landed line.
     """
     return increment.groupBy("id", "ingested_at_int").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -75,23 +74,8 @@ def landing_state(increment: DataFrame) -> DataFrame:
     ).select(*LANDING_STATE_COLUMNS)
 
 
-def merge_increment(state: DataFrame | None, increment: DataFrame) -> DataFrame:
-    """Merge an increment into the per-(id, stamp) state; replaying an increment changes nothing."""
-    inc = landing_state(increment)
-    if state is None:
-        return inc
-    both = state.select(*LANDING_STATE_COLUMNS).unionByName(inc)
-    return both.groupBy("id", "ingested_at_int").agg(
-        F.max("rows").alias("rows"),
-        F.first("author_id").alias("author_id"),
-        F.first("text").alias("text"),
-        F.first("lang").alias("lang"),
-        F.first("created_at").alias("created_at"),
-    ).select(*LANDING_STATE_COLUMNS)
-
-
 def current_tweets(state: DataFrame) -> DataFrame:
-    """The current table from the merge state: latest landing per id, landings, first stamp."""
+    """The current table from the states of all increments: latest landing per id, landings, first stamp."""
     return (
         state.groupBy("id")
         .agg(

@@ -4,8 +4,8 @@ Edges come from each tweet's latest landing.  Iterative algorithms
 (connected components by large-star/small-star rounds, PageRank by power
 iteration) run as DataFrame joins and aggregations;
 each step is written as a reliable checkpoint, so plans and lineage stay
-short and a lost executor costs at most the current step.  The per-node table is broadcast
-only when its row count, measured once, is under a fixed bound.
+short and a lost executor costs at most the current step.  Spark removes
+superseded checkpoints when spark.cleaner.referenceTracking.cleanCheckpoints is set.
 """
 
 from __future__ import annotations
@@ -13,13 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumage.operators.components import component_roots
 from plumage.operators.latest import latest_landing
 from plumage.runtime import ensure_checkpoint_dir
 
-# Nodes per broadcast rank table: ~40 bytes a row keeps it under ~80 MB.
-BROADCAST_NODE_LIMIT = 2_000_000
-
-
 def _materialize(df: DataFrame) -> DataFrame:
     """Write one iteration's table as a reliable checkpoint.
 
@@ -82,39 +79,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODE_LIMIT else df
-
-
-def _star_step(edges: DataFrame, large: bool) -> DataFrame:
-    """One large-star or small-star step over symmetric edges ``(u, v)`` of node keys.
-
-    Large star links every larger neighbour of u to the smallest key around u;
-    small star links u and its smaller neighbours to the smallest of them.  The
-    per-node minimum is a partial aggregation joined back, so a node with a
-    huge neighbourhood is never gathered into one task.
-    """
-    near = edges if large else edges.filter(F.col("v") < F.col("u"))
-    mins = near.groupBy("u").agg(F.min("v").alias("m"))
-    if large:
-        linked = edges.filter(F.col("v") > F.col("u")).join(mins, "u").select(
-            F.col("v").alias("a"), F.least("u", "m").alias("b"))
-    else:
-        picked = near.join(mins, "u").select("u", "v", F.least("u", "m").alias("m"))
-        linked = picked.select(F.col("v").alias("a"), F.col("m").alias("b")).union(
-            picked.select(F.col("u").alias("a"), F.col("m").alias("b")))
-    both = linked.union(linked.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.filter(F.col("a") != F.col("b")).select(F.col("a").alias("u"), F.col("b").alias("v")).distinct()
-
-
-def _edge_stats(edges: DataFrame) -> tuple:
-    """Size and order-free checksum of an edge set, in one pass."""
-    h = F.xxhash64("u.num", "u.id", "v.num", "v.id").cast("decimal(38,0)")
-    row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
-    return row["n"], row["h"]
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Undirected components by alternating large-star and small-star steps.
 
     Each node is keyed by (id as a number, id), so the component label is the
@@ -132,18 +97,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     nodes = _nodes(edges).select(key("user_id").alias("n")).checkpoint()
     pairs = edges.select(key("author_id").alias("u"), key("mentioned_userid").alias("v")).filter(
         F.col("u") != F.col("v"))
-    current = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
-    seen = _edge_stats(current)
-    for _ in range(max_rounds):
-        nxt = _star_step(_star_step(current, large=True), large=False).checkpoint()
-        stats = _edge_stats(nxt)
-        # Equal size and hash sum almost surely mean an unchanged edge set; confirm exactly.
-        same = stats == seen and nxt.exceptAll(current).limit(1).count() == 0
-        current, seen = nxt, stats
-        if same:
-            break
-    roots = current.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least("u", "m").alias("root"))
+    roots = component_roots(pairs)
     labelled = nodes.join(roots, nodes["n"] == roots["u"], "left").select(
         F.col("n.id").alias("user_id"), F.coalesce(F.col("root"), F.col("n")).alias("root"))
     comp = labelled.select("user_id", F.col("root.id").alias("component"))
@@ -151,8 +105,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return comp.join(sizes, "component").select("user_id", "component", "size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """PageRank of the unweighted directed graph of distinct ``author -> mentioned`` pairs.
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) / outdeg(u) over edges u -> v
@@ -180,8 +133,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         return flagged.select("user_id", F.lit(0.0).alias("rank"))
     ranks = flagged.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        current = _maybe_broadcast(ranks.select("user_id", "rank"), n)
+    while True:  # each round shrinks the error by the damping factor, so this ends
+        current = ranks.select("user_id", "rank")
         contrib = (
             links.join(current, links["src"] == current["user_id"])
             .groupBy("dst")

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from plumage.schema import PARTITION_COLUMNS, TIMELINE, ddl
 from plumage.runtime import ensure_checkpoint_dir
 from plumage.sources.raw import folder_of
-from plumage.sources.tables import spread
 
 MAX_LEVELS = 8
 
@@ -52,14 +51,16 @@ def json_leaves(lines: DataFrame, line_col: str = "line", keys=(), levels: int =
     """``keys..., path, kind`` for every scalar value of every JSON-object line.
 
     ``kind`` is ``int``, ``frac``, ``bool``, ``string``, or null for JSON null.
-    Lines that are blank or not one complete JSON object are skipped.  Values
+    An empty object gives one row with a null path.  Lines that are blank or
+    not one complete JSON object are skipped.  Values
     nested deeper than ``levels`` come out with kind ``container``.
     """
-    v = F.try_parse_json(F.col(line_col))
-    top = spread(lines).select(*keys, v.alias("v")).select(
+    # A VARIANT keeps 1.0 as 1; with another fraction the number still shows that it was written with one.
+    v = F.try_parse_json(F.regexp_replace(line_col, r"([:\[,]\s*-?\d+)\.0+(?=\s*[,}\]])", "$1.5"))
+    top = lines.select(*keys, v.alias("v")).select(
         *keys, F.expr("try_variant_get(v, '$', 'map<string,variant>')").alias("obj")
     ).filter(F.col("obj").isNotNull())
-    nodes = top.select(*keys, F.explode("obj").alias("path", "val")).withColumn("leaf", F.lit(False))
+    nodes = top.select(*keys, F.explode_outer("obj").alias("path", "val")).withColumn("leaf", F.lit(False))
     for _ in range(levels):
         nodes = _step(nodes)
     nested = F.expr(
@@ -102,7 +103,7 @@ def leaf_types(lines: DataFrame, line_col: str = "line", keys=()) -> DataFrame:
 
 def landed_schema(landed_lines: DataFrame) -> DataFrame:
     """Every leaf field path across all landed lines, with one type."""
-    return leaf_types(landed_lines)
+    return leaf_types(landed_lines).filter(F.col("path").isNotNull())
 
 
 # ----- expected schema and drift -----
@@ -145,7 +146,7 @@ def schema_drift(landed_lines: DataFrame, expected: list[tuple[str, str]] | None
     lines = landed_lines.select(folder_of(F.col("source_path")).alias("load"), "line")
     found = leaf_types(lines, keys=["load"])
     # The expected schema is a fixed handful of rows: broadcasting it is bounded.
-    compared = found.join(F.broadcast(exp), "path", "left")
+    compared = found.filter(F.col("path").isNotNull()).join(F.broadcast(exp), "path", "left")
     changes = compared.select(
         "load", "path",
         F.when(F.col("expected_type").isNull(), "added")
@@ -167,13 +168,14 @@ _DDL = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanTy
 
 
 def schema_from_paths(paths: list[tuple[str, str]]) -> T.StructType:
-    """Rebuild a nested schema from leaf paths; a node seen both as leaf and container is a string."""
+    """Rebuild a nested schema from leaf paths; a node seen in more than one form is a string."""
     tree: dict = {}
 
     def insert(node, tokens, dtype):
         head, rest = tokens[0], tokens[1:]
         name, arrays = head.rstrip("[]"), (len(head) - len(head.rstrip("[]"))) // 2
-        slot = node.setdefault(name, {"arrays": arrays, "leaf": None, "children": {}})
+        slot = node.setdefault(name, {"arrays": arrays, "leaf": None, "children": {}, "mixed": False})
+        slot["mixed"] |= slot["arrays"] != arrays
         if not rest:
             slot["leaf"] = dtype if slot["leaf"] in (None, dtype) else "string"
         else:
@@ -186,6 +188,9 @@ def schema_from_paths(paths: list[tuple[str, str]]) -> T.StructType:
         fields = []
         for name in sorted(node):
             slot = node[name]
+            if slot["mixed"]:
+                fields.append(T.StructField(name, T.StringType(), True))
+                continue
             if slot["children"] and slot["leaf"] is None:
                 dtype = build(slot["children"])
             elif slot["children"]:

@@ -1,9 +1,8 @@
 """A text classifier trained on the hosted scorer's labels.
 
-Features are letter tokens of the tweet text plus a language token.  Tokens
-seen in fewer than three tweets are dropped, a chi-squared test keeps the
-tokens most tied to the labels, and a multinomial logistic regression
-learns the four labels.  Training, scoring and evaluation are Spark ML
+Features are hashed letter tokens of the tweet text plus a language token.  A
+chi-squared test keeps all that are tied to the labels, at a fixed share of
+false finds, and a multinomial logistic regression learns the four labels.  Training, scoring and evaluation are Spark ML
 stages, so they scale with the data.  Tweets whose id ends in 3 or 7 are
 held out from training and used to measure accuracy.
 """
@@ -15,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    CountVectorizer,
+    HashingTF,
     IndexToString,
     RegexTokenizer,
     StringIndexer,
@@ -28,6 +27,7 @@ from plumage.functions.sentiment import SUPPORTED_LANGUAGES
 from plumage.operators.latest import latest_landing
 from plumage.operators.sentiment import latest_service_labels
 
+HASHED_TOKENS = 2**14
 HELD_OUT_DIGITS = ("3", "7")
 
 
@@ -44,14 +44,14 @@ def _features(df: DataFrame) -> DataFrame:
                                          F.coalesce("text", F.lit(""))))
 
 
-def _pipeline(top_features: int = 60, reg: float = 0.01) -> Pipeline:
+def _pipeline(false_share: float = 0.01, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="doc", outputCol="tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="counts", binary=True, minDF=3.0),
+        HashingTF(inputCol="tokens", outputCol="counts", binary=True, numFeatures=HASHED_TOKENS),
         UnivariateFeatureSelector(featuresCol="counts", outputCol="features", labelCol="label",
-                                  selectionMode="numTopFeatures").setFeatureType("categorical")
-        .setLabelType("categorical").setSelectionThreshold(top_features),
+                                  selectionMode="fdr").setFeatureType("categorical")
+        .setLabelType("categorical").setSelectionThreshold(false_share),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg,
                            elasticNetParam=0.0, family="multinomial"),
     ])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -21,10 +22,15 @@ from plumage.plans.sql_parts import (
     iso_ts,
     trimmed,
 )
+from plumage.functions.times import iso_utc_text
+from plumage.runtime import complete_folders, fresh_dir
+from plumage.schema import LANDED_TWEET, PARTITION_COLUMNS
 from plumage.sources.pages import parse_pages
 from plumage.sources.raw import folder_of, path_parts
 from plumage.sources.tables import read_table, timeline
 
+LANDED_RESULT = ("id string, author_id string, text string, lang string, created_at string, ingested_at_int bigint, "
+                 "folder string")
 DEFAULT_START = dt.datetime(2024, 3, 31, 0, 0, 0)
 
 
@@ -138,46 +144,60 @@ def schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----- jobs that write -----
 
-def _read_if_present(spark: SparkSession, reader, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return reader(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
 def landing_root(root: str, env: str) -> str:
     return f"{root.rstrip('/')}/{env}/timeline"
 
 
-def read_landed(spark: SparkSession, root: str, env: str = "prod") -> DataFrame | None:
-    """Tweets landed so far under ``root`` (key=value run folders), or None if nothing yet."""
-    from plumage.schema import LANDED_TWEET
-
-    return _read_if_present(spark, lambda p: spark.read.schema(LANDED_TWEET).json(p), landing_root(root, env))
-
-
 def cursor_root(root: str, env: str) -> str:
     return f"{root.rstrip('/')}/{env}/meta/cursors"
 
 
 def write_cursor_snapshot(cursors: DataFrame, root: str, env: str, run_id: str) -> str:
-    """Write cursors as a new snapshot folder; the snapshot being read is never touched."""
+    """Write cursors as the snapshot of a run; a repeated run replaces its own."""
     path = f"{cursor_root(root, env)}/snapshot={run_id}"
-    cursors.write.mode("errorifexists").parquet(path)
+    cursors.withColumn("written_at", F.current_timestamp()).write.mode("overwrite").parquet(path)
     return path
 
 
 def read_latest_cursors(spark: SparkSession, root: str, env: str = "prod") -> DataFrame | None:
     """The newest complete cursor snapshot, or None when there is none."""
-    snaps = _read_if_present(spark, lambda p: spark.read.parquet(p), cursor_root(root, env))
-    if snaps is None:
-        return None
-    newest = snaps.agg(F.max("snapshot")).first()[0]
-    return snaps.filter(F.col("snapshot") == newest).drop("snapshot")
+    snapshots = complete_folders(spark, cursor_root(root, env))
+    return spark.read.parquet(snapshots[-1]) if snapshots else None
+
+
+def stored_cursors(bookmarks: DataFrame, snapshot: DataFrame | None) -> DataFrame:
+    """All cursors written so far, those of the newest snapshot included, in the layout of ``bookmarks``."""
+    known = bookmarks.select("user_id", "bookmark", "written_at")
+    if snapshot is None:
+        return known
+    return known.unionByName(snapshot.filter(F.col("cursor_ts").isNotNull()).select(
+        "user_id", iso_utc_text("cursor_ts").alias("bookmark"), "written_at"))
+
+
+def _publish_landing(spark: SparkSession, root: str, env: str, staged: str) -> list[str]:
+    """List the ids of a staged run, then move its files into the folders they belong to.
+
+    Moving a file is one step and each file is moved once, so after a crash the
+    next run goes on where this one stopped.
+    """
+    run, option = staged.rpartition("/")[2], "recursiveFileLookup"
+    ids = f"{root}/{env}/meta/landed_ids"
+    if not any(f.endswith(f"/{run}") for f in complete_folders(spark, ids)):
+        spark.read.schema("id string").option(option, "true").json(staged).write.mode("overwrite").parquet(f"{ids}/{run}")
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    system = path_of(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, moved = system.listFiles(path_of(staged), True), []
+    while files.hasNext():
+        file = files.next().getPath()
+        if file.getName().startswith("part-"):
+            levels = [part.partition("=")[2] for part in file.getParent().toString().split("/")[-5:]]
+            folder = path_of("/".join([landing_root(root, env), *levels]))
+            target = path_of(folder, f"timeline_{run.partition('=')[2]}_{file.getName()[5:]}")
+            system.mkdirs(folder)
+            if not system.rename(file, target):
+                raise OSError(f"could not move {file} to {target}")
+            moved.append(target.toString())
+    return moved
 
 
 def land_timelines_run(spark: SparkSession, api_pages: DataFrame, bookmarks: DataFrame, root: str,
@@ -185,59 +205,56 @@ def land_timelines_run(spark: SparkSession, api_pages: DataFrame, bookmarks: Dat
                        page_size: int = 100, run_id: str | None = None) -> DataFrame:
     """Land the tweets of successful fetches once, quarantine bad pages, then advance cursors.
 
-    Order matters for recovery: tweets are landed first (one atomic write),
-    cursors are written afterwards as a new snapshot.  A crash in between
-    re-derives the same tweets on the next run, and the anti-join against
-    what is already landed keeps them from landing twice.
+    Returns the tweets that this run has landed.  A run first finishes what an
+    interrupted one left staged.  New lines are staged in one atomic write and
+    moved into their folders; the ids landed are kept in a small table, so
+    earlier lines are never read again.  Cursors start from the newest snapshot
+    and move last.  A run can be repeated after a crash at any step.
     """
     ingest.check_page_size(page_size)
     if env is None or default_start is None:
         raise ValueError("env and default start are required")
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
+    if not api_pages.filter("user_id IS NULL OR start_time IS NULL").isEmpty():
+        raise ValueError("an account id and a start time are required")
+    run_id, root = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f"), root.rstrip("/")
+    staging = f"{root}/{env}/meta/staged"
+    for left in complete_folders(spark, staging):
+        _publish_landing(spark, root, env, left)
     pages = parse_pages(api_pages).persist()
     try:
-        landed_before = read_landed(spark, root, env)
-        todo = ingest.landed_tweets(pages, env, landed_before)
-        stamp = F.col("ingested_at_int")
-
-        def digits(scale: int, name: str):
-            return (F.floor(stamp / scale) % (10_000 if name == "year" else 100)).cast("int").alias(name)
-
-        # Run folders come from the landing stamp (UTC), never from the clock.
-        out = todo.select(
-            "line", digits(10**10, "year"), digits(10**8, "month"), digits(10**6, "day"),
-            digits(10**4, "hour"), digits(100, "minute"),
-        )
-        def land():
-            out.write.mode("append").partitionBy("year", "month", "day", "hour", "minute").text(
-                landing_root(root, env)
-            )
+        ids = complete_folders(spark, f"{root}/{env}/meta/landed_ids")
+        todo = ingest.landed_tweets(pages, env, spark.read.parquet(*ids) if ids else None)
+        levels = F.split("folder", "/")
+
+        def stage():
+            todo.select("line", *[levels[i + 2].alias(name) for i, name in enumerate(PARTITION_COLUMNS)]).write.mode(
+                "overwrite").partitionBy(*PARTITION_COLUMNS).text(f"{staging}/run={run_id}")
 
         def quarantine():
-            ingest.unusable_pages(pages).write.mode("errorifexists").parquet(
-                f"{root.rstrip('/')}/{env}/quarantine/pages/run_id={run_id}"
+            ingest.unusable_pages(pages).write.mode("overwrite").parquet(
+                f"{root}/{env}/quarantine/pages/run_id={run_id}"
             )
 
         # Landing and quarantine are independent; cursors move only after both succeeded.
         run = inheritable_thread_target(spark)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            for fut in [pool.submit(run(land)), pool.submit(run(quarantine))]:
+            for fut in [pool.submit(run(stage)), pool.submit(run(quarantine))]:
                 fut.result()
-        write_cursor_snapshot(ingest.advance_cursors(pages, bookmarks), root, env, run_id)
+        files = _publish_landing(spark, root, env, f"{staging}/run={run_id}")
+        stored = stored_cursors(bookmarks, read_latest_cursors(spark, root, env))
+        write_cursor_snapshot(ingest.advance_cursors(pages, stored, _utc(default_start)), root, env, run_id)
     finally:
         pages.unpersist()
-    landed = read_landed(spark, root, env)
-    folder = F.concat(F.lit(f"{env}/timeline/"), F.concat_ws(
-        "/", *[F.col(c).cast("string") for c in ("year", "month", "day", "hour", "minute")]))
-    return landed.select("id", "author_id", "text", "lang", "created_at", "ingested_at_int",
-                         folder.alias("folder"))
+    if not files:
+        return spark.createDataFrame([], LANDED_RESULT)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), rf"({re.escape(env)}/timeline(?:/\d+){{5}})/[^/]*$", 1)
+    return spark.read.schema(LANDED_TWEET).json(files).select(
+        "id", "author_id", "text", "lang", "created_at", "ingested_at_int", folder.alias("folder"))
 
 
 def land_timelines(spark: SparkSession, data_dir: str, env: str = "prod",
                    default_start: dt.datetime = DEFAULT_START, page_size: int = 100) -> DataFrame:
     """Land the stored pages' tweets into a fresh landing area and return what was landed."""
-    from plumage.runtime import fresh_dir
-
     root = fresh_dir(spark, "landing")
     return land_timelines_run(spark, read_table(spark, data_dir, "api_pages"),
                               read_table(spark, data_dir, "bookmarks"), root, env, default_start, page_size)
@@ -245,26 +262,24 @@ def land_timelines(spark: SparkSession, data_dir: str, env: str = "prod",
 
 def advance_cursors(spark: SparkSession, data_dir: str, env: str = "prod") -> DataFrame:
     """Compute cursors after the logged runs, write them as a new snapshot, read it back."""
-    from plumage.runtime import fresh_dir
-
     root = fresh_dir(spark, "cursors")
     cursors = ingest.advance_cursors(_pages(spark, data_dir), read_table(spark, data_dir, "bookmarks"))
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
     write_cursor_snapshot(cursors, root, env, run_id)
-    return read_latest_cursors(spark, root, env)
+    return read_latest_cursors(spark, root, env).drop("written_at")
 
 
 def raw_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan raw lines with the declared schema; corrupt ones go to a quarantine folder."""
-    from plumage.runtime import fresh_dir
     from plumage.sources.raw import scan_lines
 
-    scanned = scan_lines(read_table(spark, data_dir, "landed_lines")).persist()
+    fields = ["line_id", "source_path", "corrupt", "id", "author_id", "lang", "ingested_at_int"]
+    scanned = scan_lines(read_table(spark, data_dir, "landed_lines")).select(
+        *fields, F.when(F.col("corrupt"), F.col("line")).alias("line")).persist()
     work = fresh_dir(spark, "raw-scan")
     scanned.filter("corrupt").select("line_id", "source_path", "line").write.mode(
         "errorifexists").parquet(f"{work}/quarantine")
-    result = scanned.select("line_id", "source_path", "corrupt", "id", "author_id", "lang", "ingested_at_int")
-    result.write.mode("errorifexists").parquet(f"{work}/scanned")
+    scanned.select(*fields).write.mode("errorifexists").parquet(f"{work}/scanned")
     scanned.unpersist()
     return spark.read.parquet(f"{work}/scanned")
 

@@ -3,40 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumage.operators import activity, entities, latest, mentions, relationalize
 from plumage.plans.sql_parts import LATEST, fold, iso_ts, label, stamp_ts
-from plumage.sources.tables import timeline, timeline_with_row_key
+from plumage.runtime import complete_folders, fresh_dir
+from plumage.sources.tables import table_path, timeline, timeline_with_row_key
 
 
-def merge_into_current(spark: SparkSession, state_root: str, increment: DataFrame) -> DataFrame:
-    """Merge one increment into the stored current-tweets state and return the current table.
+def merge_into_current(spark: SparkSession, state_root: str, increment: DataFrame, name: str) -> DataFrame:
+    """Add one increment to the stored current-tweets state and return the current table.
 
-    The state is kept as versions ``version=N``; the newest is read and the
-    merge is written as the next version, so the version being read is never
-    overwritten and a crash leaves the previous version intact.
+    Each increment is kept, reduced to one row per landing, in a folder under
+    its ``name``.  A replay replaces that folder alone, and a folder that a
+    crash has left unfinished is not read.
     """
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import functions as F
-
-    try:
-        versions = spark.read.parquet(state_root)
-        newest = versions.agg(F.max("version")).first()[0]
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        versions, newest = None, None
-    state = versions.filter(F.col("version") == newest).drop("version") if newest is not None else None
-    nxt = (newest or 0) + 1
-    latest.merge_increment(state, increment).write.mode("errorifexists").parquet(f"{state_root}/version={nxt}")
-    return latest.current_tweets(spark.read.parquet(f"{state_root}/version={nxt}"))
+    latest.landing_state(increment).write.mode("overwrite").parquet(f"{state_root}/increment={name}")
+    return latest.current_tweets(spark.read.parquet(*complete_folders(spark, state_root)))
 
 
 def tweets_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stored timeline, as one increment, into an empty current table."""
-    from plumage.runtime import fresh_dir
-
-    return merge_into_current(spark, f"{fresh_dir(spark, 'tweets-latest')}/state", timeline(spark, data_dir))
+    """Merge the stored timeline into an empty current table, one increment per landing month."""
+    root, rows = f"{fresh_dir(spark, 'tweets-latest')}/state", timeline(spark, data_dir)
+    month = F.floor(F.col("ingested_at_int") / 10**8)
+    months = [r.month for r in rows.select(month.alias("month")).distinct().orderBy("month").collect()]
+    for m in months[:-1]:
+        merge_into_current(spark, root, rows.filter(month == m), str(m))
+    return merge_into_current(spark, root, rows.filter(month == months[-1]) if months else rows,
+                              str(months[-1]) if months else "none")
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +63,10 @@ def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: rows, tweets, first and last creation time, languages, tweets with entities and
     retweets.
     """
-    return activity.author_activity(timeline(spark, data_dir))
+    # Whether there are entities shows in any one field of theirs, so no other is read.
+    columns = ("author_id string, id string, created_at string, lang string, text string, "
+               "entities struct<hashtags: array<struct<start: bigint>>>")
+    return activity.author_activity(spark.read.schema(columns).parquet(table_path(data_dir, "timeline")))
 
 
 def posting_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

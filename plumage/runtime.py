@@ -43,6 +43,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders right under ``root`` whose write has finished, in order of name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 # Shuffled data is usually larger than the compressed input it comes from.
 SHUFFLE_EXPANSION = 3

@@ -8,19 +8,19 @@ request; its run time is its earliest request, cut to the second.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumage.functions.times import truncate_to_second, utc_hour_start
-from plumage.sources.tables import spread
 
+KNOWN_OF_FETCH = ("user_id", "start_time", "run_hour", "run_time", "all_usable", "last", "pages", "elements")
 TWEET_FIELDS = ("id", "author_id", "created_at", "lang", "text")
 
 
 def parse_pages(api_pages: DataFrame) -> DataFrame:
     """Pages with the parsed body ``v`` and flags ``is_object`` and ``usable``."""
     v = F.expr("try_parse_json(body)")
-    parsed = spread(api_pages).withColumn("v", v)
+    parsed = api_pages.withColumn("v", v)
     is_object = F.expr("try_variant_get(v, '$', 'map<string,variant>') IS NOT NULL")
     return (
         parsed.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
@@ -43,12 +43,12 @@ def element_fields(e: str = "e"):
     return [F.expr(f"try_variant_get({e}, '$.{f}', 'string')").alias(f) for f in TWEET_FIELDS]
 
 
-def fetch_outcomes(pages: DataFrame) -> DataFrame:
+def fetch_outcomes(pages: DataFrame, *more: Column) -> DataFrame:
     """One row per fetch: run time, success, pages and the tweet element count.
 
     A fetch succeeds when every page is usable and no stored copy of its last
     page still carries ``meta.next_token``.  The largest ``(page_no, more)``
-    pair finds that last page in the same aggregation.
+    pair finds that last page in the same aggregation, which ``more`` columns can join.
     """
     data_size = F.coalesce(F.expr("array_size(try_variant_get(v, '$.data', 'array<variant>'))"), F.lit(0))
     last = F.max(F.struct(F.col("page_no").alias("no"), F.col("next_token").isNotNull().alias("more")))
@@ -58,6 +58,7 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
         last.alias("last"),
         F.count(F.lit(1)).alias("pages"),
         F.sum(F.when(F.col("usable"), data_size).otherwise(0)).alias("elements"),
+        *more,
     )
     return grouped.select(
         "user_id", "start_time", "run_hour", "run_time", "pages", "elements",
@@ -65,4 +66,5 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
         "all_usable",
         F.col("last.more").alias("incomplete"),
         (F.col("all_usable") & ~F.col("last.more")).alias("succeeded"),
+        *[c for c in grouped.columns if c not in KNOWN_OF_FETCH],
     )

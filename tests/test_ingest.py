@@ -87,7 +87,7 @@ def test_fetch_land_and_advance(spark, tmp_path):
     assert sorted(rows) == ["1001", "1002", "1003", "1004"]
     assert rows["1001"]["ingested_at_int"] == 20240401031012
     assert rows["1001"]["folder"] == "prod/timeline/2024/4/1/3/10"
-    lines = spark.read.text(f"{root}/prod/timeline").collect()
+    lines = spark.read.text(f"{root}/prod/timeline", recursiveFileLookup=True).collect()
     assert all('"extra_field"' in r["value"] and '"ingested_at_int":20240401031012' in r["value"] for r in lines)
     cursors = {r["user_id"]: r for r in read_latest_cursors(spark, root, "prod").collect()}
     assert cursors["A"]["advanced"] and cursors["A"]["cursor_ts"] == dt.datetime(2024, 4, 1, 3, 10, 12)
@@ -98,7 +98,8 @@ def test_fetch_land_and_advance(spark, tmp_path):
         ("C", 2, 503, "Service Unavailable")]
     # A rerun after a crash (same pages, landing already written) lands nothing twice.
     again = land_timelines_run(spark, pages, bookmarks, root, "prod", page_size=10, run_id="r2")
-    assert again.count() == 4
+    assert again.count() == 0 and spark.read.text(f"{root}/prod/timeline", recursiveFileLookup=True).count() == 4
+    assert spark.read.text(f"{root}/prod/timeline/2024/4/1/3/10").count() == 4
     with pytest.raises(ValueError):
         land_timelines_run(spark, pages, bookmarks, root, "prod", page_size=3, run_id="r3")
 
@@ -130,3 +131,50 @@ def test_fetch_starts_default_and_invalid(spark):
     assert got["3"] == (dt.datetime(2024, 3, 31), "missing")
     status = {r["bookmark"]: r["status"] for r in ingest.bookmark_validation(bookmarks).collect()}
     assert status == {"2024-03-14T2Z": "invalid", "2024-03-01T00:00:00Z": "ok", " 2024-03-05T06:07:08.5Z\n": "trimmed"}
+
+
+def _page(user_id, run_ts, status=200, ids=()):
+    """A stored page, made up: a response with the given tweet ids, or a failure."""
+    data = [{"id": i, "author_id": user_id, "text": "t", "score": 1.5} for i in ids]
+    body = json.dumps({"data": data, "meta": {"result_count": len(data)}} if status == 200 else {"title": "down"})
+    return (hash((user_id, str(run_ts))) % 10**9, run_ts, user_id, 1, "2024-03-31T00:00:00Z", None, 100, status, body)
+
+
+PAGES_DDL = ("page_id long, run_ts timestamp, user_id string, page_no int, start_time string, pagination_token string, "
+             "max_results int, http_status int, body string")
+
+
+def test_cursors_never_go_back_and_runs_can_be_repeated(spark, tmp_path, monkeypatch):
+    from plumage.plans import ingest_jobs as jobs
+
+    first = dt.datetime(2024, 4, 1, 3, 10, tzinfo=dt.timezone.utc)
+    later = first + dt.timedelta(hours=3)
+    bookmarks = spark.createDataFrame([("A", "2024-03-31T00:00:00Z", first - dt.timedelta(days=1))],
+                                      "user_id string, bookmark string, written_at timestamp")
+    root = str(tmp_path / "lake")
+
+    def run(run_id, *pages):
+        landed = jobs.land_timelines_run(spark, spark.createDataFrame(list(pages), PAGES_DDL), bookmarks, root, run_id=run_id)
+        return sorted(r.id for r in landed.collect())
+
+    def cursors():
+        return {r.user_id: r.cursor_ts for r in jobs.read_latest_cursors(spark, root).collect()}
+
+    def stored():
+        return sorted(json.loads(r.value)["id"] for r in spark.read.text(f"{root}/prod/timeline", recursiveFileLookup=True).collect())
+
+    assert run("1", _page("A", first, ids=["1", "2"]), _page("B", first, 503)) == ["1", "2"]
+    assert cursors() == {"A": dt.datetime(2024, 4, 1, 3, 10), "B": dt.datetime(2024, 3, 31)}
+    assert run("2", _page("A", later, 503)) == []
+    assert cursors()["A"] == dt.datetime(2024, 4, 1, 3, 10)
+
+    steps = ["_publish_landing", "write_cursor_snapshot"]
+    for number, step in enumerate(steps):  # a crash before each step, then the same run again
+        new = str(10 + number)
+        with monkeypatch.context() as broken:
+            broken.setattr(jobs, step, lambda *a: (_ for _ in ()).throw(RuntimeError("made-up crash")))
+            with pytest.raises(RuntimeError):
+                run(f"3{number}", _page("A", later, ids=["2", new]))
+        run(f"3{number}", _page("A", later, ids=["2", new]))
+        assert stored() == sorted(["1", "2", *map(str, range(10, 11 + number))])
+    assert cursors()["A"] == dt.datetime(2024, 4, 1, 6, 10)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plumage.operators import entities, latest, relationalize, schema_drift
 from plumage.plans import processing
 from plumage.plans.processing import build_outputs
+from plumage.plans.timeline_reports import merge_into_current
 from plumage.sources.sinks import read_output, write_counted
 from plumage.sources.tables import timeline_with_row_key
 from tests.timeline_rows import frame, increments
@@ -103,16 +104,25 @@ def test_relationalize_equals_direct_flattening(spark, data_dir):
     assert images.count() == entities.url_images(tl).count()
 
 
-def test_merge_increments_is_replay_safe(spark):
+def test_merge_increments_is_replay_safe(spark, tmp_path):
     incs = [frame(spark, rows) for rows in increments()]
-    state = None
-    for inc in [incs[0], incs[1], incs[1], incs[2], incs[0]]:
-        state = latest.merge_increment(state, inc)
-    got = latest.current_tweets(state)
+    root = str(tmp_path / "state")
+    for i in [0, 1, 1, 2, 0]:
+        got = merge_into_current(spark, root, incs[i], str(i))
     every = incs[0].unionByName(incs[1]).unionByName(incs[2])
     assert sorted(got.collect(), key=str) == sorted(latest.tweets_latest(every).collect(), key=str)
 
 
+def test_copies_in_two_increments_count_twice(spark, tmp_path):
+    inc, root = frame(spark, increments()[0]).limit(1).cache(), tmp_path / "state"
+    unfinished = root / "increment=left"  # made up: what a killed write leaves behind
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-0.parquet").write_bytes(b"cut")
+    for name in ("a", "b", "b"):
+        got = merge_into_current(spark, str(root), inc, name)
+    assert [r.landings for r in got.collect()] == [2]
+
+
 def test_flattening_and_labels_need_no_shuffle(spark, data_dir):
     tl = timeline_with_row_key(spark, data_dir)
     for name, df in build_outputs(tl).items():
@@ -145,18 +155,6 @@ def test_write_modes_read_back_whole(spark, odd_dir, tmp_path):
         assert back == Counter({k: v * times for k, v in want.items()})
 
 
-def test_stored_merges_with_replay(spark, tmp_path):
-    from plumage.plans.timeline_reports import merge_into_current
-
-    incs = [frame(spark, rows) for rows in increments()]
-    root = str(tmp_path / "state")
-    for inc in [incs[0], incs[1], incs[1], incs[2]]:
-        current = merge_into_current(spark, root, inc)
-    every = incs[0].unionByName(incs[1]).unionByName(incs[2])
-    assert sorted(current.collect(), key=str) == sorted(latest.tweets_latest(every).collect(), key=str)
-    assert (tmp_path / "state" / "version=4").exists() and (tmp_path / "state" / "version=1").exists()
-
-
 def test_run_folder_is_never_overwritten(spark, tmp_path, data_dir):
     tl = timeline_with_row_key(spark, data_dir)
     tags = entities.extract("hashtags", tl)
@@ -165,3 +163,22 @@ def test_run_folder_is_never_overwritten(spark, tmp_path, data_dir):
     with pytest.raises(Exception):
         processing.write_table_for_run(tags, str(tmp_path), "prod", "hashtags", "20240401031000")
     assert read_output(spark, path, processing.OUTPUT_SCHEMAS["hashtags"]).count() == tags.count()
+
+
+def test_number_forms_and_conflicts_in_lines(spark):
+    folders = {"a": ['{"x": 1.0, "y": [1, 2]}'], "b": ['{"x": 2, "y": 7}'], "c": ["{}"]}
+    rows = [(i, f"prod/timeline/{f}/file", line) for i, (f, lines) in enumerate(folders.items()) for line in lines]
+    lines = spark.createDataFrame(rows, "line_id long, source_path string, line string")
+    assert {(r.path, r.data_type) for r in schema_drift.landed_schema(lines).collect()} == {
+        ("x", "double"), ("y", "bigint"), ("y[]", "bigint")}
+    merged = {r.line_id: (r.x, r.y) for r in schema_drift.schema_merge(lines).collect()}
+    assert merged == {0: (1.0, "[1,2]"), 1: (2.0, "7"), 2: (None, None)}
+    drift = schema_drift.schema_drift(lines).filter("load = 'prod/timeline/c'").collect()
+    assert {(r.path, r.change) for r in drift} == {(c, "missing") for c in schema_drift.CORE_FIELDS}
+
+
+def test_written_times_keep_microseconds(spark, tmp_path):
+    rows = spark.sql("SELECT timestamp'2024-01-01 00:00:00.123456' AS t UNION ALL SELECT timestamp'2024-01-01 00:00:01'")
+    write_counted(rows, str(tmp_path / "out"))
+    back = read_output(spark, str(tmp_path / "out"), rows.schema)
+    assert sorted(back.collect()) == sorted(rows.collect())
