@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plumage.functions.sentiment import sentiment_label
 from plumage.functions.text import fold_tag, fold_tags
-from plumage.functions.times import iso_instant, utc_date
+from plumage.functions.times import iso_instant, utc_date, utc_hour_start
 from plumage.operators.latest import latest_landing
 
 
@@ -58,6 +58,20 @@ def trending_hashtags(daily: DataFrame, min_tweets: int = 10, factor: float = 3.
     )
 
 
+def hourly_bursts(timeline: DataFrame, min_tweets: int = 3, factor: int = 3, window_hours: int = 24) -> DataFrame:
+    """Hours in which a tag's tweets reach ``factor`` times its hourly mean of the hours before."""
+    hour = utc_hour_start(iso_instant("created_at")).alias("hour")
+    latest = latest_landing(timeline, hour, _tags_of().alias("raw_tags")).filter("hour IS NOT NULL")
+    hourly = latest.select("hour", F.explode(F.array_distinct(fold_tags("raw_tags"))).alias("tag")).groupBy(
+        "hour", "tag").agg(F.count(F.lit(1)).alias("tweets"))
+    before = Window.partitionBy("tag").orderBy(F.unix_seconds("hour")).rangeBetween(-3600 * window_hours, -1)
+    known = hourly.withColumn("before", F.coalesce(F.sum("tweets").over(before), F.lit(0)))
+    baseline = F.col("before") / window_hours
+    return known.filter((F.col("tweets") >= min_tweets) & (F.col("tweets") * window_hours >= factor * F.col("before"))).select(
+        "hour", "tag", "tweets", baseline.alias("baseline"),
+        F.when(F.col("before") > 0, F.col("tweets") / baseline).alias("ratio"))
+
+
 def hashtag_cooccurrence(timeline: DataFrame) -> DataFrame:
     """Tweets per unordered pair of different folded tags used together.
 

@@ -57,17 +57,3 @@ def join_child(child: DataFrame, root: DataFrame, fk: str, keep: dict | None = N
     keep = keep or {}
     parent = root.select(F.col(f"`{fk}`").alias("__fk"), *[F.col(f"`{c}`").alias(a) for c, a in keep.items()])
     return child.join(parent, child["id"] == parent["__fk"], "inner").drop("__fk")
-
-
-def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: name, number of columns and number of rows."""
-    parts = [
-        t.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(n).alias("table_name"), F.lit(len(t.columns)).alias("columns"), "rows"
-        )
-        for n, t in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -60,6 +60,11 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_hashtags(timeline(spark, data_dir), 20)
 
 
+def hashtag_hourly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a tag has three times its hourly tweets of the day before."""
+    return ops.hourly_bursts(timeline(spark, data_dir))
+
+
 # ----- the results stated in DuckDB SQL, over the tables registered as views -----
 
 _DAILY = (
@@ -122,3 +127,13 @@ APPROX_TOP_HASHTAGS_SQL = (
     f"SELECT {fold('h.tag')} AS tag, count(*) AS occurrences FROM timeline AS t, unnest(t.entities.hashtags) AS u(h) "
     "GROUP BY 1 ORDER BY occurrences DESC, tag ASC LIMIT 20"
 )
+
+HASHTAG_HOURLY_BURSTS_SQL = (
+    f"WITH d AS (SELECT date_trunc('hour', {iso_ts('l.created_at')}) AS hour, {fold('h.tag')} AS tag, "
+    f"count(DISTINCT l.id) AS tweets FROM {LATEST} AS l, unnest(l.entities.hashtags) AS u(h) "
+    f"WHERE {iso_ts('l.created_at')} IS NOT NULL GROUP BY ALL), "
+    "b AS (SELECT d.hour, d.tag, d.tweets, coalesce(sum(p.tweets), 0) AS before FROM d LEFT JOIN d AS p "
+    "ON p.tag IS NOT DISTINCT FROM d.tag AND p.hour < d.hour AND p.hour >= d.hour - INTERVAL 24 HOUR GROUP BY ALL) "
+    "SELECT hour, tag, tweets, before / 24.0 AS baseline, CASE WHEN before > 0 THEN tweets * 24.0 / before END AS ratio "
+    "FROM b WHERE tweets >= 3 AND tweets * 24 >= 3 * before"
+)

@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.operators import ingest, schema_drift
+from plumage.operators import fetch_times, ingest, schema_drift
 from plumage.plans.sql_parts import (
     CURRENT_CURSOR,
     ELEMENTS,
@@ -89,6 +89,17 @@ def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.fetch_run_summary(_pages(spark, data_dir))
 
 
+def fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time ranges of each account that no successful fetch covered, to be loaded again."""
+    return fetch_times.fetch_gaps(_pages(spark, data_dir))
+
+
+def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loader run: how long requests took, and how long the rate limit kept accounts waiting."""
+    return fetch_times.request_latency(
+        read_table(spark, data_dir, "api_pages"), read_table(spark, data_dir, "page_responses"))
+
+
 def account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked prod account: landed rows and tweets, newest tweet, current cursor and whether
     fetched.
@@ -405,3 +416,27 @@ RAW_SCAN_QUARANTINE_SQL = (
     "THEN CAST(json_extract(line, '$.ingested_at_int') AS BIGINT) END AS ingested_at_int "
     "FROM landed_lines WHERE line IS NOT NULL AND regexp_replace(line, '^\\s+|\\s+$', '', 'g') <> ''"
 )
+
+FETCH_GAPS_SQL = (
+    f"WITH f AS (SELECT * FROM (SELECT user_id, run_time AS e, all_usable AND NOT more AS ok, "
+    f"CASE WHEN length(start_time) = 20 THEN {cursor_ts('start_time', trim=False)} END AS s FROM {FETCHES}) WHERE s < e), "
+    "p AS (SELECT user_id, min(s) AS t FROM f GROUP BY user_id UNION SELECT user_id, max(e) FROM f GROUP BY user_id "
+    "UNION SELECT user_id, s FROM f WHERE ok UNION SELECT user_id, e FROM f WHERE ok), "
+    "r AS (SELECT user_id, t AS a, lead(t) OVER (PARTITION BY user_id ORDER BY t) AS z FROM p) "
+    "SELECT user_id, a AS gap_start, z AS gap_end, (SELECT count(*) FROM f WHERE NOT f.ok AND f.user_id = r.user_id "
+    "AND f.s < r.z AND f.e > r.a) AS failed_fetches FROM r WHERE z IS NOT NULL AND NOT EXISTS "
+    "(SELECT 1 FROM f WHERE f.ok AND f.user_id = r.user_id AND f.s <= r.a AND f.e >= r.z)"
+)
+
+REQUEST_LATENCY_SQL = (
+    "WITH q AS (SELECT date_trunc('hour', run_ts AT TIME ZONE 'UTC') AS h, http_status = 429 AS limited, "
+    "epoch_us(received_at) - epoch_us(run_ts) AS took, epoch_us(received_at) AS a, epoch_us(rate_limit_reset) AS z "
+    "FROM api_pages JOIN page_responses USING (page_id)), "
+    "w AS (SELECT h, a, z FROM q WHERE limited AND z > a), p AS (SELECT h, a AS t FROM w UNION SELECT h, z FROM w), "
+    "r AS (SELECT h, t, lead(t) OVER (PARTITION BY h ORDER BY t) AS n FROM p), "
+    "b AS (SELECT h, sum(n - t) AS blocked FROM r WHERE n IS NOT NULL AND EXISTS "
+    "(SELECT 1 FROM w WHERE w.h = r.h AND w.a <= r.t AND w.z >= r.n) GROUP BY h) "
+    "SELECT h AS run_hour, count(*) AS requests, sum(took) / 1e6 AS total_s, quantile_disc(took, 0.5) / 1e6 AS median_s, "
+    "max(took) / 1e6 AS max_s, sum(took) > 180000000 AS over_timeout, count(*) FILTER (limited) AS limited, "
+    "coalesce(any_value(blocked), 0) / 1e6 AS blocked_s FROM q LEFT JOIN b USING (h) GROUP BY h"
+)

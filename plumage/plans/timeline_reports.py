@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.operators import activity, entities, latest, mentions, relationalize
+from plumage.operators import activity, entities, latest, mentions, references, relationalize
 from plumage.plans.sql_parts import LATEST, fold, iso_ts, label, stamp_ts
 from plumage.runtime import complete_folders, fresh_dir
-from plumage.sources.tables import table_path, timeline, timeline_with_row_key
+from plumage.sources.sinks import write_counted
+from plumage.sources.tables import read_table, table_path, timeline, timeline_with_row_key
 
 
 def merge_into_current(spark: SparkSession, state_root: str, increment: DataFrame, name: str) -> DataFrame:
@@ -160,10 +161,27 @@ def timeline_root(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relationalize_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the whole timeline generically; returns one summary row per produced table."""
-    df = timeline_with_row_key(spark, data_dir)
-    tables = relationalize.relationalize(df, "row_key", "root")
-    return relationalize.table_summary(tables)
+    """Flatten the whole timeline generically and write every table; returns where each lies, and its size."""
+    root = fresh_dir(spark, "relational")
+    tables = relationalize.relationalize(timeline_with_row_key(spark, data_dir), "row_key", "root")
+    written = [(name, f"{root}/{name}", len(t.columns), write_counted(t, f"{root}/{name}", "parquet", mode="errorifexists"))
+               for name, t in tables.items()]
+    return spark.createDataFrame(written, "table_name string, path string, columns int, rows bigint")
+
+
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies put together into conversations: root, size, depth and number of authors."""
+    return references.conversation_threads(read_table(spark, data_dir, "tweet_refs"), timeline(spark, data_dir))
+
+
+def quote_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who quotes whom, how often, and whether both quote each other."""
+    return references.quote_graph(read_table(spark, data_dir, "tweet_refs"), timeline(spark, data_dir))
+
+
+def retweet_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who retweets whom, and how often per day."""
+    return references.retweet_edges(timeline(spark, data_dir))
 
 
 # ----- the results stated in DuckDB SQL, over the tables registered as views -----
@@ -305,3 +323,34 @@ MENTION_COMPONENTS_SQL = (
     "comp AS (SELECT node, arg_min(label, TRY_CAST(label AS HUGEINT)) AS component FROM reach GROUP BY node) "
     "SELECT node AS user_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp"
 )
+
+CONVERSATION_THREADS_SQL = (
+    "WITH RECURSIVE r AS (SELECT DISTINCT tweet_id AS id, referenced_tweet_id AS parent FROM tweet_refs "
+    "WHERE ref_type = 'replied_to'), "
+    "t(id, root, depth) AS (SELECT id, parent, CAST(1 AS BIGINT) FROM r WHERE parent NOT IN (SELECT id FROM r) "
+    "UNION ALL SELECT r.id, t.root, t.depth + 1 FROM t JOIN r ON r.parent = t.id), "
+    "m AS (SELECT root, id FROM t UNION SELECT root, root FROM t), "
+    "a AS (SELECT m.root, count(DISTINCT author_id) AS authors FROM m JOIN timeline USING (id) GROUP BY m.root) "
+    "SELECT t.root AS root_id, t.root IN (SELECT id FROM timeline) AS root_landed, count(*) AS replies, "
+    "max(t.depth) AS depth, coalesce(any_value(a.authors), 0) AS authors FROM t LEFT JOIN a USING (root) GROUP BY t.root"
+)
+
+QUOTE_GRAPH_SQL = (
+    f"WITH l AS {LATEST}, q AS (SELECT DISTINCT tweet_id, referenced_tweet_id AS target, referenced_user_id AS u "
+    "FROM tweet_refs WHERE ref_type = 'quoted'), "
+    "e AS (SELECT a.author_id, coalesce(b.author_id, q.u) AS quoted_userid, count(*) AS quotes, "
+    "count(DISTINCT target) AS quoted_tweets FROM q JOIN l AS a ON a.id = q.tweet_id LEFT JOIN l AS b ON b.id = q.target "
+    "WHERE a.author_id IS NOT NULL AND coalesce(b.author_id, q.u) IS NOT NULL GROUP BY ALL) "
+    "SELECT *, EXISTS (SELECT 1 FROM e AS o WHERE o.author_id = e.quoted_userid AND o.quoted_userid = e.author_id) AS mutual "
+    "FROM e"
+)
+
+RETWEET_EDGES_SQL = (
+    f"WITH l AS {LATEST}, n AS (SELECT lower(u.m.username) AS name, u.m.id AS userid, count(DISTINCT l.id) AS n "
+    "FROM l, unnest(l.entities.mentions) AS u(m) WHERE u.m.id IS NOT NULL GROUP BY ALL), "
+    "b AS (SELECT name, userid FROM n QUALIFY row_number() OVER (PARTITION BY name ORDER BY n DESC, userid) = 1), "
+    f"r AS (SELECT CAST({iso_ts('created_at')} AS DATE) AS day, author_id, "
+    "lower(regexp_extract(text, '^RT @([A-Za-z0-9_]+): ', 1)) AS name FROM l) "
+    "SELECT day, author_id, name AS retweeted_username, userid AS retweeted_userid, count(*) AS retweets "
+    "FROM r LEFT JOIN b USING (name) WHERE name <> '' GROUP BY ALL"
+)

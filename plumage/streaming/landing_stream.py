@@ -1,202 +1,88 @@
 """Checkpointed streaming jobs over the landing stream of the timeline.
 
-Each job reads the timeline as a file stream and keeps per-tweet state in the
-streaming state store, keyed by tweet id, so a restart resumes from the
-checkpoint and a re-landed tweet is counted once:
-
-* ``dedupe``: emit each tweet once, at its first landing.
-* counts: when a later landing of a tweet arrives, emit ``-1`` for what its
-  previous landing contributed and ``+1`` for the new one.  Each micro-batch
-  writes its signed rows into its own folder (a replay overwrites it), and
-  every few batches they are folded into a totals snapshot; the running
-  counts are the newest snapshot plus the changes written after it.
-
-Per-key state is a few small values and every write is idempotent per batch,
-so the jobs survive lost executors, restarts and replays.
+A tweet can be landed again at any time, and increments can arrive in any
+order.  So each micro-batch is reduced to one row per tweet, its first or its
+newest landing, and written into its own folder, which a replay overwrites.
+Every few batches these folders are merged into a snapshot.  Results are read
+from the newest snapshot and the batches after it, again one row per tweet.
+All of this is built-in aggregation, and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from plumage.functions.sentiment import sentiment_label
 from plumage.functions.text import fold_tags
 from plumage.functions.times import iso_instant, utc_hour_start
-from plumage.plans.processing import read_outputs, process_increment, stream_input, timeline_input_path
-from plumage.runtime import fresh_dir
-
-
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-# ----- first landing per tweet -----
-
-DEDUPE_OUT = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("author_id", T.StringType()),
-    T.StructField("created_at", T.StringType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("first_ingested_at_int", T.LongType()),
-])
-SEEN_STATE = T.StructType([T.StructField("first", T.LongType())])
-
-
-def _extreme_row(frames: Iterator[pd.DataFrame], pick_max: bool):
-    """The row with the smallest (or largest) stamp, folding chunk by chunk in bounded memory."""
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["ingested_at_int"].idxmax() if pick_max else pdf["ingested_at_int"].idxmin()]
-        if best is None:
-            best = row
-        elif pick_max and row["ingested_at_int"] > best["ingested_at_int"]:
-            best = row
-        elif not pick_max and row["ingested_at_int"] < best["ingested_at_int"]:
-            best = row
-    return best
-
-
-def _first_landing(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    row = _extreme_row(frames, pick_max=False)
-    if row is None:
-        return
-    state.update((int(row["ingested_at_int"]),))
-    yield pd.DataFrame([{
-        "id": row["id"], "author_id": row["author_id"], "created_at": row["created_at"],
-        "text": row["text"], "first_ingested_at_int": int(row["ingested_at_int"]),
-    }])
-
-
-def dedupe_stream(stream: DataFrame) -> DataFrame:
-    """Each tweet id once, from its earliest landing in the batch where it first shows up."""
-    rows = stream.select("id", "author_id", "created_at", "text", "ingested_at_int")
-    return rows.groupBy("id").applyInPandasWithState(
-        _first_landing, DEDUPE_OUT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+from plumage.plans.processing import (
+    MAX_FILES_PER_BATCH,
+    read_outputs,
+    process_increment,
+    stream_input,
+    timeline_input_path,
+)
+from plumage.runtime import complete_folders, fresh_dir
+from plumage.schema import TIMELINE
 
+SNAPSHOT_EVERY = 10
 
-def stream_dedupe_tweets(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                         fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each tweet once, at its first landing, across restarts; returns the emitted rows."""
-    stream = stream_input(spark, input_path, fmt, max_files_per_trigger)
-    _run(dedupe_stream(stream).writeStream.format("parquet").option("path", out), checkpoint)
-    return spark.read.schema(DEDUPE_OUT).parquet(out)
-
-
-# ----- signed contributions of each tweet's latest landing -----
-
-def _as_dict(group) -> dict:
-    return group.asDict() if hasattr(group, "asDict") else dict(group)
-
-
-def _contributions(group_cols: list[str]):
-    """State function: keep the latest landing's groups; emit retractions and additions."""
-    def fn(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        newest = _extreme_row(frames, pick_max=True)
-        if newest is None:
-            return
-        stamp = int(newest["ingested_at_int"])
-        old = None
-        if state.exists:
-            prev_stamp, prev_groups = state.get
-            if stamp <= prev_stamp:
-                return
-            old = prev_groups
-        groups = [_as_dict(g) for g in newest["groups"]] if newest["groups"] is not None else []
-        state.update((stamp, groups))
-        out = []
-        for sign, gs in ((-1, [_as_dict(g) for g in old or []]), (1, groups)):
-            for g in gs:
-                out.append({**{c: g.get(c) for c in group_cols},
-                            "occurrences": sign * int(g["n"]), "tweets": sign})
-        if out:
-            yield pd.DataFrame(out)
-    return fn
-
-
-def _signed(stream: DataFrame, groups: DataFrame, group_fields: list[T.StructField]) -> DataFrame:
-    group_struct = T.StructType(group_fields + [T.StructField("n", T.LongType())])
-    state = T.StructType([T.StructField("stamp", T.LongType()),
-                          T.StructField("groups", T.ArrayType(group_struct))])
-    out = T.StructType(group_fields + [T.StructField("occurrences", T.LongType()),
-                                       T.StructField("tweets", T.LongType())])
-    fn = _contributions([f.name for f in group_fields])
-    return groups.groupBy("id").applyInPandasWithState(fn, out, state, "append", GroupStateTimeout.NoTimeout)
 
+def _one_per_tweet(landed: DataFrame, newest: bool) -> DataFrame:
+    """The newest or the first of the landings ``(id, stamp, kept)`` of each tweet."""
+    pick, edge = (F.max_by, F.max) if newest else (F.min_by, F.min)
+    return landed.groupBy("id").agg(edge("stamp").alias("stamp"), pick("kept", "stamp").alias("kept"))
 
-SNAPSHOT_EVERY = 10
 
+def _numbered(spark: SparkSession, root: str) -> dict[int, str]:
+    return {int(folder.rpartition("=")[2]): folder for folder in complete_folders(spark, root)}
+
+
+def _stream_landings(spark: SparkSession, input_path: str, out: str, checkpoint: str, fmt: str,
+                     max_files_per_trigger: int | None, snapshot_every: int,
+                     rows: Callable[[DataFrame], DataFrame], newest: bool = True) -> DataFrame:
+    """Log all input not processed before under ``out``; returns one landing per tweet of all input so far."""
+    nothing = _one_per_tweet(rows(spark.createDataFrame([], TIMELINE)), newest)
+
+    def landings(session: SparkSession, upto: float = float("inf")) -> DataFrame:
+        snapshots = {n: f for n, f in _numbered(session, f"{out}/totals").items() if n < upto}
+        last = max(snapshots, default=-1)
+        folders = [f for n, f in _numbered(session, f"{out}/changes").items() if last < n <= upto]
+        folders += [snapshots[last]] if snapshots else []
+        return _one_per_tweet(session.read.schema(nothing.schema).parquet(*folders), newest) if folders else nothing
 
-def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
-    """Partition folders ``column=N`` under ``path``; an empty table when nothing is written yet."""
-    full = T.StructType(schema.fields + [T.StructField(column, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], full)
-
-
-def _totals(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    return changes.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-
-
-def _snapshot(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-              values: list[str], upto: int) -> None:
-    """Fold the changes of batches up to ``upto`` into a totals snapshot (idempotent)."""
-    snaps = _read_partitioned(spark, f"{root}/totals", schema, "upto").filter(F.col("upto") < upto)
-    last = snaps.agg(F.max("upto")).first()[0]
-    base = snaps.filter(F.col("upto") == last).drop("upto") if last is not None else None
-    start = last if last is not None else -1
-    changes = _read_partitioned(spark, f"{root}/changes", schema, "batch_id")
-    tail = changes.filter((F.col("batch_id") > start) & (F.col("batch_id") <= upto)).drop("batch_id")
-    merged = _totals(tail if base is None else base.unionByName(tail), keys, values)
-    merged.write.mode("overwrite").parquet(f"{root}/totals/upto={upto}")
-
-
-def running_totals(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                   values: list[str]) -> DataFrame:
-    """Current totals: the newest snapshot plus the changes written after it."""
-    snaps = _read_partitioned(spark, f"{root}/totals", schema, "upto")
-    last = snaps.agg(F.max("upto")).first()[0]
-    changes = _read_partitioned(spark, f"{root}/changes", schema, "batch_id")
-    if last is None:
-        return _totals(changes.drop("batch_id"), keys, values)
-    base = snaps.filter(F.col("upto") == last).drop("upto")
-    tail = changes.filter(F.col("batch_id") > last).drop("batch_id")
-    return _totals(base.unionByName(tail), keys, values)
-
-
-def _change_log(root: str, schema: T.StructType, keys: list[str], values: list[str], every: int):
-    """foreachBatch sink: each batch's signed changes in their own folder, snapshots every ``every``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(
-            f"{root}/changes/batch_id={batch_id}")
-        if (batch_id + 1) % every == 0:
-            _snapshot(spark, root, schema, keys, values, batch_id)
-    return write
+        _one_per_tweet(rows(batch), newest).write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            landings(batch.sparkSession, batch_id).write.mode("overwrite").parquet(f"{out}/totals/upto={batch_id}")
+
+    stream_input(spark, input_path, fmt, max_files_per_trigger).writeStream.foreachBatch(write).option(
+        "checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return landings(spark)
+
+
+def _with_content(landed: DataFrame) -> DataFrame:
+    return landed.select("id", F.col("ingested_at_int").alias("stamp"),
+                         F.struct("author_id", "created_at", "text").alias("kept"))
+
+
+def stream_dedupe_tweets(spark: SparkSession, input_path: str, out: str, checkpoint: str,
+                         fmt: str = "parquet", max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
+                         snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Each tweet once, at its first landing, in whatever order increments arrive."""
+    return _stream_landings(spark, input_path, out, checkpoint, fmt, max_files_per_trigger, snapshot_every,
+                            _with_content, newest=False).select(
+        "id", "kept.*", F.col("stamp").alias("first_ingested_at_int"))
 
 
-def _hour_tag_groups(stream: DataFrame) -> DataFrame:
-    """Per landed row: its (window_start, tag) groups with occurrence counts."""
+def _hour_tag_groups(landed: DataFrame) -> DataFrame:
+    """Each landed row with its hour's tags and their uses."""
     window = utc_hour_start(iso_instant("created_at"))
     tags = fold_tags(F.transform("entities.hashtags", lambda h: h["tag"]))
-    rows = stream.select("id", "ingested_at_int", window.alias("window_start"), tags.alias("tags"))
+    rows = landed.select("id", "ingested_at_int", window.alias("window_start"), tags.alias("tags"))
     # Count each tag's uses within the row without leaving the row.
     uniq = F.array_distinct("tags")
     groups = F.when(
@@ -206,41 +92,30 @@ def _hour_tag_groups(stream: DataFrame) -> DataFrame:
             F.size(F.filter("tags", lambda x: x.eqNullSafe(t))).cast("long").alias("n"),
         )),
     ).otherwise(F.array().cast("array<struct<window_start:timestamp,tag:string,n:bigint>>"))
-    return rows.select("id", "ingested_at_int", groups.alias("groups"))
+    return rows.select("id", F.col("ingested_at_int").alias("stamp"), groups.alias("kept"))
 
 
 def stream_hourly_hashtag_counts(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                                 fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                                 fmt: str = "parquet", max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
                                  snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Hashtag uses and tweets per creation hour; late landings included, re-landings once."""
-    stream = stream_input(spark, input_path, fmt, max_files_per_trigger)
-    fields = [T.StructField("window_start", T.TimestampType()), T.StructField("tag", T.StringType())]
-    signed = _signed(stream, _hour_tag_groups(stream), fields)
-    keys, values = ["window_start", "tag"], ["occurrences", "tweets"]
-    sink = _change_log(out, signed.schema, keys, values, snapshot_every)
-    _run(signed.writeStream.foreachBatch(sink), checkpoint)
-    totals = running_totals(spark, out, signed.schema, keys, values)
-    return totals.filter(F.col("tweets") > 0)
+    landed = _stream_landings(spark, input_path, out, checkpoint, fmt, max_files_per_trigger, snapshot_every,
+                              _hour_tag_groups)
+    return landed.select(F.inline("kept")).groupBy("window_start", "tag").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("tweets"))
 
 
-def _lang_label_groups(stream: DataFrame) -> DataFrame:
-    g = F.array(F.struct(F.col("lang").alias("lang"), sentiment_label("text", "lang").alias("sentiment"),
-                         F.lit(1).cast("long").alias("n")))
-    return stream.select("id", "ingested_at_int", g.alias("groups"))
+def _with_label(landed: DataFrame) -> DataFrame:
+    return landed.select("id", F.col("ingested_at_int").alias("stamp"),
+                         F.struct("lang", sentiment_label("text", "lang").alias("sentiment")).alias("kept"))
 
 
 def stream_sentiment_counts(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                            fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                            fmt: str = "parquet", max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
                             snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Tweets per (language, lexicon label), each tweet at its latest landing."""
-    stream = stream_input(spark, input_path, fmt, max_files_per_trigger)
-    fields = [T.StructField("lang", T.StringType()), T.StructField("sentiment", T.StringType())]
-    signed = _signed(stream, _lang_label_groups(stream), fields).drop("occurrences")
-    keys, values = ["lang", "sentiment"], ["tweets"]
-    sink = _change_log(out, signed.schema, keys, values, snapshot_every)
-    _run(signed.writeStream.foreachBatch(sink), checkpoint)
-    totals = running_totals(spark, out, signed.schema, keys, values)
-    return totals.filter(F.col("tweets") > 0)
+    landed = _stream_landings(spark, input_path, out, checkpoint, fmt, max_files_per_trigger, snapshot_every, _with_label)
+    return landed.select("kept.*").groupBy("lang", "sentiment").agg(F.count(F.lit(1)).alias("tweets"))
 
 
 # ----- the processing job as a stream -----

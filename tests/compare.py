@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("timeline", "api_pages", "landed_lines", "account_lists", "bookmarks", "service_scores")
+TABLES = ("timeline", "api_pages", "landed_lines", "account_lists", "bookmarks", "service_scores", "tweet_refs",
+          "page_responses")
 
 
 def duck(data_dir: str):
