@@ -31,11 +31,10 @@ from plumage.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-CACHE_WORDS, CACHE_PIECES = 100_000, 250_000
+CACHE_WORDS = 400_000
 LONGEST_CACHED = 40
 # The tokenizer's own pattern for its pre-tokens.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-FIRST_OTHER = "\u0250"  # below it, lower case and composed form are the same everywhere
 READ_DOCUMENTS = 2048
 MAGIC = b"TOKENS01"
 # Width of an id in bytes, documents without doc_id, smallest doc_id, lengths of the two coded parts.
@@ -66,9 +65,10 @@ class WordIds:
     """Token ids of texts, as bytes, from those of their words.
 
     The tokenizer drops white space and never joins what it separates, so a
-    text's ids are those of its words in order.  Words of Latin letters and
-    signs are cut as the tokenizer cuts them, and only pieces not met lately go
-    through its merges; all others go through the whole tokenizer.
+    text's ids are those of its words in order.  Words of Latin-1 letters and
+    signs, whose lower case and composed form are the same everywhere, are cut
+    as the tokenizer cuts them, and only pieces not met lately go through its
+    merges; all others go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -78,28 +78,46 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 2**16 else "I"
         self.width = array(self.code).itemsize
-        self.special = regex.compile("|".join(
-            regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)").search
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge, self.cut = self.tokenizer.model.tokenize, regex.compile(PIECE).findall
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         self.letters = {b: 256 + i for i, b in enumerate(others)}  # how the vocabulary writes bytes that don't print
-        self.words, self.pieces = Recent(self._word, CACHE_WORDS), Recent(self._piece, CACHE_PIECES)
+        self.plain, self.signs = Recent(self._plain, CACHE_WORDS), Recent(self._piece, CACHE_WORDS)
+        self.other = Recent(self._other, CACHE_WORDS)
 
-    def _word(self, word: str) -> bytes:
-        if word.isascii() or max(word) < FIRST_OTHER:
-            if word.isalpha():
-                return self.pieces[word.lower()]
-            if word.isprintable() and not self.special(word):
-                return b"".join([self.pieces[piece] for piece in self.cut(word.lower())])
-        return array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+    def _plain(self, word: str) -> bytes:
+        """Ids of a word in lower-case Latin-1."""
+        if word.isalpha():
+            return self._piece(word)
+        if word.isprintable():
+            return b"".join([(self.plain if piece.isalpha() else self.signs)[piece] for piece in self.cut(word)])
+        return self._whole(word)
 
     def _piece(self, piece: str) -> bytes:
         written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
         return array(self.code, [token.id for token in self.merge(written)]).tobytes()
 
+    def _other(self, word: str) -> bytes:
+        return self.plain[word.lower()] if self._is_plain(word) else self._whole(word)
+
+    def _whole(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return False
+        lower = text.lower()
+        return not any(token in lower for token in self.special)
+
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+        if self._is_plain(text):
+            text, ids = text.lower(), self.plain
+        else:
+            ids = self.other
+        return b"".join(map(ids.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:

@@ -15,7 +15,8 @@ from plumage.llm.token_files import tokenized
 
 TEXTS = [
     None, "", " ", "  two  spaces ", "line\n\nbreaks\r\n\tand tabs", "<s>signs</s> <|endoftext|>x <|startoftext|>",
-    "Don't SHOUT, it's 1234!", "ΑΣ ΣΑΣ. é́ ̈x   　 \x1c a\x0bb", "日本語 العربية ▁under ▁▁", "x" * 5000, "long text, " * 20_000,
+    "Don't SHOUT, it's 1234!", "İstanbul, ŉ İ", "X<|ENDOFTEXT|> y<|endoftext|>Z",
+    "ΑΣ ΣΑΣ. é́ ̈x   　 \x1c a\x0bb", "日本語 العربية ▁under ▁▁", "x" * 5000, "long text, " * 20_000,
 ]
 
 
