@@ -3,15 +3,23 @@
 Terms are hashed words, weighted by how rare they are in the whole corpus.  A
 randomised singular value decomposition of the benchmark's weighted passages,
 whose products Spark sums over all of them, gives a small space in which every
-window of every document is compared with every passage by cosine.  What comes
-near is checked word by word: the longest common subsequence must cover most of
-the passage, and the passage's answer must be there too.  So changed, added or
-left-out words don't hide a copy.
+window of every document is compared with every passage by cosine.
+
+A stretch of text that has enough of a passage's rarest words comes near too.
+How many is reckoned from the words that a copy may lack, so no copy escapes
+that is at most half as long again as its passage, however common its words and
+however many passages there are.
+
+What comes near is checked word by word: the longest common subsequence must
+cover most of the passage, and the passage's answer must be there too.  So
+changed, added or left-out words don't hide a copy.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,8 +48,12 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").decode("utf-8", "replace").lower().encode().translate(PARTS).split()
 
 
+def hashes_of(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+
+
 def terms_of(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) & (TERMS - 1)
+    return hashes_of(words) & (TERMS - 1)
 
 
 def common_words(first: list[bytes], second: list[bytes]) -> int:
@@ -57,7 +69,7 @@ def common_words(first: list[bytes], second: list[bytes]) -> int:
 
 
 def term_weights(documents: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every term, over all documents."""
+    """Inverse document frequency of every term, over all documents; 1 for a term that all have."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(TERMS + 1, np.int64)
@@ -74,7 +86,7 @@ def term_weights(documents: DataFrame) -> np.ndarray:
     sums = texts.mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(TERMS + 1)
     counts[sums["term"].to_numpy(np.int64)] = sums["n"]
-    return np.log((counts[TERMS] + 1) / (counts[:TERMS] + 1)).astype(np.float32)
+    return (1 + np.log((counts[TERMS] + 1) / (counts[:TERMS] + 1))).astype(np.float32)
 
 
 def _vector(text: bytes | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +150,66 @@ def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIM
     return space
 
 
+def rare_words(passages: list[list[bytes]], weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rarest words of every passage, to find the stretches of a text that may hold a copy.
+
+    A copy lacks at most ``missing`` words of its passage.  Of the passage's
+    ``missing + n`` rarest words it therefore has ``n`` or more.  Which words
+    count as rare changes only how many stretches are found in vain.
+
+    Returns, for ``stretches``: the hashed words, where the uses of each start
+    and how many they are; passage and count of every use; and for every
+    passage how many words a copy has at least and how wide it may be.
+    """
+    uses, least = [], []
+    for item, words in enumerate(passages):
+        missing = len(words) - math.ceil(OVERLAP * len(words) - 1e-9)
+        counts = Counter(hashes_of(words).tolist())
+        taken = 0
+        for word in sorted(counts, key=lambda w: (-weights[w & (TERMS - 1)], w)):
+            if taken > missing + len(words) // 3:
+                break
+            uses.append((word, item, counts[word]))
+            taken += counts[word]
+        least.append(taken - missing)
+    used, items, counts = np.array(sorted(uses), np.int64).T.copy()
+    return (*np.unique(used, return_index=True, return_counts=True), items, counts, np.array(least),
+            np.array([len(words) + len(words) // 2 for words in passages]))
+
+
+def stretches(hashes: np.ndarray, rare: tuple[np.ndarray, ...]) -> Iterator[tuple[int, int, int]]:
+    """Passage, start and end of every stretch of a text with enough of the passage's rarest words."""
+    known, starts, lengths, items, counts, least, widths = rare
+
+    def uses_of(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n = lengths[found]
+        places = np.repeat(np.arange(len(found)), n)
+        return np.arange(len(places)) + np.repeat(starts[found] - np.cumsum(n) + n, n), places
+
+    found = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    at = np.flatnonzero(known[found] == hashes)
+    found = found[at]
+    uses, _ = uses_of(np.unique(found))
+    wanted = np.bincount(items[uses], counts[uses], len(least)) >= least
+    if not wanted.any():
+        return
+    uses, places = uses_of(found)
+    near = wanted[items[uses]]
+    uses, places = uses[near], at[places[near]]
+    # A copy is no wider than a block, so it lies in two neighbouring ones; a word counts once in each.
+    blocks = len(hashes) + 1
+    uses, block = np.divmod(np.unique(uses * blocks + places // widths[items[uses]]), blocks)
+    keys, which = np.unique(items[uses] * blocks + block, return_inverse=True)
+    sums = np.bincount(which, counts[uses])
+    after = np.minimum(np.searchsorted(keys, keys + 1), len(keys) - 1)
+    both = sums + np.where(keys[after] == keys + 1, sums[after], 0)
+    for i in np.flatnonzero(both >= least[keys // blocks]):
+        item, first = divmod(int(keys[i]), blocks)
+        width = int(widths[item])
+        # A block with enough of the words may hold the end of a copy that starts in the one before.
+        yield item, max(0, first - int(sums[i] >= least[item])) * width, (first + 2) * width
+
+
 def _matches(documents: DataFrame, items: list, weights: np.ndarray, space: np.ndarray) -> DataFrame:
     directions = space * weights[:, None]
     passages = [(r.item_id, words_of(r.text), words_of(r.answer)) for r in items]
@@ -146,31 +218,37 @@ def _matches(documents: DataFrame, items: list, weights: np.ndarray, space: np.n
     # How far a window must reach along a passage's direction: half of the passage, or of as much as a window holds.
     whole = np.minimum(1, STEP * (WINDOW_STEPS - 0.5) / np.array([len(words) for _, words, _ in passages]))
     sent = documents.sparkSession.sparkContext.broadcast(
-        (directions, (queries / lengths[:, None]).T.copy(), (HELD * lengths * whole).astype(np.float32), passages))
+        (directions, (queries / lengths[:, None]).T.copy(), (HELD * lengths * whole).astype(np.float32), passages,
+         rare_words([words for _, words, _ in passages], weights)))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions, wanted, least, passages = sent.value
+        directions, wanted, least, passages, rare = sent.value
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = words_of(text)
                 if not words:
                     continue
-                steps = np.add.reduceat(directions[terms_of(words)], np.arange(0, len(words), STEP))
+                hashes = hashes_of(words)
+                steps = np.add.reduceat(directions[hashes & (TERMS - 1)], np.arange(0, len(words), STEP))
                 windows = steps.copy()
                 for ahead in range(1, WINDOW_STEPS):
                     windows[:-ahead] += steps[ahead:]
                 reach = windows @ wanted
                 cosines = reach / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+                # A passage that a window lies in or holds starts and ends within its own length of it.
+                near = [(item, at * STEP - len(passages[item][1]), (at + WINDOW_STEPS) * STEP + len(passages[item][1]),
+                         cosines[at, item]) for at, item in zip(*np.nonzero((cosines >= COSINE) & (reach >= least)))]
+                near += [(item, start - len(passages[item][2]), end + len(passages[item][2]),
+                          cosines[start // STEP:-(-end // STEP), item].max()) for item, start, end in stretches(hashes, rare)]
                 best: dict[int, tuple] = {}
-                for at, item in zip(*np.nonzero((cosines >= COSINE) & (reach >= least))):
-                    item_id, passage, answer = passages[item]
-                    # A passage that a window lies in or holds starts and ends within its own length of it.
-                    near = words[max(0, at * STEP - len(passage)): (at + WINDOW_STEPS) * STEP + len(passage)]
-                    overlap = common_words(passage, near) / len(passage)
-                    given = common_words(answer, near) / max(1, len(answer))
+                for item, start, end, cosine in near:
+                    _, passage, answer = passages[item]
+                    stretch = words[max(0, start):end]
+                    overlap = common_words(passage, stretch) / len(passage)
+                    given = common_words(answer, stretch) / max(1, len(answer))
                     if overlap >= OVERLAP and given >= ANSWER_OVERLAP:
-                        found = (overlap, float(cosines[at, item]), given)
+                        found = (overlap, float(cosine), given)
                         best[item] = max(best.get(item, found), found)
                 rows += [{"doc_id": doc_id, "item_id": passages[i][0], "overlap": o, "cosine": c, "answer_overlap": a}
                          for i, (o, c, a) in best.items()]
@@ -188,7 +266,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``overlap`` (share of the passage's words
     in the longest common subsequence), ``cosine`` and ``answer_overlap``.  The
     answer is the column ``answer`` if there is one, else the passage's last
-    words.  Null and wordless texts match nothing.  Repeated documents each get
+    words.  A passage of one or two words is found wherever these stand.  Null
+    and wordless texts match nothing.  Repeated documents each get
     their rows.  A large benchmark is searched for in blocks.
     """
     answer = F.col("answer").cast("binary") if "answer" in benchmark.columns else F.lit(None).cast("binary")

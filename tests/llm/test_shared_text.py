@@ -49,6 +49,17 @@ def test_passages_are_found_word_for_word_and_changed(spark):
     assert benchmark_leaks(documents.limit(0), benchmark).collect() == []
 
 
+def test_passages_are_found_however_many_documents_hold_them(spark):
+    pick, words = vocabulary()
+    passage = " ".join(pick.choices(words, k=18))
+    benchmark = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    for copies, others in ((1, 0), (60, 0), (60, 30)):
+        docs = [(i, " ".join([*pick.choices(words, k=pick.randint(0, 99)), *[passage] * (i < copies), *pick.choices(words, k=99)]))
+                for i in range(copies + others)]
+        found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+        assert sorted(r.doc_id for r in found.collect()) == list(range(copies))
+
+
 def test_lines_that_differ_in_fields_are_dropped_once(spark):
     names = ["ann", "bob", "cat", "dan"]
     docs = [(i, f"own words of document {i} {'abcd'[i]} {'efgh'[i] * 3} {'ijkl'[i]} z{'mnop'[i]}\n"
