@@ -60,6 +60,23 @@ def test_passages_are_found_however_many_documents_hold_them(spark):
         assert sorted(r.doc_id for r in found.collect()) == list(range(copies))
 
 
+def test_short_passages_are_found_among_thousands(spark):
+    pick, words = vocabulary()
+    often = [1 / (rank + 3) for rank in range(len(words))]  # few words are common, as in prose
+    items = [(i, " ".join(pick.choices(words, often, k=pick.randint(15, 20)))) for i in range(4000)]
+    docs = []
+    for i in range(300):
+        passage = items[i][1].split()
+        if i % 3 == 1:  # a word of six left out
+            passage = [w for j, w in enumerate(passage) if j % 6 != 3]
+        if i % 3 == 2:  # a word put in after every third
+            passage = [w for j, w in enumerate(passage) for w in [w, *pick.choices(words, k=j % 3 == 2)]]
+        docs.append((i, " ".join([*pick.choices(words, often, k=pick.randint(0, 200)), *passage, *pick.choices(words, often, k=200)])))
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i in range(300)} - {(r.doc_id, r.item_id) for r in found.collect()} == set()
+
+
 def test_lines_that_differ_in_fields_are_dropped_once(spark):
     names = ["ann", "bob", "cat", "dan"]
     docs = [(i, f"own words of document {i} {'abcd'[i]} {'efgh'[i] * 3} {'ijkl'[i]} z{'mnop'[i]}\n"
