@@ -90,3 +90,11 @@ def test_lines_that_differ_in_fields_are_dropped_once(spark):
         lines = (text or "").split("\n")
         assert got[i].text == (text if i not in (1, 2, 3) else "\n".join(lines[:1] + lines[2:]))
     assert drop_recurring_lines(table.limit(0)).collect() == []
+
+
+def test_families_of_lines_in_one_leaf_have_their_own_templates(spark):
+    names = ["ann", "bob", "cat", "dan", "eve", "fay"]
+    families = ["the user of this page is {} since last year", "the user of this {} has left us for good"]
+    docs = [(i, families[i % 2].format(name)) for i, name in enumerate(names)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id for r in drop_recurring_lines(table).collect() if r.dropped_lines} == {2, 3, 4, 5}
