@@ -85,10 +85,10 @@ def test_lines_that_differ_in_fields_are_dropped_once(spark):
     docs += [(7, None, "x"), (8, "", "x"), (None, docs[0][1], "x"), (9, "same words here as there\n" * 3, "x"), (10, "many words " * 9999, "x")]
     table = spark.createDataFrame(docs, "doc_id long, text string, line string")
     got = {r.doc_id: r for r in drop_recurring_lines(table).collect()}
-    assert {i: r.dropped_lines for i, r in got.items() if r.dropped_lines} == {1: [1], 2: [1], 3: [1]}
+    assert {i: r.dropped_lines for i, r in got.items() if r.dropped_lines} == {i: [1, 2, 4] for i in (1, 2, 3)}
     for i, text, _ in docs:
         lines = (text or "").split("\n")
-        assert got[i].text == (text if i not in (1, 2, 3) else "\n".join(lines[:1] + lines[2:]))
+        assert got[i].text == (text if i not in (1, 2, 3) else "\n".join([lines[0], lines[3]]))
     assert drop_recurring_lines(table.limit(0)).collect() == []
 
 
@@ -98,3 +98,9 @@ def test_families_of_lines_in_one_leaf_have_their_own_templates(spark):
     docs = [(i, families[i % 2].format(name)) for i, name in enumerate(names)]
     table = spark.createDataFrame(docs, "doc_id long, text string")
     assert {r.doc_id for r in drop_recurring_lines(table).collect() if r.dropped_lines} == {2, 3, 4, 5}
+
+
+def test_short_lines_are_dropped_if_they_recur_exactly(spark):
+    texts = ["All rights reserved.\nPage 3\n\n这是一个没有空格的段落。", "All  rights reserved.\nPage 4\n\n这是一个没有空格的段落。"]
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.dropped_lines, r.text) for r in got} == {0: ([], texts[0]), 1: ([0, 3], "Page 4\n")}
