@@ -24,7 +24,9 @@ from plumage.plans.sql_parts import (
 )
 from plumage.functions.times import iso_utc_text
 from plumage.runtime import complete_folders, fresh_dir
-from plumage.schema import LANDED_TWEET, PARTITION_COLUMNS
+from plumage.schema import LANDED_TWEET
+from plumage.sources.increments import increment_folder
+from plumage.sources.landing import MANIFEST, land_lines, landed_files, manifest_root, read_manifest
 from plumage.sources.pages import parse_pages
 from plumage.sources.raw import folder_of, path_parts
 from plumage.sources.tables import read_table, timeline
@@ -155,10 +157,6 @@ def schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----- jobs that write -----
 
-def landing_root(root: str, env: str) -> str:
-    return f"{root.rstrip('/')}/{env}/timeline"
-
-
 def cursor_root(root: str, env: str) -> str:
     return f"{root.rstrip('/')}/{env}/meta/cursors"
 
@@ -185,42 +183,15 @@ def stored_cursors(bookmarks: DataFrame, snapshot: DataFrame | None) -> DataFram
         "user_id", iso_utc_text("cursor_ts").alias("bookmark"), "written_at"))
 
 
-def _publish_landing(spark: SparkSession, root: str, env: str, staged: str) -> list[str]:
-    """List the ids of a staged run, then move its files into the folders they belong to.
-
-    Moving a file is one step and each file is moved once, so after a crash the
-    next run goes on where this one stopped.
-    """
-    run, option = staged.rpartition("/")[2], "recursiveFileLookup"
-    ids = f"{root}/{env}/meta/landed_ids"
-    if not any(f.endswith(f"/{run}") for f in complete_folders(spark, ids)):
-        spark.read.schema("id string").option(option, "true").json(staged).write.mode("overwrite").parquet(f"{ids}/{run}")
-    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    system = path_of(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files, moved = system.listFiles(path_of(staged), True), []
-    while files.hasNext():
-        file = files.next().getPath()
-        if file.getName().startswith("part-"):
-            levels = [part.partition("=")[2] for part in file.getParent().toString().split("/")[-5:]]
-            folder = path_of("/".join([landing_root(root, env), *levels]))
-            target = path_of(folder, f"timeline_{run.partition('=')[2]}_{file.getName()[5:]}")
-            system.mkdirs(folder)
-            if not system.rename(file, target):
-                raise OSError(f"could not move {file} to {target}")
-            moved.append(target.toString())
-    return moved
-
-
 def land_timelines_run(spark: SparkSession, api_pages: DataFrame, bookmarks: DataFrame, root: str,
                        env: str = "prod", default_start: dt.datetime = DEFAULT_START,
                        page_size: int = 100, run_id: str | None = None) -> DataFrame:
     """Land the tweets of successful fetches once, quarantine bad pages, then advance cursors.
 
-    Returns the tweets that this run has landed.  A run first finishes what an
-    interrupted one left staged.  New lines are staged in one atomic write and
-    moved into their folders; the ids landed are kept in a small table, so
-    earlier lines are never read again.  Cursors start from the newest snapshot
-    and move last.  A run can be repeated after a crash at any step.
+    Returns the tweets that this run has landed.  A run lands as a whole, by one
+    write to the manifest, which also tells later runs which ids are there.
+    Cursors start from the newest snapshot and move last.  So a run can be
+    repeated after a crash at any step, under the same or another ``run_id``.
     """
     ingest.check_page_size(page_size)
     if env is None or default_start is None:
@@ -228,34 +199,25 @@ def land_timelines_run(spark: SparkSession, api_pages: DataFrame, bookmarks: Dat
     if not api_pages.filter("user_id IS NULL OR start_time IS NULL").isEmpty():
         raise ValueError("an account id and a start time are required")
     run_id, root = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f"), root.rstrip("/")
-    staging = f"{root}/{env}/meta/staged"
-    for left in complete_folders(spark, staging):
-        _publish_landing(spark, root, env, left)
     pages = parse_pages(api_pages).persist()
     try:
-        ids = complete_folders(spark, f"{root}/{env}/meta/landed_ids")
-        todo = ingest.landed_tweets(pages, env, spark.read.parquet(*ids) if ids else None)
-        levels = F.split("folder", "/")
-
-        def stage():
-            todo.select("line", *[levels[i + 2].alias(name) for i, name in enumerate(PARTITION_COLUMNS)]).write.mode(
-                "overwrite").partitionBy(*PARTITION_COLUMNS).text(f"{staging}/run={run_id}")
-
+        # Landing and quarantine are independent; cursors move only after both succeeded.
         def quarantine():
-            ingest.unusable_pages(pages).write.mode("overwrite").parquet(
-                f"{root}/{env}/quarantine/pages/run_id={run_id}"
-            )
+            ingest.unusable_pages(pages).write.mode("overwrite").parquet(f"{root}/{env}/quarantine/pages/run_id={run_id}")
+
+        def land():
+            return land_lines(ingest.landed_tweets(pages, env, read_manifest(spark, root, env)), root, env)
 
-        # Landing and quarantine are independent; cursors move only after both succeeded.
         run = inheritable_thread_target(spark)
         with ThreadPoolExecutor(max_workers=2) as pool:
-            for fut in [pool.submit(run(stage)), pool.submit(run(quarantine))]:
-                fut.result()
-        files = _publish_landing(spark, root, env, f"{staging}/run={run_id}")
+            landing, aside = pool.submit(run(land)), pool.submit(run(quarantine))
+            number = landing.result()
+            aside.result()
         stored = stored_cursors(bookmarks, read_latest_cursors(spark, root, env))
         write_cursor_snapshot(ingest.advance_cursors(pages, stored, _utc(default_start)), root, env, run_id)
     finally:
         pages.unpersist()
+    files = landed_files(spark.read.schema(MANIFEST).parquet(increment_folder(manifest_root(root, env), number)))
     if not files:
         return spark.createDataFrame([], LANDED_RESULT)
     folder = F.regexp_extract(F.col("_metadata.file_path"), rf"({re.escape(env)}/timeline(?:/\d+){{5}})/[^/]*$", 1)

@@ -168,7 +168,7 @@ def test_cursors_never_go_back_and_runs_can_be_repeated(spark, tmp_path, monkeyp
     assert run("2", _page("A", later, 503)) == []
     assert cursors()["A"] == dt.datetime(2024, 4, 1, 3, 10)
 
-    steps = ["_publish_landing", "write_cursor_snapshot"]
+    steps = ["land_lines", "write_cursor_snapshot"]
     for number, step in enumerate(steps):  # a crash before each step, then the same run again
         new = str(10 + number)
         with monkeypatch.context() as broken:
@@ -178,3 +178,10 @@ def test_cursors_never_go_back_and_runs_can_be_repeated(spark, tmp_path, monkeyp
         run(f"3{number}", _page("A", later, ids=["2", new]))
         assert stored() == sorted(["1", "2", *map(str, range(10, 11 + number))])
     assert cursors()["A"] == dt.datetime(2024, 4, 1, 6, 10)
+
+    # The same run again after more pages have come: what it adds is known to the next run.
+    extra = _page("C", later, ids=["50", "51"])
+    assert run("31", _page("A", later, ids=["2", "11"]), extra) == ["50", "51"]
+    assert run("40", extra) == []
+    assert stored() == sorted(["1", "2", "10", "11", "50", "51"])
+    assert all('"score":1.5' in r.value for r in spark.read.text(f"{root}/prod/timeline", recursiveFileLookup=True).collect())
