@@ -30,13 +30,16 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 COMPRESSION = 3
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None = None) -> bytes:
-    """A WARC record.  Revisits hold the HTTP headers of the page without its payload."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None = None) -> bytes:
+    """A WARC record.  Revisits hold the HTTP headers of the page without its payload.
+
+    A page without id gets a record id of another kind, which names no page.
+    """
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{RECORD_ID}{page_id}>",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn if page_id is None else f'{RECORD_ID}{page_id}'}>",
         "WARC-Target-URI": None if url is None else "".join(url.splitlines()),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Refers-To": None if refers_to is None else f"<{RECORD_ID}{refers_to}>",
@@ -61,8 +64,9 @@ def parse_record(data: bytes) -> dict:
     size = int(_fields(http)["Content-Length"])
     if kind == "response" and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
         raise ValueError(f"record {warc['WARC-Record-ID']} is damaged")
-    number = {name: int(warc[name][1 + len(RECORD_ID):-1]) for name in ("WARC-Record-ID", "WARC-Refers-To") if name in warc}
-    return {"page_id": number["WARC-Record-ID"], "payload_bytes": size, "payload_digest": digest, "record_type": kind,
+    number = {name: int(warc[name][1 + len(RECORD_ID):-1]) for name in ("WARC-Record-ID", "WARC-Refers-To")
+              if warc.get(name, "").startswith(f"<{RECORD_ID}")}
+    return {"page_id": number.get("WARC-Record-ID"), "payload_bytes": size, "payload_digest": digest, "record_type": kind,
             "refers_to": number.get("WARC-Refers-To")}
 
 
@@ -70,7 +74,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for every page; returns ``path`` and ``records`` of the archives.
 
     Of pages with equal payloads of at least 100 bytes, the one with the smallest
-    ``page_id`` holds it and the others revisit it.  Null pages count as empty.
+    ``page_id`` holds it and the others revisit it.  Pages without ``page_id`` and
+    repeated rows of that smallest page hold theirs too.  Null pages count as empty.
     Archives have names of their own, and only those of successful tasks are
     listed, so tasks can be repeated.  An empty table gives no archive.
     """

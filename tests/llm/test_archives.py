@@ -51,3 +51,12 @@ def test_pages_come_back(spark):
         assert got[page_id] == (len(data), hashlib.sha256(data).hexdigest(), "revisit" if revisit else "response", revisit)
     assert len(got) == len(rows)
     assert read_archives(write_archives(pages.limit(0), new_folder(spark, "test"))).collect() == []
+
+
+def test_pages_without_id_and_repeated_rows(spark):
+    shared = "<p>the same</p>" * 20
+    rows = [(None, "u", shared), (None, "u", None), (3, "u", shared), (3, "u", shared), (4, "u", shared)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = read_archives(write_archives(pages, new_folder(spark, "test"))).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in got) == [
+        (0, 0, "response", None), (0, 300, "response", None), (3, 300, "response", None), (3, 300, "response", None), (4, 300, "revisit", 3)]

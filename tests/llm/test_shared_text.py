@@ -1,6 +1,7 @@
 """Benchmark passages and recurring lines in made-up documents."""
 
 import random
+import re
 
 from plumage.llm.latent_decontamination import benchmark_leaks, common_words, drop_leaks
 from plumage.llm.line_templates import drop_recurring_lines
@@ -78,26 +79,54 @@ def test_short_passages_are_found_among_thousands(spark):
 
 
 def test_lines_that_differ_in_fields_are_dropped_once(spark):
-    names = ["ann", "bob", "cat", "dan"]
-    docs = [(i, f"own words of document {i} {'abcd'[i]} {'efgh'[i] * 3} {'ijkl'[i]} z{'mnop'[i]}\n"
+    names = [f"{a}{b}" for a in "abcde" for b in "fghij"]
+    docs = [(i, f"{name} own words of {name * 3} alone\n"
                 f"the user of this page is {name} since 20{i}0 and stays here\nshort line\n\nshort line", "x")
             for i, name in enumerate(names)]
-    docs += [(7, None, "x"), (8, "", "x"), (None, docs[0][1], "x"), (9, "same words here as there\n" * 3, "x"), (10, "many words " * 9999, "x")]
+    docs += [(97, None, "x"), (98, "", "x"), (None, docs[0][1], "x"), (99, "same words here as there\n" * 3, "x"), (100, "many words " * 9999, "x")]
     table = spark.createDataFrame(docs, "doc_id long, text string, line string")
     got = {r.doc_id: r for r in drop_recurring_lines(table).collect()}
-    assert {i: r.dropped_lines for i, r in got.items() if r.dropped_lines} == {i: [1, 2, 4] for i in (1, 2, 3)}
+    assert {i: r.dropped_lines for i, r in got.items() if r.dropped_lines} == {i: [1, 2, 4] for i in range(1, 25)}
     for i, text, _ in docs:
         lines = (text or "").split("\n")
-        assert got[i].text == (text if i not in (1, 2, 3) else "\n".join([lines[0], lines[3]]))
+        assert got[i].text == (text if i not in range(1, 25) else "\n".join([lines[0], lines[3]]))
     assert drop_recurring_lines(table.limit(0)).collect() == []
 
 
 def test_families_of_lines_in_one_leaf_have_their_own_templates(spark):
-    names = ["ann", "bob", "cat", "dan", "eve", "fay"]
+    names = [f"{a}{b}" for a in "abcdefgh" for b in "uvwxyz"]
     families = ["the user of this page is {} since last year", "the user of this {} has left us for good"]
     docs = [(i, families[i % 2].format(name)) for i, name in enumerate(names)]
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    assert {r.doc_id for r in drop_recurring_lines(table).collect() if r.dropped_lines} == {2, 3, 4, 5}
+    assert {r.doc_id for r in drop_recurring_lines(table).collect() if r.dropped_lines} == set(range(2, 48))
+
+
+def test_sentences_of_the_same_kind_stay(spark):
+    texts = ["We went to the doctor", "We went to the lake", "It is one of the worst meals I have eaten",
+             "It is one of the best films I have seen", "one two three four five", "one two three four six"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.text == texts[r.doc_id] and not r.dropped_lines for r in drop_recurring_lines(table).collect())
+
+
+def test_long_copies_with_a_changed_word_are_dropped(spark):
+    words = [f"word{'abcdefghijklmnopqrstuvwxyz'[i % 26] * (1 + i // 26)}" for i in range(60)]
+    copies = [" ".join([*words[:30], new, *words[31:]]) for new in ("here", "there", "nowhere")]
+    table = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    assert {r.doc_id for r in drop_recurring_lines(table).collect() if r.dropped_lines} == {1, 2}
+
+
+def test_few_documents_against_a_search_line_by_line(spark):
+    """With rows that share ids, repeated rows and numbers; no family is large enough for fields here."""
+    pick, lines = random.Random(3), ["a b", "total 5 of 9 items", "total 6 of 7 items", "we went to the lake", "we went to the sea", "", "x"]
+    rows = [(pick.randint(0, 9), "\n".join(pick.choices(lines, k=pick.randint(0, 5)))) for _ in range(14)]
+    rows += [rows[0], (3, "only here and nowhere else\nx"), (3, "x\nx\nalone in this row too")]
+    mask = {x: re.sub(r"\S*\d\S*", "#", x) if len(x.split()) > 4 else x for _, text in rows for x in text.split("\n")}
+    got = sorted((r.doc_id, r.text) for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert len(got) == len(rows)
+    for line in {m for m in mask.values() if m}:
+        holders = [i for i, text in set(rows) if line in [mask[x] for x in text.split("\n")]]
+        left = {(i, text) for i, text in got if line in [mask.get(x, x) for x in text.split("\n")]}
+        assert {i for i, _ in left} == {min(holders)} and len(left) == 1, line
 
 
 def test_short_lines_are_dropped_if_they_recur_exactly(spark):
