@@ -87,6 +87,8 @@ def _type_of(kinds: str = "kinds"):
 def leaf_types(lines: DataFrame, line_col: str = "line", keys=()) -> DataFrame:
     """One type per (keys, path): bigint, double, boolean or string (conflicts widen to string).
 
+    ``only_null`` marks paths without any value, which are typed string.
+
     The data is read once: the walk goes ``MAX_LEVELS`` deep, the aggregated
     result (one row per path) is checkpointed, and only if it shows deeper
     nesting is the walk repeated with twice the depth.
@@ -97,13 +99,13 @@ def leaf_types(lines: DataFrame, line_col: str = "line", keys=()) -> DataFrame:
         leaves = json_leaves(lines, line_col, keys, levels)
         types = leaves.groupBy(*keys, "path").agg(F.collect_set("kind").alias("kinds")).checkpoint()
         if types.filter(F.array_contains("kinds", "container")).isEmpty():
-            return types.select(*keys, "path", _type_of().alias("data_type"))
+            return types.select(*keys, "path", _type_of().alias("data_type"), (F.size("kinds") == 0).alias("only_null"))
         levels *= 2
 
 
 def landed_schema(landed_lines: DataFrame) -> DataFrame:
     """Every leaf field path across all landed lines, with one type."""
-    return leaf_types(landed_lines).filter(F.col("path").isNotNull())
+    return leaf_types(landed_lines).filter(F.col("path").isNotNull()).drop("only_null")
 
 
 # ----- expected schema and drift -----
@@ -167,40 +169,46 @@ _DDL = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanTy
         "string": T.StringType()}
 
 
-def schema_from_paths(paths: list[tuple[str, str]]) -> T.StructType:
-    """Rebuild a nested schema from leaf paths; a node seen in more than one form is a string."""
+def schema_from_paths(paths: list[tuple[str, str | None]]) -> T.StructType:
+    """Rebuild a nested schema from leaf paths and their types.
+
+    A node seen in more than one form, such as a scalar and an array, is a
+    string.  A null fits every form: a path whose type is None says only that
+    arrays of that depth may stand there, and alone makes a string.
+    """
     tree: dict = {}
 
     def insert(node, tokens, dtype):
         head, rest = tokens[0], tokens[1:]
-        name, arrays = head.rstrip("[]"), (len(head) - len(head.rstrip("[]"))) // 2
-        slot = node.setdefault(name, {"arrays": arrays, "leaf": None, "children": {}, "mixed": False})
-        slot["mixed"] |= slot["arrays"] != arrays
-        if not rest:
-            slot["leaf"] = dtype if slot["leaf"] in (None, dtype) else "string"
-        else:
+        name = head.rstrip("[]")
+        depth = (len(head) - len(name)) // 2
+        slot = node.setdefault(name, {"depths": set(), "null_depth": 0, "leaf": None, "children": {}})
+        if not rest and dtype is None:
+            slot["null_depth"] = max(slot["null_depth"], depth)
+            return
+        slot["depths"].add(depth)
+        if rest:
             insert(slot["children"], rest, dtype)
+        else:
+            slot["leaf"] = dtype if slot["leaf"] in (None, dtype) else "string"
 
     for path, dtype in paths:
         insert(tree, path.split("."), dtype)
 
+    def type_of(slot) -> T.DataType:
+        depth = max(slot["depths"], default=slot["null_depth"])
+        if len(slot["depths"]) > 1 or slot["null_depth"] > depth:
+            return T.StringType()
+        if not slot["children"]:
+            dtype = _DDL[slot["leaf"] or "string"]
+        else:
+            dtype = T.StringType() if slot["leaf"] else build(slot["children"])
+        for _ in range(depth):
+            dtype = T.ArrayType(dtype)
+        return dtype
+
     def build(node) -> T.StructType:
-        fields = []
-        for name in sorted(node):
-            slot = node[name]
-            if slot["mixed"]:
-                fields.append(T.StructField(name, T.StringType(), True))
-                continue
-            if slot["children"] and slot["leaf"] is None:
-                dtype = build(slot["children"])
-            elif slot["children"]:
-                dtype = T.StringType()
-            else:
-                dtype = _DDL[slot["leaf"]]
-            for _ in range(slot["arrays"]):
-                dtype = T.ArrayType(dtype)
-            fields.append(T.StructField(name, dtype, True))
-        return T.StructType(fields)
+        return T.StructType([T.StructField(name, type_of(node[name]), True) for name in sorted(node)])
 
     return build(tree)
 
@@ -209,10 +217,11 @@ def schema_merge(landed_lines: DataFrame) -> DataFrame:
     """All loads in one table under the merged schema of every load.
 
     New fields become columns, fields a load lacks are null, and a field whose
-    kinds conflict is read as text.  The merged schema is discovered by a
+    kinds conflict is read as text.  Nulls conflict with nothing.  The merged schema is discovered by a
     distributed pass; only its list of field paths reaches the driver.
     """
-    paths = [(r["path"], r["data_type"]) for r in landed_schema(landed_lines).collect()]
+    types = leaf_types(landed_lines).filter(F.col("path").isNotNull())
+    paths = [(r["path"], None if r["only_null"] else r["data_type"]) for r in types.collect()]
     merged = schema_from_paths(paths)
     v = F.try_parse_json(F.col("line"))
     base = landed_lines.select(

@@ -19,6 +19,7 @@ from pyspark.ml.feature import (
     RegexTokenizer,
     StringIndexer,
     UnivariateFeatureSelector,
+    VectorAssembler,
 )
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,12 @@ class TrainedModel:
 
 
 def _features(df: DataFrame) -> DataFrame:
-    """Adds ``doc``: the text with a language token, so one model serves every language."""
-    return df.withColumn("doc", F.concat(F.lit("zzlang"), F.coalesce("lang", F.lit("none")), F.lit(" "),
+    """Adds ``doc``: the text with a language token, so one model serves every language.
+
+    ``always`` is a feature that every tweet has.  A small sample may tie no token
+    to the labels; the model then knows how common each label is.
+    """
+    return df.withColumn("always", F.lit(1.0)).withColumn("doc", F.concat(F.lit("zzlang"), F.coalesce("lang", F.lit("none")), F.lit(" "),
                                          F.coalesce("text", F.lit(""))))
 
 
@@ -49,9 +54,10 @@ def _pipeline(false_share: float = 0.01, reg: float = 0.01) -> Pipeline:
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="doc", outputCol="tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="counts", binary=True, numFeatures=HASHED_TOKENS),
-        UnivariateFeatureSelector(featuresCol="counts", outputCol="features", labelCol="label",
+        UnivariateFeatureSelector(featuresCol="counts", outputCol="telling", labelCol="label",
                                   selectionMode="fdr").setFeatureType("categorical")
         .setLabelType("categorical").setSelectionThreshold(false_share),
+        VectorAssembler(inputCols=["always", "telling"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg,
                            elasticNetParam=0.0, family="multinomial"),
     ])

@@ -182,3 +182,20 @@ def test_written_times_keep_microseconds(spark, tmp_path):
     write_counted(rows, str(tmp_path / "out"))
     back = read_output(spark, str(tmp_path / "out"), rows.schema)
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_nulls_change_no_type(spark):
+    # Made-up lines: a null beside an object, an array, an array's element and a number; two real conflicts; only nulls.
+    lines = _lines(spark, [(i, "a/b.json", line) for i, line in enumerate([
+        '{"entities": {"tags": [{"t": 1}]}, "arr": [1, 2], "deep": [{"x": 1}], "n": 1, "both": [1], "mixed": {"k": 1}, "none": null}',
+        '{"entities": null, "arr": null, "deep": [null], "n": null, "both": 7, "mixed": "s", "none": [null]}',
+        '{"entities": {"tags": null}, "arr": [null]}'])])
+    merged = schema_drift.schema_merge(lines)
+    types = {f.name: f.dataType.simpleString() for f in merged.schema.fields}
+    assert types == {"line_id": types["line_id"], "load": "string", "arr": "array<bigint>", "both": "string",
+                     "deep": "array<struct<x:bigint>>", "entities": "struct<tags:array<struct<t:bigint>>>", "mixed": "string",
+                     "n": "bigint", "none": "array<string>"}
+    rows = sorted(merged.collect(), key=lambda r: r.line_id)
+    assert [r.arr for r in rows] == [[1, 2], None, [None]] and [r.both for r in rows] == ["[1]", "7", None]
+    assert [r.mixed for r in rows] == ['{"k":1}', "s", None] and rows[0].entities.tags[0].t == 1
+    assert rows[1].entities is None and rows[2].entities.tags is None and rows[1].deep == [None]
