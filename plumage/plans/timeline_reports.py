@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from plumage.operators import activity, entities, latest, mentions, references, relationalize
 from plumage.plans.sql_parts import LATEST, fold, iso_ts, label, stamp_ts
 from plumage.runtime import complete_folders, fresh_dir
-from plumage.sources.sinks import write_counted
 from plumage.sources.tables import read_table, table_path, timeline, timeline_with_row_key
 
 
@@ -162,13 +161,20 @@ def timeline_root(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationalize_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the whole timeline generically and write every table; returns where each lies, and its size."""
-    root = fresh_dir(spark, "relational")
-    tables = relationalize.relationalize(timeline_with_row_key(spark, data_dir), "row_key", "root")
-    written = [(name, f"{root}/{name}", len(t.columns), write_counted(t, f"{root}/{name}", "parquet", mode="errorifexists"))
-               for name, t in tables.items()]
+    root = f"{fresh_dir(spark, 'relational')}/tables"
+    tables = relationalize.write_flat_tables(timeline_with_row_key(spark, data_dir), "row_key", root)
+    rows = {r.table_name: r.rows for r in spark.read.parquet(root).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    written = [(name, f"{root}/table_name={name}", len(t.columns), rows.get(name, 0)) for name, t in tables.items()]
     return spark.createDataFrame(written, "table_name string, path string, columns int, rows bigint")
 
 
+def rebuilt_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the timeline into tables, then join every child table to its parent again; equals the timeline."""
+    rows = timeline_with_row_key(spark, data_dir)
+    tables = relationalize.write_flat_tables(rows, "row_key", f"{fresh_dir(spark, 'rebuilt')}/tables")
+    return relationalize.rebuild(tables, rows.schema).drop("row_key")
+
+
 def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies put together into conversations: root, size, depth and number of authors."""
     return references.conversation_threads(read_table(spark, data_dir, "tweet_refs"), timeline(spark, data_dir))
@@ -186,6 +192,8 @@ def retweet_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----- the results stated in DuckDB SQL, over the tables registered as views -----
 
+REBUILT_TIMELINE_SQL = "SELECT * FROM timeline"
+
 TWEETS_LATEST_SQL = (
     f"SELECT l.id, l.author_id, l.text, l.lang, l.created_at, l.ingested_at_int, c.landings, "
     f"c.first_ingested_at_int FROM {LATEST} AS l JOIN (SELECT id, count(*) AS landings, "
