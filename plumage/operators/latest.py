@@ -74,6 +74,12 @@ def landing_state(increment: DataFrame) -> DataFrame:
     ).select(*LANDING_STATE_COLUMNS)
 
 
+def merged_states(states: DataFrame) -> DataFrame:
+    """The states of several increments as one: copies of a landed line in different increments are added up."""
+    return states.groupBy("id", "ingested_at_int").agg(
+        F.sum("rows").alias("rows"), *[F.first(c).alias(c) for c in LANDING_STATE_COLUMNS[3:]])
+
+
 def current_tweets(state: DataFrame) -> DataFrame:
     """The current table from the states of all increments: latest landing per id, landings, first stamp."""
     return (

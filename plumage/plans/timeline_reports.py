@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from plumage.operators import activity, entities, latest, mentions, references, relationalize
 from plumage.plans.sql_parts import LATEST, fold, iso_ts, label, stamp_ts
-from plumage.runtime import complete_folders, fresh_dir
+from plumage.runtime import fresh_dir
+from plumage.sources.increments import add_increment, read_increments
 from plumage.sources.tables import read_table, table_path, timeline, timeline_with_row_key
 
 
-def merge_into_current(spark: SparkSession, state_root: str, increment: DataFrame, name: str) -> DataFrame:
+def merge_into_current(spark: SparkSession, state_root: str, increment: DataFrame, number: int | None = None) -> DataFrame:
     """Add one increment to the stored current-tweets state and return the current table.
 
-    Each increment is kept, reduced to one row per landing, in a folder under
-    its ``name``.  A replay replaces that folder alone, and a folder that a
-    crash has left unfinished is not read.
+    Increments are reduced to one row per landing and merged in tiers, so adding
+    one costs about what it brings.  A replay names its ``number`` and replaces its
+    own rows, and what a crash has left unfinished is not read.
     """
-    latest.landing_state(increment).write.mode("overwrite").parquet(f"{state_root}/increment={name}")
-    return latest.current_tweets(spark.read.parquet(*complete_folders(spark, state_root)))
+    state = latest.landing_state(increment)
+    add_increment(state, state_root, number, latest.merged_states)
+    return latest.current_tweets(read_increments(spark, state_root, state.schema))
 
 
 def tweets_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +30,8 @@ def tweets_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.floor(F.col("ingested_at_int") / 10**8)
     months = [r.month for r in rows.select(month.alias("month")).distinct().orderBy("month").collect()]
     for m in months[:-1]:
-        merge_into_current(spark, root, rows.filter(month == m), str(m))
-    return merge_into_current(spark, root, rows.filter(month == months[-1]) if months else rows,
-                              str(months[-1]) if months else "none")
+        merge_into_current(spark, root, rows.filter(month == m))
+    return merge_into_current(spark, root, rows.filter(month == months[-1]) if months else rows)
 
 
 def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A tweet can be landed again at any time, and increments can arrive in any
 order.  So each micro-batch is reduced to one row per tweet, its first or its
-newest landing, and written into its own folder, which a replay overwrites.
-Every few batches these folders are merged into a snapshot.  Results are read
-from the newest snapshot and the batches after it, again one row per tweet.
+newest landing, and becomes an increment of a table, which a replay overwrites.
+Increments are merged in tiers, again to one row per tweet, so a batch costs
+about what it brings, however much has come before.
 All of this is built-in aggregation, and a restart resumes from the checkpoint.
 """
 
@@ -25,10 +25,9 @@ from plumage.plans.processing import (
     stream_input,
     timeline_input_path,
 )
-from plumage.runtime import complete_folders, fresh_dir
+from plumage.runtime import fresh_dir
 from plumage.schema import TIMELINE
-
-SNAPSHOT_EVERY = 10
+from plumage.sources.increments import add_increment, read_increments
 
 
 def _one_per_tweet(landed: DataFrame, newest: bool) -> DataFrame:
@@ -37,31 +36,20 @@ def _one_per_tweet(landed: DataFrame, newest: bool) -> DataFrame:
     return landed.groupBy("id").agg(edge("stamp").alias("stamp"), pick("kept", "stamp").alias("kept"))
 
 
-def _numbered(spark: SparkSession, root: str) -> dict[int, str]:
-    return {int(folder.rpartition("=")[2]): folder for folder in complete_folders(spark, root)}
-
-
 def _stream_landings(spark: SparkSession, input_path: str, out: str, checkpoint: str, fmt: str,
-                     max_files_per_trigger: int | None, snapshot_every: int,
-                     rows: Callable[[DataFrame], DataFrame], newest: bool = True) -> DataFrame:
+                     max_files_per_trigger: int | None, rows: Callable[[DataFrame], DataFrame],
+                     newest: bool = True) -> DataFrame:
     """Log all input not processed before under ``out``; returns one landing per tweet of all input so far."""
-    nothing = _one_per_tweet(rows(spark.createDataFrame([], TIMELINE)), newest)
-
-    def landings(session: SparkSession, upto: float = float("inf")) -> DataFrame:
-        snapshots = {n: f for n, f in _numbered(session, f"{out}/totals").items() if n < upto}
-        last = max(snapshots, default=-1)
-        folders = [f for n, f in _numbered(session, f"{out}/changes").items() if last < n <= upto]
-        folders += [snapshots[last]] if snapshots else []
-        return _one_per_tweet(session.read.schema(nothing.schema).parquet(*folders), newest) if folders else nothing
+    def reduced(landed: DataFrame) -> DataFrame:
+        return _one_per_tweet(landed, newest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _one_per_tweet(rows(batch), newest).write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
-        if (batch_id + 1) % snapshot_every == 0:
-            landings(batch.sparkSession, batch_id).write.mode("overwrite").parquet(f"{out}/totals/upto={batch_id}")
+        add_increment(reduced(rows(batch)), f"{out}/landings", batch_id, reduced)
 
     stream_input(spark, input_path, fmt, max_files_per_trigger).writeStream.foreachBatch(write).option(
         "checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
-    return landings(spark)
+    schema = reduced(rows(spark.createDataFrame([], TIMELINE))).schema
+    return reduced(read_increments(spark, f"{out}/landings", schema))
 
 
 def _with_content(landed: DataFrame) -> DataFrame:
@@ -70,10 +58,9 @@ def _with_content(landed: DataFrame) -> DataFrame:
 
 
 def stream_dedupe_tweets(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                         fmt: str = "parquet", max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
-                         snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                         fmt: str = "parquet", max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Each tweet once, at its first landing, in whatever order increments arrive."""
-    return _stream_landings(spark, input_path, out, checkpoint, fmt, max_files_per_trigger, snapshot_every,
+    return _stream_landings(spark, input_path, out, checkpoint, fmt, max_files_per_trigger,
                             _with_content, newest=False).select(
         "id", "kept.*", F.col("stamp").alias("first_ingested_at_int"))
 
@@ -96,10 +83,9 @@ def _hour_tag_groups(landed: DataFrame) -> DataFrame:
 
 
 def stream_hourly_hashtag_counts(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                                 fmt: str = "parquet", max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
-                                 snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                                 fmt: str = "parquet", max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Hashtag uses and tweets per creation hour; late landings included, re-landings once."""
-    landed = _stream_landings(spark, input_path, out, checkpoint, fmt, max_files_per_trigger, snapshot_every,
+    landed = _stream_landings(spark, input_path, out, checkpoint, fmt, max_files_per_trigger,
                               _hour_tag_groups)
     return landed.select(F.inline("kept")).groupBy("window_start", "tag").agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("tweets"))
@@ -111,10 +97,9 @@ def _with_label(landed: DataFrame) -> DataFrame:
 
 
 def stream_sentiment_counts(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                            fmt: str = "parquet", max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
-                            snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                            fmt: str = "parquet", max_files_per_trigger: int | None = MAX_FILES_PER_BATCH) -> DataFrame:
     """Tweets per (language, lexicon label), each tweet at its latest landing."""
-    landed = _stream_landings(spark, input_path, out, checkpoint, fmt, max_files_per_trigger, snapshot_every, _with_label)
+    landed = _stream_landings(spark, input_path, out, checkpoint, fmt, max_files_per_trigger, _with_label)
     return landed.select("kept.*").groupBy("lang", "sentiment").agg(F.count(F.lit(1)).alias("tweets"))
 
 

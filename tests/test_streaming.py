@@ -10,6 +10,7 @@ from plumage.functions.sentiment import sentiment_label
 from plumage.plans.processing import OUTPUT_TABLES, build_outputs, process_increment, read_outputs
 from plumage.sources.tables import with_row_key
 from plumage.streaming import landing_stream
+from plumage.sources import increments as increments_table
 from tests.timeline_rows import frame, increments
 
 
@@ -93,7 +94,8 @@ def test_stream_counts_and_dedupe(spark, tmp_path):
     assert again.count() == len(rows)
 
 
-def test_counts_with_snapshots_between_batches(spark, tmp_path):
+def test_counts_with_batches_merged_in_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments_table, "TIER", 2)
     src = str(tmp_path / "in")
     incs = increments()
     for n, rows in enumerate(incs):
@@ -102,11 +104,11 @@ def test_counts_with_snapshots_between_batches(spark, tmp_path):
     one = landing_stream.stream_sentiment_counts(
         spark, pattern, str(tmp_path / "a"), str(tmp_path / "ack"), max_files_per_trigger=3)
     every_batch = landing_stream.stream_sentiment_counts(
-        spark, pattern, str(tmp_path / "b"), str(tmp_path / "bck"), max_files_per_trigger=1, snapshot_every=2)
+        spark, pattern, str(tmp_path / "b"), str(tmp_path / "bck"), max_files_per_trigger=1)
     assert sorted(one.collect(), key=_order) == sorted(every_batch.collect(), key=_order)
-    assert (tmp_path / "b" / "totals" / "upto=1").exists()
+    assert (tmp_path / "b" / "landings" / "rows=000000000000-000000000001").exists()
     hourly_one = landing_stream.stream_hourly_hashtag_counts(
         spark, pattern, str(tmp_path / "c"), str(tmp_path / "cck"), max_files_per_trigger=3)
     hourly_many = landing_stream.stream_hourly_hashtag_counts(
-        spark, pattern, str(tmp_path / "d"), str(tmp_path / "dck"), max_files_per_trigger=1, snapshot_every=1)
+        spark, pattern, str(tmp_path / "d"), str(tmp_path / "dck"), max_files_per_trigger=1)
     assert sorted(hourly_one.collect(), key=_order) == sorted(hourly_many.collect(), key=_order)

@@ -108,18 +108,18 @@ def test_merge_increments_is_replay_safe(spark, tmp_path):
     incs = [frame(spark, rows) for rows in increments()]
     root = str(tmp_path / "state")
     for i in [0, 1, 1, 2, 0]:
-        got = merge_into_current(spark, root, incs[i], str(i))
+        got = merge_into_current(spark, root, incs[i], i)
     every = incs[0].unionByName(incs[1]).unionByName(incs[2])
     assert sorted(got.collect(), key=str) == sorted(latest.tweets_latest(every).collect(), key=str)
 
 
 def test_copies_in_two_increments_count_twice(spark, tmp_path):
     inc, root = frame(spark, increments()[0]).limit(1).cache(), tmp_path / "state"
-    unfinished = root / "increment=left"  # made up: what a killed write leaves behind
+    unfinished = root / "rows=000000000007-000000000007"  # made up: what a killed write leaves behind
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_bytes(b"cut")
-    for name in ("a", "b", "b"):
-        got = merge_into_current(spark, str(root), inc, name)
+    for number in (0, 1, 1):
+        got = merge_into_current(spark, str(root), inc, number)
     assert [r.landings for r in got.collect()] == [2]
 
 
