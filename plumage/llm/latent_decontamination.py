@@ -35,6 +35,8 @@ DIMENSIONS, OVERSAMPLED = 128, 8
 ROUNDS = 2
 STEP = 16
 WINDOW_STEPS = 3
+# Words of a long text that are compared at a time.
+SECTION_WORDS = 16_384
 COSINE, HELD = 0.6, 0.5
 OVERLAP = 0.7
 ANSWER_WORDS, ANSWER_OVERLAP = 6, 0.5
@@ -210,6 +212,12 @@ def stretches(hashes: np.ndarray, rare: tuple[np.ndarray, ...]) -> Iterator[tupl
         yield item, max(0, first - int(sums[i] >= least[item])) * width, (first + 2) * width
 
 
+def sections(words: list[bytes], overlap: int) -> Iterator[list[bytes]]:
+    """A text in parts of bounded length; each begins with the last ``overlap`` words of the one before."""
+    for start in range(0, max(1, len(words) - overlap) if words else 0, SECTION_WORDS):
+        yield words[start:start + SECTION_WORDS + overlap]
+
+
 def _matches(documents: DataFrame, items: list, weights: np.ndarray, space: np.ndarray) -> DataFrame:
     directions = space * weights[:, None]
     passages = [(r.item_id, words_of(r.text), words_of(r.answer)) for r in items]
@@ -223,33 +231,37 @@ def _matches(documents: DataFrame, items: list, weights: np.ndarray, space: np.n
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions, wanted, least, passages, rare = sent.value
+        # Wide enough for a copy of any passage with what is looked at around it.
+        repeated = 4 * max(len(passage) + len(answer) for _, passage, answer in passages) + WINDOW_STEPS * STEP
+
+        def compare(words: list[bytes], best: dict[int, tuple]) -> None:
+            hashes = hashes_of(words)
+            steps = np.add.reduceat(directions[hashes & (TERMS - 1)], np.arange(0, len(words), STEP))
+            windows = steps.copy()
+            for ahead in range(1, WINDOW_STEPS):
+                windows[:-ahead] += steps[ahead:]
+            reach = windows @ wanted
+            cosines = reach / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+            # A passage that a window lies in or holds starts and ends within its own length of it.
+            near = [(item, at * STEP - len(passages[item][1]), (at + WINDOW_STEPS) * STEP + len(passages[item][1]),
+                     cosines[at, item]) for at, item in zip(*np.nonzero((cosines >= COSINE) & (reach >= least)))]
+            near += [(item, start - len(passages[item][2]), end + len(passages[item][2]),
+                      cosines[start // STEP:-(-end // STEP), item].max()) for item, start, end in stretches(hashes, rare)]
+            for item, start, end, cosine in near:
+                _, passage, answer = passages[item]
+                stretch = words[max(0, start):end]
+                overlap = common_words(passage, stretch) / len(passage)
+                given = common_words(answer, stretch) / max(1, len(answer))
+                if overlap >= OVERLAP and given >= ANSWER_OVERLAP:
+                    found = (overlap, float(cosine), given)
+                    best[item] = max(best.get(item, found), found)
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                words = words_of(text)
-                if not words:
-                    continue
-                hashes = hashes_of(words)
-                steps = np.add.reduceat(directions[hashes & (TERMS - 1)], np.arange(0, len(words), STEP))
-                windows = steps.copy()
-                for ahead in range(1, WINDOW_STEPS):
-                    windows[:-ahead] += steps[ahead:]
-                reach = windows @ wanted
-                cosines = reach / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-                # A passage that a window lies in or holds starts and ends within its own length of it.
-                near = [(item, at * STEP - len(passages[item][1]), (at + WINDOW_STEPS) * STEP + len(passages[item][1]),
-                         cosines[at, item]) for at, item in zip(*np.nonzero((cosines >= COSINE) & (reach >= least)))]
-                near += [(item, start - len(passages[item][2]), end + len(passages[item][2]),
-                          cosines[start // STEP:-(-end // STEP), item].max()) for item, start, end in stretches(hashes, rare)]
                 best: dict[int, tuple] = {}
-                for item, start, end, cosine in near:
-                    _, passage, answer = passages[item]
-                    stretch = words[max(0, start):end]
-                    overlap = common_words(passage, stretch) / len(passage)
-                    given = common_words(answer, stretch) / max(1, len(answer))
-                    if overlap >= OVERLAP and given >= ANSWER_OVERLAP:
-                        found = (overlap, float(cosine), given)
-                        best[item] = max(best.get(item, found), found)
+                for words in sections(words_of(text), repeated):
+                    compare(words, best)
                 rows += [{"doc_id": doc_id, "item_id": passages[i][0], "overlap": o, "cosine": c, "answer_overlap": a}
                          for i, (o, c, a) in best.items()]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(

@@ -131,8 +131,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, leng
     pieces = spark.read.parquet(folder)
     groups = -(-pieces.count() // group_pieces) or 1
     # The place in the files is the same however often a task runs.
-    group = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(groups)).alias("group")
-    dealt = pieces.select("*", group).repartition(groups, "group").sortWithinPartitions("group", F.desc("length"), "doc_id", "piece")
+    group = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(groups)).cast("int").alias("group")
+    dealt = pieces.select("*", group).repartitionById(groups, "group").sortWithinPartitions("group", F.desc("length"), "doc_id", "piece")
     id_type = pieces.schema["doc_id"].dataType.simpleString()
     return dealt.mapInArrow(
         place, f"doc_id {id_type}, piece int, start long, length long, ids binary, sequence_id long, offset long")

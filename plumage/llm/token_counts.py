@@ -3,13 +3,13 @@
 The tokenizer's pieces never span a space that follows other text, nor a line
 break, so a text's count is the sum over its pre-tokens: the runs between line
 breaks, cut before each run of spaces.  Lengths of frequent pre-tokens come
-from a table broadcast to every task; the others are encoded once per task and
-kept in a bounded cache.  Pre-tokens are never shuffled.
+from a table broadcast to every task, made from a small sample of the texts; the
+others are encoded once per task and kept in a bounded cache.  Pre-tokens are
+never shuffled.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 from collections import Counter
@@ -24,7 +24,8 @@ from plumage.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 MAX_TOKENS = 4096
 TABLE_ENTRIES = 32_768
-TASK_ENTRIES = 4_096
+# The sample: beginnings of so many texts.  It decides what is looked up quickly, not what is counted.
+SAMPLE_TEXTS, SAMPLE_CHARS = 2_000, 10_000
 CACHE_ENTRIES = 200_000
 SPACE = "▁"  # the tokenizer's own sign for a space
 # A line break, or spaces and what follows them up to the next space or line break.
@@ -66,27 +67,14 @@ class PieceLengths(dict):
 
 
 def frequent_pre_tokens(texts: DataFrame, entries: int = TABLE_ENTRIES) -> list[str]:
-    """The most frequent pre-tokens of all texts, at most ``entries``.
+    """The most frequent pre-tokens of a bounded sample of the texts, at most ``entries``.
 
-    Each task counts its own texts, forgetting rare ones when it holds too many,
-    and hands on its few thousand heaviest, so little is shuffled.  Which
-    pre-tokens are found affects speed only.
+    Which are found affects speed only.
     """
-
-    def heaviest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen.update(pre_tokens((text or b"").decode("utf-8", "replace")))
-                if len(seen) > CACHE_ENTRIES:
-                    seen = Counter(dict(seen.most_common(CACHE_ENTRIES // 4)))
-        top = heapq.nlargest(TASK_ENTRIES, ((n, t) for t, n in seen.items() if len(t) <= LONGEST_CACHED))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([t for _, t in top], pa.string()), pa.array([n for n, _ in top], pa.int64())], ["piece", "uses"])
-
-    found = texts.select(F.col("text").cast("binary")).mapInArrow(heaviest, "piece string, uses long")
-    best = found.groupBy("piece").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "piece").limit(entries)
-    return [r.piece for r in best.collect()]
+    seen: Counter[str] = Counter()
+    for row in texts.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_TEXTS).collect():
+        seen.update(pre_tokens(row.text or ""))
+    return [piece for piece, _ in seen.most_common() if len(piece) <= LONGEST_CACHED][:entries]
 
 
 def token_counts(documents: DataFrame, model_path: str | None = None, max_tokens: int = MAX_TOKENS) -> DataFrame:

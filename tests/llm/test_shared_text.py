@@ -3,7 +3,7 @@
 import random
 import re
 
-from plumage.llm.latent_decontamination import benchmark_leaks, common_words, drop_leaks
+from plumage.llm.latent_decontamination import SECTION_WORDS, benchmark_leaks, common_words, drop_leaks
 from plumage.llm.line_templates import drop_recurring_lines
 
 
@@ -133,3 +133,14 @@ def test_short_lines_are_dropped_if_they_recur_exactly(spark):
     texts = ["All rights reserved.\nPage 3\n\n这是一个没有空格的段落。", "All  rights reserved.\nPage 4\n\n这是一个没有空格的段落。"]
     got = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: (r.dropped_lines, r.text) for r in got} == {0: ([], texts[0]), 1: ([0, 3], "Page 4\n")}
+
+
+def test_passages_are_found_anywhere_in_a_very_long_text(spark):
+    pick, words = vocabulary()
+    items = [(i, " ".join(pick.choices(words, k=40))) for i in range(30)]
+    body = pick.choices(words, k=1_000_000)
+    for i, _, at in ((*item, SECTION_WORDS * (item[0] + 1) - 20) for item in items[:20]):  # most lie across two sections
+        body[at:at + 40] = items[i][1].split()
+    documents = spark.createDataFrame([(1, " ".join(body)), (1, "short"), (2, "short")], "doc_id long, text string")
+    found = benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, i) for i in range(20)}
