@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumage.llm.files import new_folder
 from plumage.sources.tables import read_table
 
 HASHED_WORDS = 4096
@@ -74,7 +75,11 @@ def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMEN
             VectorAssembler(inputCols=["build_vector", "shares"], outputCol="features"),
             FMClassifier(factorSize=FACTORS, maxIter=ROUNDS, stepSize=0.1, regParam=1e-4, seed=SEED),
         ]
-        return Pipeline(stages=stages).fit(rows)
+        # A fitted model holds on to its session, which can't be sent to tasks once a job has observed metrics in it.
+        # The model as stored doesn't.
+        folder = new_folder(documents.sparkSession, "quality-model") + "/fitted"
+        Pipeline(stages=stages).fit(rows).save(folder)
+        return PipelineModel.load(folder)
     finally:
         rows.unpersist()
 

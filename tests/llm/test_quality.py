@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from plumage.llm import factorisation_quality, quality_ratio
 
@@ -56,6 +58,9 @@ def test_rules(tables):
 
 def test_classifier_on_texts_it_has_not_seen(tables):
     documents, labels, rows = tables
+    seen = Observation()  # jobs that observe metrics may have run in the session before
+    documents.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == len(rows)
     model = factorisation_quality.train(documents, labels)
     found = {r.doc_id: r for r in factorisation_quality.score(documents, model).collect()}
     assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found.values())
