@@ -72,11 +72,6 @@ def read_account_file(spark: SparkSession, path: str) -> DataFrame:
     return ids.filter(F.col("user_id") != "").distinct()
 
 
-def catalog_timeline(spark: SparkSession, database: str, env: str) -> DataFrame:
-    """The catalogued timeline table ``<database>.<env>_timeline``."""
-    return spark.table(f"{database}.{env}_timeline")
-
-
 def read_merged_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Parquet files written by loads with different columns, read under their merged schema."""
     return spark.read.option("mergeSchema", "true").parquet(path)
