@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumage.functions.times import cursor_instant, utc_hour_start
-from plumage.sources.pages import fetch_outcomes
+from plumage.functions.times import cursor_instant, iso_instant, stamp_instant, utc_hour_start
+from plumage.operators.percentiles import exact_percentiles
+from plumage.sources.pages import element_fields, fetch_outcomes, page_elements
 
 LOADER_TIMEOUT_S = 180
 TOO_MANY_REQUESTS = 429
@@ -51,12 +52,34 @@ def request_latency(api_pages: DataFrame, page_responses: DataFrame) -> DataFram
         F.unix_micros("received_at").alias("begin"), F.unix_micros("rate_limit_reset").alias("end"))
     taken = requests.groupBy("run_hour").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("took").alias("total"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY took)").alias("median"), F.max("took").alias("longest"),
-        F.count_if("limited").alias("limited"))
+        F.max("took").alias("longest"), F.count_if("limited").alias("limited")).join(
+        exact_percentiles(requests, "run_hour", "took", [50]), "run_hour")
     earlier = Window.partitionBy("run_hour").orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
     waits = requests.filter("limited AND end > begin").withColumn("until", F.max("end").over(earlier)).groupBy("run_hour").agg(
         F.sum(F.greatest(F.lit(0), F.col("end") - F.greatest("begin", F.coalesce("until", "begin")))).alias("blocked"))
     return taken.join(waits, "run_hour", "left").select(
-        "run_hour", "requests", (F.col("total") / 1e6).alias("total_s"), (F.col("median") / 1e6).alias("median_s"),
+        "run_hour", "requests", (F.col("total") / 1e6).alias("total_s"), (F.col("p50") / 1e6).alias("median_s"),
         (F.col("longest") / 1e6).alias("max_s"), (F.col("total") > LOADER_TIMEOUT_S * 1_000_000).alias("over_timeout"),
         "limited", (F.coalesce("blocked", F.lit(0)) / 1e6).alias("blocked_s"))
+
+
+def fetch_latency(pages: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Per account: how long after their creation its tweets first arrived, by a successful fetch or a landing.
+
+    Arrivals without a tweet id, or with a time that does not read, are left out.
+    """
+    fetch = ["user_id", "start_time", "run_hour"]
+    runs = fetch_outcomes(pages).filter("succeeded").select(*fetch, "run_time")
+    fetched = page_elements(pages).select(*fetch, *element_fields()).join(runs, fetch).select(
+        "user_id", "id", "created_at", F.col("run_time").alias("arrived"))
+    landed = timeline.select("author_id", "id", "created_at", stamp_instant("ingested_at_int"))
+    arrivals = fetched.union(landed).select(
+        "user_id", "id", F.unix_micros("arrived").alias("arrived"), F.unix_micros(iso_instant("created_at")).alias("created"),
+    ).filter("id IS NOT NULL AND arrived IS NOT NULL AND created IS NOT NULL")
+    delays = arrivals.groupBy("user_id", "id").agg(
+        F.min(F.struct("arrived", (F.col("arrived") - F.col("created")).alias("delay"))).alias("first")).select(
+        "user_id", "first.delay")
+    return delays.groupBy("user_id").agg(F.count(F.lit(1)).alias("tweets"), F.max("delay").alias("longest")).join(
+        exact_percentiles(delays, "user_id", "delay", [50, 95]), "user_id").select(
+        "user_id", "tweets", (F.col("p50") / 1e6).alias("median_s"), (F.col("p95") / 1e6).alias("p95_s"),
+        (F.col("longest") / 1e6).alias("max_s"))

@@ -20,6 +20,7 @@ from plumage.plans.sql_parts import (
     body_string,
     cursor_ts,
     iso_ts,
+    stamp_ts,
     trimmed,
 )
 from plumage.functions.times import iso_utc_text
@@ -96,6 +97,11 @@ def fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_times.fetch_gaps(_pages(spark, data_dir))
 
 
+def fetch_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: how long after their creation tweets were first fetched."""
+    return fetch_times.fetch_latency(_pages(spark, data_dir), timeline(spark, data_dir))
+
+
 def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loader run: how long requests took, and how long the rate limit kept accounts waiting."""
     return fetch_times.request_latency(
@@ -402,3 +408,15 @@ REQUEST_LATENCY_SQL = (
     "max(took) / 1e6 AS max_s, sum(took) > 180000000 AS over_timeout, count(*) FILTER (limited) AS limited, "
     "coalesce(any_value(blocked), 0) / 1e6 AS blocked_s FROM q LEFT JOIN b USING (h) GROUP BY h"
 )
+
+FETCH_LATENCY_SQL = (
+    f"WITH f AS {FETCHES}, a AS (SELECT x.user_id, json_extract_string(e, '$.id') AS id, f.run_time AS arrived, "
+    f"{iso_ts("json_extract_string(e, '$.created_at')")} AS created FROM {ELEMENTS} AS x JOIN f ON x.user_id = f.user_id "
+    "AND x.start_time = f.start_time AND x.run_hour = f.run_hour WHERE f.all_usable AND NOT f.more UNION ALL "
+    f"SELECT author_id, id, {stamp_ts('ingested_at_int')}, {iso_ts('created_at')} FROM timeline), "
+    "d AS (SELECT user_id, epoch_us(arrived) - epoch_us(created) AS d FROM a WHERE id IS NOT NULL AND arrived IS NOT NULL "
+    "AND created IS NOT NULL QUALIFY row_number() OVER (PARTITION BY user_id, id ORDER BY arrived, created DESC) = 1), "
+    "o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY d) AS i, count(*) OVER (PARTITION BY user_id) AS n FROM d) "
+    "SELECT user_id, count(*) AS tweets, min(d) FILTER (100 * i >= 50 * n) / 1e6 AS median_s, "
+    "min(d) FILTER (100 * i >= 95 * n) / 1e6 AS p95_s, max(d) / 1e6 AS max_s FROM o GROUP BY user_id"
+)
