@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from plumage.functions.sentiment import sentiment_label
 from plumage.functions.text import fold_tag, fold_tags
 from plumage.functions.times import iso_instant, utc_date, utc_hour_start
+from plumage.operators.components import component_roots
 from plumage.operators.latest import latest_landing
+from plumage.runtime import ensure_checkpoint_dir
 
 
 def _tags_of(col: str = "entities.hashtags"):
@@ -58,6 +60,45 @@ def trending_hashtags(daily: DataFrame, min_tweets: int = 10, factor: float = 3.
     )
 
 
+def hashtag_events(timeline: DataFrame, one_in: int = 10) -> DataFrame:
+    """Trending tags put together into events: their days, tags, tweets and authors, and the day of their peak.
+
+    A trending tag belongs with itself on the next day, and with another of its day if at least one in ``one_in``
+    tweets with the rarer one uses both.  An event is all that is linked so, directly or through others.
+    """
+    ensure_checkpoint_dir(timeline.sparkSession)
+    latest = latest_landing(timeline, "id", "author_id", utc_date(iso_instant("created_at")).alias("day"),
+                            _tags_of().alias("raw_tags")).filter("day IS NOT NULL")
+    uses = latest.select("id", "author_id", "day", F.explode(F.array_distinct(fold_tags("raw_tags"))).alias("tag"))
+    trending = trending_hashtags(uses.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("tweets"))).select(
+        "day", "tag", "tweets").checkpoint()
+    taking_part = uses.join(trending, ["day", "tag"]).checkpoint()
+
+    def place(day, tag):
+        return F.struct(F.col(day).alias("day"), F.col(tag).alias("tag"))
+
+    other = taking_part.select("id", F.col("tag").alias("other"), F.col("tweets").alias("other_tweets"))
+    together = taking_part.join(other, "id").filter("tag < other").groupBy("day", "tag", "other").agg(
+        F.count(F.lit(1)).alias("both"), F.min(F.least("tweets", "other_tweets")).alias("rarer"))
+    following = trending.select("tag", F.date_sub("day", 1).alias("day"), F.col("day").alias("next_day"))
+    links = together.filter(F.col("both") * one_in >= F.col("rarer")).select(
+        place("day", "tag").alias("u"), place("day", "other").alias("v")).union(
+        trending.join(following, ["day", "tag"]).select(place("day", "tag"), place("next_day", "tag")))
+    members = trending.withColumn("u", place("day", "tag")).join(component_roots(links), "u", "left").select(
+        "day", "tag", "tweets", F.coalesce("root", "u").alias("event"))
+    spans = members.groupBy("event").agg(
+        F.min(F.struct("day", -F.col("tweets"), "tag")).alias("first"), F.max("day").alias("last_day"),
+        F.array_sort(F.collect_set("tag")).alias("tags"))
+    tweets = taking_part.join(members.drop("tweets"), ["day", "tag"]).select("event", "day", "id", "author_id").distinct()
+    # A tweet has one day, so the days of an event add up to its tweets.
+    peaks = tweets.groupBy("event", "day").agg(F.count(F.lit(1)).alias("n")).groupBy("event").agg(
+        F.sum("n").alias("tweets"), F.min(F.struct(-F.col("n"), "day")).alias("peak"))
+    authors = tweets.groupBy("event").agg(F.count_distinct("author_id").alias("authors"))
+    return spans.join(peaks, "event").join(authors, "event").select(
+        F.col("first.day").alias("first_day"), F.col("first.tag").alias("first_tag"), "last_day", "tags", "tweets", "authors",
+        F.col("peak.day").alias("peak_day"))
+
+
 def hourly_bursts(timeline: DataFrame, min_tweets: int = 3, factor: int = 3, window_hours: int = 24) -> DataFrame:
     """Hours in which a tag's tweets reach ``factor`` times its hourly mean of the hours before."""
     hour = utc_hour_start(iso_instant("created_at")).alias("hour")
@@ -166,7 +207,7 @@ def hashtag_sentiment_leaderboard(timeline: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_authors_per_tag(timeline: DataFrame, log_registers: int = 12) -> DataFrame:
+def approx_distinct_authors_per_tag(timeline: DataFrame, log_registers: int = 14) -> DataFrame:
     """Exact occurrences and a HyperLogLog estimate of distinct authors per folded tag, all rows.
 
     A sketch is built per raw spelling, which starts small and grows with its

@@ -28,6 +28,11 @@ def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.trending_hashtags(ops.daily_tag_counts(timeline(spark, data_dir)))
 
 
+def hashtag_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events behind trending hashtags: their tags, days, peak and how many took part."""
+    return ops.hashtag_events(timeline(spark, data_dir))
+
+
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tweets per unordered pair of different folded tags used together (tag_a < tag_b)."""
     return ops.hashtag_cooccurrence(timeline(spark, data_dir))
@@ -137,3 +142,24 @@ HASHTAG_HOURLY_BURSTS_SQL = (
     "SELECT hour, tag, tweets, before / 24.0 AS baseline, CASE WHEN before > 0 THEN tweets * 24.0 / before END AS ratio "
     "FROM b WHERE tweets >= 3 AND tweets * 24 >= 3 * before"
 )
+
+HASHTAG_EVENTS_SQL = (
+    f"WITH RECURSIVE u AS (SELECT DISTINCT l.id, l.author_id, CAST({iso_ts('l.created_at')} AS DATE) AS day, "
+    f"{fold('x.h.tag')} AS tag FROM {LATEST} AS l, unnest(l.entities.hashtags) AS x(h) "
+    f"WHERE {iso_ts('l.created_at')} IS NOT NULL), "
+    f"h AS (SELECT day, tag, tweets, day || ' ' || tag AS k FROM ({TRENDING_HASHTAGS_SQL})), "
+    "w AS (SELECT u.id, h.* FROM u JOIN h USING (day, tag)), "
+    "e AS (SELECT a.k AS a, z.k AS z FROM w AS a JOIN w AS z ON a.id = z.id AND a.k <> z.k GROUP BY a.k, z.k "
+    "HAVING 10 * count(*) >= min(least(a.tweets, z.tweets)) "
+    "UNION SELECT a.k, z.k FROM h AS a JOIN h AS z ON a.tag = z.tag AND abs(a.day - z.day) = 1), "
+    "r(k, root) AS (SELECT k, k FROM h UNION SELECT e.z, r.root FROM r JOIN e ON r.k = e.a), "
+    "p AS (SELECT h.*, m.event FROM h JOIN (SELECT k, min(root) AS event FROM r GROUP BY k) AS m USING (k)), "
+    "t AS (SELECT DISTINCT p.event, u.day, u.id, u.author_id FROM p JOIN u USING (day, tag)), "
+    "f AS (SELECT event, day, tag FROM p QUALIFY row_number() OVER (PARTITION BY event ORDER BY day, tweets DESC, tag) = 1), "
+    "g AS (SELECT event, day FROM t GROUP BY event, day "
+    "QUALIFY row_number() OVER (PARTITION BY event ORDER BY count(*) DESC, day) = 1), "
+    "s AS (SELECT event, max(day) AS last_day, list_sort(list_distinct(list(tag))) AS tags FROM p GROUP BY event), "
+    "n AS (SELECT event, count(DISTINCT id) AS tweets, count(DISTINCT author_id) AS authors FROM t GROUP BY event) "
+    "SELECT f.day AS first_day, f.tag AS first_tag, last_day, tags, tweets, authors, g.day AS peak_day "
+    "FROM f JOIN g USING (event) JOIN s USING (event) JOIN n USING (event)"
+)
