@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from plumage.llm import source_mix
 from plumage.llm.source_mix import fair_targets, mix_plan, mix_sources
 
 
@@ -39,3 +42,26 @@ def test_mixed_rows_keep_their_columns(spark):
     assert mixed.columns == docs.columns
     assert mixed.count() == sum(r.copies for r in mix_plan(docs).collect())
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def test_equals_a_plain_queue(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SLICE_ROWS", 150)
+    docs = documents(spark).filter("doc_id < 2002")
+    plan = mix_plan(docs).withColumn("shuffle", F.xxhash64("doc_id", "source")).collect()
+    names = sorted({r.source for r in plan}, key=lambda name: (name is None, name or ""))
+    turns = []
+    for number, name in enumerate(names):
+        through = 0
+        queue = sorted((r for r in plan if r.source == name), key=lambda r: (r.shuffle % 2**64 >> 1, r.shuffle))
+        for copy in range(3):
+            for r in queue:
+                through += r["size"]
+                if r["size"]:
+                    turns.append((through / r.target, number, copy, r.shuffle, r.doc_id, r["size"]))
+    taken, left = dict.fromkeys((r.doc_id for r in plan), 0), sum(r["size"] for r in plan)
+    for *_, doc_id, size in sorted(turns):
+        left -= size
+        if left < 0:
+            break
+        taken[doc_id] += size
+    assert {r.doc_id: r.taken for r in plan} == taken
