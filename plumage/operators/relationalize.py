@@ -159,12 +159,15 @@ def rebuild(tables: dict[str, DataFrame], schema: T.StructType, name: str = "roo
         return F.when(some, F.struct(*[value(f.dataType, f"{path}.{f.name}").alias(f.name) for f in dtype.fields]))
 
     def with_arrays(frame: DataFrame, dtype: T.DataType, path: str) -> DataFrame:
+        # Rows without an array look for a link that no child has, each for its own: else all would meet in one task.
+        none = F.xxhash64(*[column(c) for c, kind in frame.dtypes if not kind.startswith(("map", "variant"))]).cast("string")
+        frame = frame.withColumn("__none", none)
         for at, element in _below(dtype, path):
             child = with_arrays(tables[f"{name}_{at}"], element, f"{at}.val")
             items = F.array_sort(F.collect_list(F.struct("index", value(element, f"{at}.val").alias("item"))))
             lists = child.groupBy(F.col("id").alias("__link")).agg(items.alias("__items"))
             array = F.when(column(at).isNotNull(), F.coalesce(F.transform("__items", lambda x: x["item"]), F.array()))
-            frame = frame.join(lists, column(at) == F.col("__link"), "left").withColumn(at, array).drop("__link", "__items")
+            frame = frame.join(lists, F.coalesce(column(at), "__none") == F.col("__link"), "left").withColumn(at, array).drop("__link", "__items")
         return frame
 
     whole = with_arrays(tables[name], schema, "")

@@ -1,5 +1,7 @@
 """Nested rows through flat tables and back, and the one pass against a projection per table."""
 
+from pyspark.sql import functions as F
+
 from plumage.operators.relationalize import rebuild, relationalize, write_flat_tables
 
 NESTED = ("k string, n long, s struct<a: long, list: array<struct<x: string, deep: array<array<long>>, more: array<struct<y: long>>>>, "
@@ -41,3 +43,19 @@ def test_no_rows(spark, scratch_dir):
     df = spark.createDataFrame([], NESTED)
     tables = write_flat_tables(df, "k", f"{scratch_dir}/tables")
     assert rebuild(tables, df.schema).collect() == []
+
+
+def test_rows_without_arrays_are_spread_over_tasks(spark, scratch_dir):
+    df = spark.createDataFrame([(str(i), [([i],)] if i < 20 else None) for i in range(2000)], "k string, top array<struct<deep: array<long>>>")
+    tables = write_flat_tables(df, "k", f"{scratch_dir}/tables")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        sizes = [r.rows for r in rebuild(tables, df.schema).groupBy(F.spark_partition_id()).agg(
+            F.count("k").alias("rows"), F.count("top")).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 2000 and max(sizes) < 500
