@@ -9,10 +9,11 @@ line's template.  Templates found in several documents are dropped from all but
 the first of these.  Lines too short for a template are dropped only if they
 recur token for token.
 
-Ordinary sentences can differ in one word as well, and the more often the larger
-the corpus is.  So words count as fields only in a family that is large for the
-corpus, or if so many other words agree that chance is no explanation.  Two
-documents are enough for lines that are equal but for their numbers.
+Ordinary sentences can differ in one word as well.  So words count as fields
+only in a family of many lines, or if so many other words agree that chance is no
+explanation.  Both bounds are fixed: documents that have no line of the kind don't
+change what is dropped.  Two documents are enough for lines that are equal but for
+their numbers.
 
 Only lines whose leaf several documents share are looked at word by word.  They
 are told by a bit table, which lets some others through but never loses one;
@@ -37,9 +38,8 @@ LEADING = 4
 MIN_TOKENS = 5
 MIN_DOCUMENTS = 2
 AGREEING = 0.7
-# How many different lines make a family whose words may be fields: so many, or one for so many documents.
+# So many different lines make a family whose words may be fields.
 MIN_FAMILY = 20
-DOCUMENTS_PER_LINE = 5_000
 # With so many words in common, two lines are a family.
 COMMON_WORDS = 20
 # Places of the bit table: at least, at most (32 MB), and for each document.
@@ -95,7 +95,6 @@ def recurring_lines(documents: DataFrame, min_tokens: int = MIN_TOKENS, min_docu
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("row"), F.col("text").cast("binary")).filter(
         "doc_id IS NOT NULL")
     size = documents.count()
-    least_family = max(MIN_FAMILY, size // DOCUMENTS_PER_LINE)
     places = min(MOST_PLACES, max(LEAST_PLACES, 1 << (size * PLACES_PER_DOCUMENT).bit_length()))
     shared = spark.sparkContext.broadcast(_shared_leaves(texts, min_tokens, min_documents, places))
 
@@ -132,7 +131,7 @@ def recurring_lines(documents: DataFrame, min_tokens: int = MIN_TOKENS, min_docu
         "family IS NOT NULL").select("leaf", "variant", "places", "family", F.array_except(
             F.sequence(F.lit(LEADING), F.col("places") - 1),
             F.expr("transform(filter(seen, s -> 2 * s.n > family), s -> s.pos)")).alias("fields")).filter(
-        (F.size("fields") > 0) & ((F.col("family") >= least_family) | (F.col("places") - F.size("fields") >= COMMON_WORDS))).select(
+        (F.size("fields") > 0) & ((F.col("family") >= MIN_FAMILY) | (F.col("places") - F.size("fields") >= COMMON_WORDS))).select(
         "leaf", "variant", "fields")
     template = F.when(F.col("fields").isNull(), F.col("masked")).otherwise(F.array_join(F.transform(
         F.split("masked", " "), lambda t, i: F.when(F.array_contains("fields", i), FIELD.decode()).otherwise(t)), " "))

@@ -101,6 +101,15 @@ def test_families_of_lines_in_one_leaf_have_their_own_templates(spark):
     assert {r.doc_id for r in drop_recurring_lines(table).collect() if r.dropped_lines} == set(range(2, 48))
 
 
+def test_unrelated_documents_change_nothing(spark):
+    names = [f"{a}{b}" for a in "abcd" for b in "uvwxyz"]
+    docs = spark.createDataFrame([(i, f"the user of this page is {name} since last year") for i, name in enumerate(names)],
+                                 "doc_id long, text string")
+    others = spark.range(1000, 151_000).selectExpr("id AS doc_id", "concat('x', id) AS text")
+    for table in (docs, docs.union(others)):
+        assert {r.doc_id for r in drop_recurring_lines(table).filter("size(dropped_lines) > 0").collect()} == set(range(1, 24))
+
+
 def test_sentences_of_the_same_kind_stay(spark):
     texts = ["We went to the doctor", "We went to the lake", "It is one of the worst meals I have eaten",
              "It is one of the best films I have seen", "one two three four five", "one two three four six"]
